@@ -51,7 +51,7 @@ def payload_is_object(col: str = "parameters") -> Column:
 
 def amount_value(text: Column) -> Column:
     """Payload amount as decimal(9,4), truncated toward zero, NULL when unreadable."""
-    wide = text.try_cast(T.DecimalType(38, 18))
+    wide = text.try_cast(T.DecimalType(38, 10))
     truncated = F.when(wide >= 0, F.floor(wide, F.lit(4))).otherwise(F.ceil(wide, F.lit(4)))
     return truncated.try_cast(AMOUNT_TYPE)
 
