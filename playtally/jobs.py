@@ -8,37 +8,61 @@ replaces that mart just as the full refresh does.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions.scope import DEFAULT_SCOPE
-from playtally.plans import activity, battles, cohorts, sequences
+from playtally.plans import (
+    activity,
+    approximate,
+    battles,
+    cohorts,
+    concurrency,
+    engagement,
+    heroines,
+    monetization,
+    quality,
+    receipts,
+    sequences,
+)
 from playtally.plans import refresh as refresh_plan
 from playtally.plans.users import user_data as build_user_data
 from playtally.session import checkpoint_root, use_utc
-from playtally.sources.tables import read_game_events
+from playtally.sources.tables import (
+    read_account_flags,
+    read_campaign_spend,
+    read_game_events,
+    read_store_receipts,
+)
 from playtally.sources.warehouse import TableStore, new_run_id
 
 TABLES_FOLDER = "playtally_tables"
 
 
-def output_root(spark: SparkSession) -> str:
-    """Where jobs store tables: under the cluster's checkpoint folder when it
-    names one, otherwise under the session's warehouse folder."""
+def output_root(spark: SparkSession, data_dir: str) -> str:
+    """Where jobs store the tables derived from ``data_dir``.
+
+    Under the cluster's checkpoint folder when it names one, otherwise under
+    the session's warehouse folder; one sub-folder per input folder, so
+    stored state built from one log never mixes with another's.
+    """
     base = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     if base.startswith("file:"):
         base = base[len("file:") :]
-    return os.path.join(base, TABLES_FOLDER)
+    source = os.path.abspath(data_dir.rstrip("/"))
+    tag = os.path.basename(source) + "-" + hashlib.sha1(source.encode()).hexdigest()[:10]
+    return os.path.join(base, TABLES_FOLDER, tag)
 
 
-def store_for(spark: SparkSession) -> TableStore:
-    return TableStore(spark, output_root(spark))
+def store_for(spark: SparkSession, data_dir: str) -> TableStore:
+    return TableStore(spark, output_root(spark, data_dir))
 
 
-def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Commit ``df`` as the new content of table ``name`` and read it back."""
-    path = store_for(spark).write(name, df, new_run_id())
+    path = store_for(spark, data_dir).write(name, df, new_run_id())
     return spark.read.parquet(path)
 
 
@@ -51,7 +75,7 @@ def events_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 def _mart(name, build):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         events, users = events_and_users(spark, data_dir)
-        return publish(spark, name, build(events, users, DEFAULT_SCOPE))
+        return publish(spark, data_dir, name, build(events, users, DEFAULT_SCOPE))
 
     job.__name__ = name
     job.__doc__ = f"Build and store the {name} table. " + (build.__doc__ or "")
@@ -61,7 +85,7 @@ def _mart(name, build):
 def user_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the user dimension."""
     use_utc(spark)
-    return publish(spark, "user_data", build_user_data(read_game_events(spark, data_dir)))
+    return publish(spark, data_dir, "user_data", build_user_data(read_game_events(spark, data_dir)))
 
 
 dau_dashboard = _mart("dau_dashboard", activity.dau_dashboard)
@@ -82,15 +106,15 @@ battle_stat = _mart("battle_stat", battles.battle_stat)
 def sticky_factor_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily and monthly dashboards, then stickiness from the stored pair."""
     events, users = events_and_users(spark, data_dir)
-    dau = publish(spark, "dau_dashboard", activity.dau_dashboard(events, users))
-    mau = publish(spark, "mau_dashboard", activity.mau_dashboard(events, users))
-    return publish(spark, "sticky_factor_dashboard", activity.sticky_factor_dashboard(dau, mau))
+    dau = publish(spark, data_dir, "dau_dashboard", activity.dau_dashboard(events, users))
+    mau = publish(spark, data_dir, "mau_dashboard", activity.mau_dashboard(events, users))
+    return publish(spark, data_dir, "sticky_factor_dashboard", activity.sticky_factor_dashboard(dau, mau))
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly job over the whole log; returns row counts of the fifteen tables."""
     use_utc(spark)
-    return refresh_plan.refresh_marts(spark, read_game_events(spark, data_dir), store_for(spark))
+    return refresh_plan.refresh_marts(spark, read_game_events(spark, data_dir), store_for(spark, data_dir))
 
 
 # Variants of the dashboards (returned, not stored).
@@ -114,3 +138,124 @@ def retention_full_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def battle_abandonment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     events, users = events_and_users(spark, data_dir)
     return battles.battle_abandonment_daily(events, users)
+
+
+# Landing and data quality.
+
+
+def ingest_game_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw log as the typed event table (unreadable payloads kept, marked)."""
+    use_utc(spark)
+    return publish(spark, data_dir, "typed_events", quality.typed_event_table(read_game_events(spark, data_dir)))
+
+
+def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write rows failing validation, with their first failing check, to the quarantine table."""
+    use_utc(spark)
+    return publish(spark, data_dir, "quarantine", quality.quarantine_bad_events(read_game_events(spark, data_dir)))
+
+
+def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log without repeated deliveries."""
+    use_utc(spark)
+    return publish(spark, data_dir, "deduped_events", quality.dedupe_events(read_game_events(spark, data_dir)))
+
+
+def scope_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return quality.scope_events(read_game_events(spark, data_dir))
+
+
+def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return quality.event_quality_report(read_game_events(spark, data_dir))
+
+
+def receipt_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge store notifications into the stored current-status table by receipt_id."""
+    use_utc(spark)
+    store = store_for(spark, data_dir)
+    stored = store.read("receipt_current_status") if store.exists("receipt_current_status") else None
+    merged = receipts.merge_receipts(stored, read_store_receipts(spark, data_dir))
+    return publish(spark, data_dir, "receipt_current_status", merged)
+
+
+def refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return receipts.refund_rates(read_store_receipts(spark, data_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return receipts.revenue_reconciliation(read_game_events(spark, data_dir), read_store_receipts(spark, data_dir))
+
+
+# Engagement, retention and monetization analyses over events and the user dimension.
+
+
+def _with_users(build):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        events, users = events_and_users(spark, data_dir)
+        return build(events, users)
+
+    job.__name__ = build.__name__
+    job.__doc__ = build.__doc__
+    return job
+
+
+def _events_only(build):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        use_utc(spark)
+        return build(read_game_events(spark, data_dir))
+
+    job.__name__ = build.__name__
+    job.__doc__ = build.__doc__
+    return job
+
+
+calendar_retention = _with_users(engagement.calendar_retention)
+rolling_retention = _with_users(engagement.rolling_retention)
+user_lifetime_summary = _with_users(engagement.user_lifetime_summary)
+reactivated_users = _with_users(engagement.reactivated_users)
+churned_users = _with_users(engagement.churned_users)
+ab_test_readout = _with_users(engagement.ab_test_readout)
+tutorial_completion = _with_users(engagement.tutorial_completion)
+first_day_engagement = _with_users(engagement.first_day_engagement)
+rolling_stickiness = _events_only(engagement.rolling_stickiness)
+event_transitions = _events_only(engagement.event_transitions)
+version_adoption = _events_only(engagement.version_adoption)
+hourly_event_anomalies = _events_only(engagement.hourly_event_anomalies)
+
+payer_conversion = _with_users(monetization.payer_conversion)
+checkout_funnel = _with_users(monetization.checkout_funnel)
+revenue_rollup = _with_users(monetization.revenue_rollup)
+arpu_daily = _with_users(monetization.arpu_daily)
+cohort_ltv = _with_users(monetization.cohort_ltv)
+top_spenders = _events_only(monetization.top_spenders)
+revenue_concentration = _events_only(monetization.revenue_concentration)
+
+heroine_win_rates = _events_only(heroines.heroine_win_rates)
+heroine_pairs = _events_only(heroines.heroine_pairs)
+heroine_level_state = _events_only(heroines.heroine_level_state)
+win_streaks = _events_only(heroines.win_streaks)
+
+session_length_distribution = _with_users(concurrency.session_length_distribution)
+peak_concurrent_players = _events_only(concurrency.peak_concurrent_players)
+
+approx_dau = _with_users(approximate.approx_dau)
+approx_mau = _with_users(approximate.approx_mau)
+approx_cohort_retention = _with_users(approximate.approx_cohort_retention)
+approx_session_quantiles = _with_users(approximate.approx_session_quantiles)
+approx_payment_quantiles = _with_users(approximate.approx_payment_quantiles)
+approx_top_heroines = _events_only(approximate.approx_top_heroines)
+sample_users = _events_only(approximate.sample_users)
+
+
+def dau_excluding_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, users = events_and_users(spark, data_dir)
+    return engagement.dau_excluding_flagged(events, users, read_account_flags(spark, data_dir))
+
+
+def campaign_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, users = events_and_users(spark, data_dir)
+    return monetization.campaign_roas(events, users, read_campaign_spend(spark, data_dir))
