@@ -234,16 +234,20 @@ def campaign_roas(
     )
     installs = u.groupBy("utm_campaign", "month_start").agg(F.count(F.lit(1)).alias("installs"))
     key = ["utm_campaign", "month_start"]
-    out = installs.join(money, key, "full").join(revenue, key, "left")
+    out = (
+        installs.join(money, key, "full")
+        .join(revenue, key, "left")
+        .select(
+            "utm_campaign",
+            "month_start",
+            F.coalesce("installs", F.lit(0)).cast("bigint").alias("installs"),
+            F.coalesce("spend_usd", F.lit(0)).cast("decimal(22,2)").alias("spend_usd"),
+            F.coalesce("revenue_d30", F.lit(0)).cast(REVENUE_TYPE).alias("revenue_d30"),
+        )
+    )
     spend_d = F.col("spend_usd").cast("double")
     return out.select(
-        "utm_campaign",
-        "month_start",
-        F.coalesce("installs", F.lit(0)).cast("bigint").alias("installs"),
-        F.coalesce("spend_usd", F.lit(0)).cast("decimal(22,2)").alias("spend_usd"),
-        F.coalesce("revenue_d30", F.lit(0)).cast(REVENUE_TYPE).alias("revenue_d30"),
+        "*",
         F.when(F.col("installs") > 0, spend_d / F.col("installs")).alias("cpi"),
-        F.when(F.col("spend_usd") > 0, F.coalesce("revenue_d30", F.lit(0)).cast("double") / spend_d).alias(
-            "roas_d30"
-        ),
+        F.when(F.col("spend_usd") > 0, F.col("revenue_d30").cast("double") / spend_d).alias("roas_d30"),
     )

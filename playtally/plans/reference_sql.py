@@ -42,5 +42,5 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    skip = {"typed_events", "retained_by_day", "numbered_battles"}
+    skip = {"typed_events", "retained_by_day", "numbered_battles", "paired_battles"}
     return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in skip)
