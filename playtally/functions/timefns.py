@@ -1,7 +1,7 @@
 """Time arithmetic the dashboards use.
 
 All bucketing is in UTC; jobs expect ``spark.sql.session.timeZone`` to be UTC
-(see ``playtally.session.use_utc``).  Durations are whole seconds as bigint.
+(see ``playtally.session.apply_job_settings``).  Durations are whole seconds as bigint.
 """
 
 from __future__ import annotations

@@ -29,7 +29,7 @@ from playtally.plans import (
 )
 from playtally.plans import refresh as refresh_plan
 from playtally.plans.users import user_data as build_user_data
-from playtally.session import checkpoint_root, use_utc
+from playtally.session import checkpoint_root, apply_job_settings
 from playtally.sources.tables import (
     read_account_flags,
     read_campaign_spend,
@@ -67,7 +67,7 @@ def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> Dat
 
 
 def events_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    use_utc(spark)
+    apply_job_settings(spark)
     events = read_game_events(spark, data_dir)
     return events, build_user_data(events, DEFAULT_SCOPE)
 
@@ -84,7 +84,7 @@ def _mart(name, build):
 
 def user_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the user dimension."""
-    use_utc(spark)
+    apply_job_settings(spark)
     return publish(spark, data_dir, "user_data", build_user_data(read_game_events(spark, data_dir)))
 
 
@@ -113,7 +113,7 @@ def sticky_factor_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly job over the whole log; returns row counts of the fifteen tables."""
-    use_utc(spark)
+    apply_job_settings(spark)
     return refresh_plan.refresh_marts(spark, read_game_events(spark, data_dir), store_for(spark, data_dir))
 
 
@@ -145,35 +145,35 @@ def battle_abandonment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_game_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw log as the typed event table (unreadable payloads kept, marked)."""
-    use_utc(spark)
+    apply_job_settings(spark)
     return publish(spark, data_dir, "typed_events", quality.typed_event_table(read_game_events(spark, data_dir)))
 
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write rows failing validation, with their first failing check, to the quarantine table."""
-    use_utc(spark)
+    apply_job_settings(spark)
     return publish(spark, data_dir, "quarantine", quality.quarantine_bad_events(read_game_events(spark, data_dir)))
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log without repeated deliveries."""
-    use_utc(spark)
+    apply_job_settings(spark)
     return publish(spark, data_dir, "deduped_events", quality.dedupe_events(read_game_events(spark, data_dir)))
 
 
 def scope_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_job_settings(spark)
     return quality.scope_events(read_game_events(spark, data_dir))
 
 
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_job_settings(spark)
     return quality.event_quality_report(read_game_events(spark, data_dir))
 
 
 def receipt_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge store notifications into the stored current-status table by receipt_id."""
-    use_utc(spark)
+    apply_job_settings(spark)
     store = store_for(spark, data_dir)
     stored = store.read("receipt_current_status") if store.exists("receipt_current_status") else None
     merged = receipts.merge_receipts(stored, read_store_receipts(spark, data_dir))
@@ -181,12 +181,12 @@ def receipt_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_job_settings(spark)
     return receipts.refund_rates(read_store_receipts(spark, data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_job_settings(spark)
     return receipts.revenue_reconciliation(read_game_events(spark, data_dir), read_store_receipts(spark, data_dir))
 
 
@@ -205,7 +205,7 @@ def _with_users(build):
 
 def _events_only(build):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        use_utc(spark)
+        apply_job_settings(spark)
         return build(read_game_events(spark, data_dir))
 
     job.__name__ = build.__name__

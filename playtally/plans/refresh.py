@@ -11,6 +11,7 @@ see a partly written table and a rerun after a stop yields the same tables.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,8 +80,12 @@ def refresh_marts(
     store: TableStore,
     scope: Scope = DEFAULT_SCOPE,
     run_id: str | None = None,
+    parallel_jobs: int = 4,
 ) -> DataFrame:
-    """Rebuild all fifteen tables; returns (table_name, rows) read back from storage."""
+    """Rebuild all fifteen tables; returns (table_name, rows) read back from storage.
+
+    parallel_jobs: how many mart writes run at the same time.
+    """
     run_id = run_id or new_run_id()
     events = snapshot_events(spark, raw_events, store, run_id)
 
@@ -88,14 +93,19 @@ def refresh_marts(
     written["user_data"] = store.write("user_data", user_data(events, scope), run_id)
     users = spark.read.parquet(written["user_data"])
 
-    for name, build in EVENT_MARTS.items():
-        written[name] = store.write(name, build(events, users, scope), run_id)
-        if name == "mau_dashboard":
-            dau = spark.read.parquet(written["dau_dashboard"])
-            mau = spark.read.parquet(written["mau_dashboard"])
-            written["sticky_factor_dashboard"] = store.write(
-                "sticky_factor_dashboard", activity.sticky_factor_dashboard(dau, mau), run_id
-            )
+    def build(name: str) -> tuple[str, str]:
+        return name, store.write(name, EVENT_MARTS[name](events, users, scope), run_id)
+
+    # The marts only depend on the snapshot and the stored user dimension, so
+    # their Spark jobs are submitted together and share the cluster's slots.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        written.update(pool.map(build, EVENT_MARTS))
+
+    dau = spark.read.parquet(written["dau_dashboard"])
+    mau = spark.read.parquet(written["mau_dashboard"])
+    written["sticky_factor_dashboard"] = store.write(
+        "sticky_factor_dashboard", activity.sticky_factor_dashboard(dau, mau), run_id
+    )
 
     counts = [
         spark.read.parquet(written[name]).agg(F.count(F.lit(1)).alias("rows")).withColumn(

@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC bucketing, adaptive execution with skew
-# splitting for joins on player id, and codegen-friendly defaults.
+# splitting for joins on player id, and one JSON parse per payload.  Catalyst
+# would otherwise rewrite each payload field read into its own pruned
+# from_json, parsing the same text once per field; with the rewrite off,
+# subexpression elimination parses it once per row.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
 }
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Apply the session-level settings the jobs need (runtime-settable only)."""
+def apply_job_settings(spark: SparkSession) -> SparkSession:
+    """Apply the session-level settings the jobs need (all runtime-settable)."""
     for k, v in JOB_CONF.items():
         spark.conf.set(k, v)
     return spark
@@ -27,6 +31,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         SparkSession.builder.master(f"local[{cores}]")
         .appName("playtally")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.driver.memory", "8g")
     )
