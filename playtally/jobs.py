@@ -8,11 +8,14 @@ replaces that mart just as the full refresh does.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playtally.functions.payload import with_payload
 from playtally.functions.scope import DEFAULT_SCOPE
 from playtally.plans import (
     activity,
@@ -22,6 +25,7 @@ from playtally.plans import (
     concurrency,
     engagement,
     heroines,
+    incremental,
     monetization,
     quality,
     receipts,
@@ -259,3 +263,55 @@ def dau_excluding_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     events, users = events_and_users(spark, data_dir)
     return monetization.campaign_roas(events, users, read_campaign_spend(spark, data_dir))
+
+
+# Incremental upkeep for late-arriving rows.
+
+LATE_CUTOFF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+
+
+def _store_user_state(store: TableStore, state: incremental.UserState, run_id: str) -> incremental.UserState:
+    spark = state.firsts.sparkSession
+    firsts = spark.read.parquet(store.write("user_state_firsts", state.firsts, run_id))
+    counts = spark.read.parquet(store.write("user_state_counts", state.counts, run_id))
+    cover = spark.createDataFrame([(state.covered_until,)], "covered_until timestamp")
+    store.write("user_state_coverage", cover, run_id)
+    return incremental.UserState(firsts, counts, state.covered_until)
+
+
+def _load_user_state(store: TableStore) -> incremental.UserState:
+    cover = store.read("user_state_coverage").first()["covered_until"]
+    if cover.tzinfo is None:
+        cover = cover.replace(tzinfo=dt.timezone.utc)
+    return incremental.UserState(store.read("user_state_firsts"), store.read("user_state_counts"), cover)
+
+
+def upsert_user_data(spark: SparkSession, data_dir: str, cutoff: dt.datetime = LATE_CUTOFF) -> DataFrame:
+    """Store the user state of rows received before ``cutoff``, merge the later
+    rows into it, store the merged state and return the user dimension."""
+    apply_job_settings(spark)
+    events = with_payload(read_game_events(spark, data_dir))
+    store = store_for(spark, data_dir)
+    _store_user_state(store, incremental.build_user_state(events, cutoff), new_run_id())
+    newest = events.agg(F.max("received_time")).first()[0]
+    state = _load_user_state(store)
+    if newest is not None:
+        until = newest.replace(tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=1)
+        state = _store_user_state(store, incremental.merge_user_state(state, events, until), new_run_id())
+    return publish(spark, data_dir, "user_data", incremental.user_data_from_state(state))
+
+
+def incremental_dau_refresh(
+    spark: SparkSession, data_dir: str, cutoff: dt.datetime = LATE_CUTOFF
+) -> DataFrame:
+    """Store the daily dashboard of rows received before ``cutoff``, then rewrite
+    only the dates the later rows affect."""
+    apply_job_settings(spark)
+    events = with_payload(read_game_events(spark, data_dir))
+    early = events.filter(F.col("received_time") < F.lit(cutoff))
+    early_users = build_user_data(early)
+    stored = publish(spark, data_dir, "dau_dashboard", activity.dau_dashboard(early, early_users))
+    new_users = build_user_data(events)
+    dates = incremental.affected_dates(events, early_users, new_users, cutoff)
+    refreshed = incremental.refresh_dau_dates(stored, events, new_users, dates)
+    return publish(spark, data_dir, "dau_dashboard", refreshed)
