@@ -41,6 +41,8 @@ from playtally.sources.tables import (
     read_store_receipts,
 )
 from playtally.sources.warehouse import TableStore, new_run_id
+from playtally.streaming import live
+from playtally.streaming.sources import PartialSink, event_stream, run_until_caught_up
 
 TABLES_FOLDER = "playtally_tables"
 
@@ -315,3 +317,65 @@ def incremental_dau_refresh(
     dates = incremental.affected_dates(events, early_users, new_users, cutoff)
     refreshed = incremental.refresh_dau_dates(stored, events, new_users, dates)
     return publish(spark, data_dir, "dau_dashboard", refreshed)
+
+
+# Live jobs: each runs its streaming query until it has caught up with the
+# arrived files (restarts resume from the checkpoint) and returns the result.
+
+
+def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    base = os.path.join(output_root(spark, data_dir), "streams", name)
+    return os.path.join(base, "sink"), os.path.join(base, "checkpoint")
+
+
+def _run_partials(spark, data_dir, name, start, result, *extra):
+    apply_job_settings(spark)
+    sink, checkpoint = _stream_paths(spark, data_dir, name)
+    partials = PartialSink(spark, sink)
+    run_until_caught_up(start(event_stream(spark, data_dir), *extra, partials, checkpoint))
+    return result(partials)
+
+
+def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land arriving event files as the typed event table, exactly once."""
+    apply_job_settings(spark)
+    sink, checkpoint = _stream_paths(spark, data_dir, "typed_events")
+    run_until_caught_up(live.start_ingest(event_stream(spark, data_dir), sink, checkpoint))
+    return spark.read.parquet(sink).select(*quality.TYPED_EVENT_COLUMNS)
+
+
+def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop repeated deliveries from the live stream into an append-only table."""
+    apply_job_settings(spark)
+    sink, checkpoint = _stream_paths(spark, data_dir, "deduped_events")
+    run_until_caught_up(live.start_dedupe(event_stream(spark, data_dir), sink, checkpoint))
+    return spark.read.parquet(sink).select(*quality.RAW_COLUMNS)
+
+
+def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emit each new player once, at their first in-scope arrival."""
+    apply_job_settings(spark)
+    sink, checkpoint = _stream_paths(spark, data_dir, "first_seen")
+    run_until_caught_up(live.start_first_seen(event_stream(spark, data_dir), sink, checkpoint))
+    return live.read_file_sink(spark, sink, live.FIRST_SEEN_SCHEMA)
+
+
+def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run_partials(spark, data_dir, "hourly_activity", live.start_hourly_activity, live.hourly_activity_result)
+
+
+def stream_dau(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run_partials(spark, data_dir, "daily_active", live.start_dau, live.dau_result)
+
+
+def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run_partials(spark, data_dir, "sessions", live.start_sessions, live.sessions_result)
+
+
+def stream_checkout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run_partials(spark, data_dir, "checkout_alerts", live.start_checkout_alerts, live.checkout_alerts_result)
+
+
+def stream_bot_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    flags = read_account_flags(spark, data_dir)
+    return _run_partials(spark, data_dir, "bot_activity", live.start_bot_activity, live.bot_activity_result, flags)

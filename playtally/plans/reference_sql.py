@@ -13,6 +13,8 @@ import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
+# Reference SQL lives beside the code of its query: batch plans here, live jobs in streaming/.
+FOLDERS = (HERE, HERE.parent / "streaming")
 
 ROW_ORDER = "event_time, event_id, received_time, event_name, app_version, parameters"
 ROW_ORDER_W = ", ".join(f"w.{c.strip()}" for c in ROW_ORDER.split(","))
@@ -20,8 +22,16 @@ ROW_ORDER_W = ", ".join(f"w.{c.strip()}" for c in ROW_ORDER.split(","))
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
+def _path(name: str) -> Path:
+    for folder in FOLDERS:
+        p = folder / f"{name}.sql"
+        if p.exists():
+            return p
+    raise FileNotFoundError(name)
+
+
 def _body(name: str) -> str:
-    text = (HERE / f"{name}.sql").read_text()
+    text = _path(name).read_text()
     lines = [ln for ln in text.splitlines() if not ln.startswith("--")]
     body = "\n".join(lines).strip()
 
@@ -43,4 +53,4 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     skip = {"typed_events", "retained_by_day", "numbered_battles", "paired_battles"}
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in skip)
+    return sorted(p.stem for folder in FOLDERS for p in folder.glob("*.sql") if p.stem not in skip)
