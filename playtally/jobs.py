@@ -26,6 +26,7 @@ from playtally.plans import (
     engagement,
     heroines,
     incremental,
+    modeling,
     monetization,
     quality,
     receipts,
@@ -379,3 +380,21 @@ def stream_checkout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bot_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = read_account_flags(spark, data_dir)
     return _run_partials(spark, data_dir, "bot_activity", live.start_bot_activity, live.bot_activity_result, flags)
+
+
+# Player models.
+
+
+def player_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four behaviour segments; features are stored once, then read by every round."""
+    events, users = events_and_users(spark, data_dir)
+    features = publish(spark, data_dir, "segment_features", modeling.segment_features(events, users))
+    return modeling.player_segments(features)
+
+
+def bot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bot score per player from a model trained on even user ids' moderation flags."""
+    events, users = events_and_users(spark, data_dir)
+    features = publish(spark, data_dir, "bot_features", modeling.bot_features(events, users))
+    labels = modeling.bot_labels(users, read_account_flags(spark, data_dir))
+    return modeling.bot_detection(features, labels)

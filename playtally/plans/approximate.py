@@ -9,7 +9,7 @@ are estimated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.scope import DEFAULT_SCOPE, Scope
@@ -26,8 +26,13 @@ QUANTILES = (0.5, 0.9, 0.99)
 TOP_HEROINES = 5
 
 
+def _player_buckets(events: DataFrame, bucket: Column, scope: Scope) -> DataFrame:
+    """One row per (bucket, player): a map-side-combined reduction before any join."""
+    return in_scope_rows(events, scope).groupBy(bucket, "user_id").agg(F.count(F.lit(1)).alias("n")).drop("n")
+
+
 def approx_dau(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    rows = in_scope_rows(events, scope).select(F.to_date("event_time").alias("date"), "user_id")
+    rows = _player_buckets(events, F.to_date("event_time").alias("date"), scope)
     return (
         rows.join(users.select("user_id", "platform", "country"), "user_id", "left")
         .groupBy("date", "platform", "country")
@@ -36,7 +41,7 @@ def approx_dau(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE
 
 
 def approx_mau(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    rows = in_scope_rows(events, scope).select(month_start("event_time").alias("month_start"), "user_id")
+    rows = _player_buckets(events, month_start("event_time").alias("month_start"), scope)
     return (
         rows.join(users.select("user_id", "platform", "country", "utm_campaign"), "user_id", "left")
         .groupBy("month_start", "platform", "country", "utm_campaign")
@@ -45,7 +50,7 @@ def approx_mau(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE
 
 
 def approx_cohort_retention(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    rows = in_scope_rows(events, scope).select("user_id", week_start("event_time").alias("week"))
+    rows = _player_buckets(events, week_start("event_time").alias("week"), scope)
     u = users.select("user_id", week_start("install_time").alias("install_week"))
     return (
         rows.join(u, "user_id")
