@@ -11,7 +11,9 @@ task, and a single load-test account can hold a large share of the whole log.
    and lagged locally with windows over those small partitions;
 2. a per-bucket summary (row count, flag sums and the bucket's last values),
    at most one row per key and bucket, is turned into offsets with a window
-   over the key alone, and joined back on (key, bucket).
+   over the key alone, and joined back on (key, bucket).  Without a
+   second-to-last value the summary is a plain aggregation of the input, so
+   only map-side partials are shuffled for it.
 
 The result equals the single-window answer for any order that is consistent
 with the time column (rows of an earlier bucket always precede rows of a
@@ -74,34 +76,40 @@ def sequence_over(
     out_cols = list(df.columns)
 
     b = bucket_col or "_sq_b"
-    x = df if bucket_col else df.withColumn(b, time_bucket(time_col, bucket_seconds))
+    base = df if bucket_col else df.withColumn(b, time_bucket(time_col, bucket_seconds))
     if lags:
-        x = x.withColumn("_sq_v", carry)
+        base = base.withColumn("_sq_v", carry)
     for i, c in enumerate(counts.values()):
-        x = x.withColumn(f"_sq_c{i}", c.cast("bigint"))
+        base = base.withColumn(f"_sq_c{i}", c.cast("bigint"))
 
     local = Window.partitionBy(key, b).orderBy(*order)
     local_run = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(key, b)
-    x = x.withColumn("_sq_rn", F.row_number().over(local))
-    if lags:
-        x = x.withColumn("_sq_n", F.count(F.lit(1)).over(whole))
-        for k in range(1, lags + 1):
-            x = x.withColumn(f"_sq_l{k}", F.lag("_sq_v", k).over(local))
+    x = base.withColumn("_sq_rn", F.row_number().over(local))
+    for k in range(1, lags + 1):
+        x = x.withColumn(f"_sq_l{k}", F.lag("_sq_v", k).over(local))
     for i in range(len(counts)):
         x = x.withColumn(f"_sq_r{i}", F.sum(f"_sq_c{i}").over(local_run))
 
-    # One summary row per (key, bucket); only the bucket's tail rows carry values.
+    # One summary row per (key, bucket).  Counts, sums and the last value are
+    # plain aggregates of the input rows (combined map-side, so only small
+    # partials are shuffled); the second-to-last value needs the bucket's
+    # local numbering.
     summary_aggs = [F.count(F.lit(1)).alias("_sq_cnt")]
     summary_aggs += [F.sum(f"_sq_c{i}").alias(f"_sq_s{i}") for i in range(len(counts))]
-    for k in range(1, lags + 1):
-        summary_aggs.append(
-            F.first(
-                F.when(F.col("_sq_rn") == F.col("_sq_n") - (k - 1), F.col("_sq_v")),
-                ignorenulls=True,
-            ).alias(f"_sq_last{k}")
-        )
-    summary = x.groupBy(key, b).agg(*summary_aggs)
+    if lags < 2:
+        if lags == 1:
+            summary_aggs.append(F.max_by("_sq_v", F.struct(*[F.col(c) for c in order])).alias("_sq_last1"))
+        summary = base.groupBy(key, b).agg(*summary_aggs)
+    else:
+        x = x.withColumn("_sq_n", F.count(F.lit(1)).over(Window.partitionBy(key, b)))
+        for k in (1, 2):
+            summary_aggs.append(
+                F.first(
+                    F.when(F.col("_sq_rn") == F.col("_sq_n") - (k - 1), F.col("_sq_v")),
+                    ignorenulls=True,
+                ).alias(f"_sq_last{k}")
+            )
+        summary = x.groupBy(key, b).agg(*summary_aggs)
 
     by_key = Window.partitionBy(key).orderBy(b)
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)

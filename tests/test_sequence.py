@@ -44,6 +44,15 @@ def test_bucketed_equals_single_window(spark):
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
 
 
+def test_bucketed_one_lag_and_counts(spark):
+    df = spark.createDataFrame(_random_rows(seed=11), RAW)
+    counts = {"n_b": (F.col("event_name") == "b").cast("int")}
+    got = sequence_over(df, carry=F.col("event_time"), lags=1, counts=counts, bucket_seconds=900)
+    want = sequence_single_window(df, carry=F.col("event_time"), lags=1, counts=counts)
+    cols = ["user_id", "event_id", "event_time", "event_name", "seq", "n_b", "prev_1"]
+    assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
 def test_bucketed_carry_struct(spark):
     df = spark.createDataFrame(_random_rows(seed=3), RAW)
     carry = F.struct("event_name", "event_id")
