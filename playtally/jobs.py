@@ -24,6 +24,7 @@ from playtally.plans import (
     cohorts,
     concurrency,
     engagement,
+    forecasting,
     heroines,
     incremental,
     modeling,
@@ -398,3 +399,22 @@ def bot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     features = publish(spark, data_dir, "bot_features", modeling.bot_features(events, users))
     labels = modeling.bot_labels(users, read_account_flags(spark, data_dir))
     return modeling.bot_detection(features, labels)
+
+
+def heroine_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top heroines each player is likely to field next."""
+    apply_job_settings(spark)
+    return forecasting.heroine_recommendations(read_game_events(spark, data_dir))
+
+
+churn_prediction = _with_users(forecasting.churn_prediction)
+payer_propensity = _with_users(forecasting.payer_propensity)
+ltv_forecast = _with_users(forecasting.ltv_forecast)
+
+
+def receipt_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud and refund-abuse score per store receipt."""
+    apply_job_settings(spark)
+    return forecasting.receipt_fraud_model(
+        read_store_receipts(spark, data_dir), read_game_events(spark, data_dir), read_account_flags(spark, data_dir)
+    )
