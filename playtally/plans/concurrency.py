@@ -8,7 +8,8 @@ bounded size:
   the hour calendar, whose length the reporting window fixes);
 * per minute: the count carried into each minute with events (a running sum
   over at most sixty minutes of one hour);
-* within a minute: the running sum of +1 starts and -1 ends in time order.
+* within a minute: a running sum over the distinct instants of that minute
+  (sixty with whole-second times), each with its counts of starts and ends.
 """
 
 from __future__ import annotations
@@ -79,22 +80,24 @@ def peak_concurrent_players(events: DataFrame, scope: Scope = DEFAULT_SCOPE) ->
         F.coalesce(F.sum("net").over(calendar), F.lit(0)).alias("open_at_hour"),
     )
 
-    per_minute = points.groupBy("hour", "minute").agg(F.sum("d").alias("net"))
-    in_hour = Window.partitionBy("hour").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = per_minute.select(
-        "hour", "minute", F.coalesce(F.sum("net").over(in_hour), F.lit(0)).alias("carried")
-    )
-
-    in_minute = (
-        Window.partitionBy("minute").orderBy("t", F.col("d").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    # Per instant: starts and ends there.  At one instant every start counts
+    # before any end, so the peak at t is the level before t plus t's starts.
+    per_t = points.groupBy("hour", "minute", "t").agg(
+        F.sum(F.when(F.col("d") > 0, 1).otherwise(0)).alias("st"),
+        F.sum(F.when(F.col("d") < 0, 1).otherwise(0)).alias("en"),
     )
+    in_minute = Window.partitionBy("minute").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     inner = (
-        points.select("minute", F.sum("d").over(in_minute).alias("level"))
-        .groupBy("minute")
-        .agg(F.max("level").alias("inner_peak"))
+        per_t.withColumn("before", F.coalesce(F.sum(F.col("st") - F.col("en")).over(in_minute), F.lit(0)))
+        .groupBy("hour", "minute")
+        .agg(
+            F.max(F.col("before") + F.col("st")).alias("inner_peak"),
+            F.sum(F.col("st") - F.col("en")).alias("net"),
+        )
     )
+    in_hour = Window.partitionBy("hour").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     minute_peaks = (
-        minutes.join(inner, "minute")
+        inner.withColumn("carried", F.coalesce(F.sum("net").over(in_hour), F.lit(0)))
         .groupBy("hour")
         .agg(F.max(F.col("carried") + F.greatest(F.col("inner_peak"), F.lit(0))).alias("minute_peak"))
     )

@@ -147,28 +147,44 @@ def arpu_daily(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE
 
 
 def revenue_concentration(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Share of each month's revenue coming from its top 1% of payers."""
+    """Share of each month's revenue coming from its top 1% of payers.
+
+    The top k payers' revenue only depends on the k largest revenue values,
+    not on which of several tied players is picked, so the plan ranks the
+    month's *distinct* revenue values with their player counts: the sum of
+    value x count down to the k-th player, with the boundary value taken as
+    often as needed.  No task holds a month's payer list.
+    """
     per_player = (
         payments(events, scope)
         .groupBy(month_start("event_time").alias("month_start"), "user_id")
         .agg(F.sum("amount").alias("revenue"))
         .filter(F.col("revenue") > 0)
     )
-    by_rev = Window.partitionBy("month_start").orderBy(F.col("revenue").desc(), F.col("user_id").asc())
-    whole = Window.partitionBy("month_start")
-    ranked = per_player.select(
+    months = per_player.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("payers"),
+        revenue_sum(F.col("revenue")).alias("revenue"),
+    ).withColumn("top_payers", F.ceil(F.col("payers") / 100).cast("bigint"))
+    values = per_player.groupBy("month_start", "revenue").agg(F.count(F.lit(1)).alias("n"))
+    down = Window.partitionBy("month_start").orderBy(F.col("revenue").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    values = values.withColumn("through", F.sum("n").over(down)).withColumn("before", F.col("through") - F.col("n"))
+    k = F.col("top_payers")
+    taken = F.when(F.col("through") <= k, F.col("n")).when(F.col("before") < k, k - F.col("before")).otherwise(0)
+    top = (
+        values.join(months.select("month_start", "top_payers"), "month_start")
+        .groupBy("month_start")
+        .agg(revenue_sum(F.col("revenue") * taken).alias("top_revenue"))
+    )
+    return months.join(top, "month_start").select(
         "month_start",
+        "payers",
         "revenue",
-        F.row_number().over(by_rev).alias("rn"),
-        F.count(F.lit(1)).over(whole).alias("payers"),
-    ).withColumn("top_payers", F.ceil(F.col("payers") / 100).cast("bigint"))
-    out = ranked.groupBy("month_start").agg(
-        F.first("payers").alias("payers"),
-        revenue_sum(F.col("revenue")).alias("revenue"),
-        F.first("top_payers").alias("top_payers"),
-        revenue_sum(F.when(F.col("rn") <= F.col("top_payers"), F.col("revenue"))).alias("top_revenue"),
+        "top_payers",
+        "top_revenue",
+        (F.col("top_revenue").cast("double") / F.col("revenue").cast("double")).alias("top_share"),
     )
-    return out.withColumn("top_share", F.col("top_revenue").cast("double") / F.col("revenue").cast("double"))
 
 
 def cohort_ltv(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
