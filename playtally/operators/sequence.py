@@ -22,7 +22,7 @@ later one).  No task ever holds more than one key's bucket.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +56,7 @@ def sequence_over(
     carry: Column | None = None,
     lags: int = 0,
     keep_bucket: bool = False,
+    flags: Mapping[str, Callable[[Column, Column, Column], Column]] | None = None,
 ) -> DataFrame:
     """Add per-key sequence columns without sorting a whole key in one task.
 
@@ -67,11 +68,19 @@ def sequence_over(
         before the first row.
     bucket_col: reuse an existing bucket column (from a previous call with
         ``keep_bucket=True``) so the data is not shuffled again.
+    flags: output name -> f(value, prev_1, prev_2) giving 0/1 from the carry
+        values of a row and its two predecessors (NULL where none); each output
+        is the running sum of f over the key's rows.  Computed in the same
+        pass: rows past a bucket's first ``lags`` use local predecessors, and
+        the first rows of each bucket are settled in the bucket summary.
     """
     if lags not in (0, 1, 2):
         raise ValueError("lags must be 0, 1 or 2")
     if lags and carry is None:
         raise ValueError("lags need a carry column")
+    flags = dict(flags or {})
+    if flags and not lags:
+        raise ValueError("flags need lags and a carry column")
     counts = dict(counts or {})
     out_cols = list(df.columns)
 
@@ -89,6 +98,11 @@ def sequence_over(
         x = x.withColumn(f"_sq_l{k}", F.lag("_sq_v", k).over(local))
     for i in range(len(counts)):
         x = x.withColumn(f"_sq_r{i}", F.sum(f"_sq_c{i}").over(local_run))
+    for j, fn in enumerate(flags.values()):
+        p2 = F.col("_sq_l2") if lags == 2 else F.lit(None)
+        local_flag = F.when(F.col("_sq_rn") > lags, fn(F.col("_sq_v"), F.col("_sq_l1"), p2).cast("bigint"))
+        x = x.withColumn(f"_sq_f{j}", local_flag)
+        x = x.withColumn(f"_sq_fr{j}", F.coalesce(F.sum(f"_sq_f{j}").over(local_run), F.lit(0)))
 
     # One summary row per (key, bucket).  Counts, sums and the last value are
     # plain aggregates of the input rows (combined map-side, so only small
@@ -96,7 +110,7 @@ def sequence_over(
     # local numbering.
     summary_aggs = [F.count(F.lit(1)).alias("_sq_cnt")]
     summary_aggs += [F.sum(f"_sq_c{i}").alias(f"_sq_s{i}") for i in range(len(counts))]
-    if lags < 2:
+    if lags < 2 and not flags:
         if lags == 1:
             summary_aggs.append(F.max_by("_sq_v", F.struct(*[F.col(c) for c in order])).alias("_sq_last1"))
         summary = base.groupBy(key, b).agg(*summary_aggs)
@@ -109,6 +123,12 @@ def sequence_over(
                     ignorenulls=True,
                 ).alias(f"_sq_last{k}")
             )
+        if flags:
+            for k in (1, 2):
+                summary_aggs.append(
+                    F.first(F.when(F.col("_sq_rn") == k, F.col("_sq_v")), ignorenulls=True).alias(f"_sq_first{k}")
+                )
+            summary_aggs += [F.coalesce(F.sum(f"_sq_f{j}"), F.lit(0)).alias(f"_sq_fs{j}") for j in range(len(flags))]
         summary = x.groupBy(key, b).agg(*summary_aggs)
 
     by_key = Window.partitionBy(key).orderBy(b)
@@ -126,6 +146,30 @@ def sequence_over(
             .otherwise(F.lag("_sq_last1", 2).over(by_key))
             .alias("_sq_p2")
         )
+    if flags:
+        # Flags of each bucket's first rows, from the previous buckets' tail.
+        p1 = F.lag("_sq_last1", 1).over(by_key)
+        p2 = F.when(F.lag("_sq_cnt", 1).over(by_key) >= 2, F.lag("_sq_last2", 1).over(by_key)).otherwise(
+            F.lag("_sq_last1", 2).over(by_key)
+        )
+        for j, fn in enumerate(flags.values()):
+            first = F.coalesce(fn(F.col("_sq_first1"), p1, p2 if lags == 2 else F.lit(None)).cast("bigint"), F.lit(0))
+            second = (
+                F.when(F.col("_sq_cnt") >= 2, F.coalesce(fn(F.col("_sq_first2"), F.col("_sq_first1"), p1).cast("bigint"), F.lit(0)))
+                .otherwise(F.lit(0))
+                if lags == 2
+                else F.lit(0)
+            )
+            summary = summary.withColumn(f"_sq_h1_{j}", first).withColumn(f"_sq_h2_{j}", second)
+            summary = summary.withColumn(f"_sq_t{j}", F.col(f"_sq_fs{j}") + F.col(f"_sq_h1_{j}") + F.col(f"_sq_h2_{j}"))
+        flag_offsets = []
+        for j in range(len(flags)):
+            flag_offsets += [
+                F.coalesce(F.sum(f"_sq_t{j}").over(before), F.lit(0)).alias(f"_sq_fo{j}"),
+                F.col(f"_sq_h1_{j}"),
+                F.col(f"_sq_h2_{j}"),
+            ]
+        offsets += flag_offsets
     summary = summary.select(key, b, *offsets)
 
     y = x.join(summary, [key, b], "inner")
@@ -136,6 +180,9 @@ def sequence_over(
         result.append((F.col("_sq_off") + F.col("_sq_rn")).cast("bigint").alias(number))
     for i, name in enumerate(counts):
         result.append((F.col(f"_sq_off{i}") + F.col(f"_sq_r{i}")).cast("bigint").alias(name))
+    for j, name in enumerate(flags):
+        head = F.col(f"_sq_h1_{j}") + F.when(F.col("_sq_rn") >= 2, F.col(f"_sq_h2_{j}")).otherwise(F.lit(0))
+        result.append((F.col(f"_sq_fo{j}") + head + F.col(f"_sq_fr{j}")).cast("bigint").alias(name))
     if lags >= 1:
         result.append(
             F.when(F.col("_sq_rn") >= 2, F.col("_sq_l1")).otherwise(F.col("_sq_p1")).alias("prev_1")

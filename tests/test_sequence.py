@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from playtally.operators.sequence import sequence_over, sequence_single_window
-from playtally.plans.sequences import gap_start, numbered_sessions, two_gap_start
+from playtally.plans.sequences import gap_rule, gap_start, numbered_sessions, two_gap_rule, two_gap_start
 
 RAW = "event_id long, user_id long, event_time timestamp, received_time timestamp, event_name string, app_version string, parameters string"
 
@@ -44,6 +44,19 @@ def test_bucketed_equals_single_window(spark):
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
 
 
+def test_flags_in_one_pass_equal_flags_from_lags(spark):
+    df = spark.createDataFrame(_random_rows(seed=5, n=600), RAW)
+    for rule, lags in ((two_gap_rule, 2), (gap_rule, 1)):
+        got = sequence_over(
+            df, carry=F.col("event_time"), lags=lags, number=None, flags={"s": rule}, bucket_seconds=1200
+        )
+        lagged = sequence_single_window(df, carry=F.col("event_time"), lags=2, number=None)
+        flag = rule(F.col("event_time"), F.col("prev_1"), F.col("prev_2")).cast("int")
+        want = sequence_single_window(lagged.withColumn("f", flag), number=None, counts={"s": F.col("f")})
+        cols = ["user_id", "event_id", "event_time", "event_name", "s"]
+        assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
 def test_bucketed_one_lag_and_counts(spark):
     df = spark.createDataFrame(_random_rows(seed=11), RAW)
     counts = {"n_b": (F.col("event_name") == "b").cast("int")}
