@@ -80,7 +80,7 @@ def refresh_marts(
     store: TableStore,
     scope: Scope = DEFAULT_SCOPE,
     run_id: str | None = None,
-    parallel_jobs: int = 4,
+    parallel_jobs: int = 8,
 ) -> DataFrame:
     """Rebuild all fifteen tables; returns (table_name, rows) read back from storage.
 
