@@ -82,8 +82,13 @@ TYPED_COLUMNS = [
 ]
 
 
+def row_hash() -> Column:
+    """64-bit hash of the row beyond its time, id and player; orders ties."""
+    return F.xxhash64("received_time", "event_name", "app_version", "parameters")
+
+
 def with_payload(raw: DataFrame) -> DataFrame:
-    """Raw event rows plus typed payload columns.
+    """Raw event rows plus typed payload columns and ``row_hash``.
 
     Keeps the seven raw columns and adds ``TYPED_COLUMNS``; unused fields are
     removed by the optimizer, so narrow jobs parse only what they read.
@@ -91,6 +96,7 @@ def with_payload(raw: DataFrame) -> DataFrame:
     p = parsed_payload()
     return raw.select(
         *raw.columns,
+        row_hash().alias("row_hash"),
         p["platform"].alias("platform"),
         p["country"].alias("country"),
         p["get_request"]["utm_campaign"].alias("utm_campaign"),

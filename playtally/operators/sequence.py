@@ -27,9 +27,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Total order of event rows within a player: time, id, then the rest of the
-# row so that rows sharing time and id still order the same way every run.
-ROW_ORDER = ("event_time", "event_id", "received_time", "event_name", "app_version", "parameters")
+# Total order of event rows within a player: time, id, then a 64-bit hash of
+# the rest of the row (``row_hash``), so rows sharing time and id still order
+# the same way every run; identical rows are interchangeable.
+ROW_ORDER = ("event_time", "event_id", "row_hash")
 
 # One hour keeps a single player's bucket small even for an always-on account.
 DEFAULT_BUCKET_SECONDS = 3600

@@ -17,7 +17,7 @@ from playtally.plans.common import (
     windowed_rows,
 )
 
-RAW = ("user_id", "event_time", "event_id", "received_time", "event_name", "app_version", "parameters")
+RAW = ("user_id", "event_time", "event_id", "row_hash", "event_name", "app_version")
 
 # A battle from the third on is abandoned when neither side reached ten rounds.
 ABANDON_FROM_BATTLE = 3

@@ -23,6 +23,9 @@ from playtally.functions.scope import DEFAULT_SCOPE, Scope
 
 SEG = ("utm_campaign", "platform", "country", "app_version")
 
+# Columns that identify and order a player's rows (see operators.sequence.ROW_ORDER).
+SEQUENCE_COLUMNS = ("user_id", "event_time", "event_id", "row_hash", "event_name", "app_version")
+
 
 def typed(events: DataFrame) -> DataFrame:
     """Accept raw or already typed events."""

@@ -130,7 +130,7 @@ def user_lifetime_summary(events: DataFrame, users: DataFrame, scope: Scope = DE
         F.sum("payments").alias("payments"),
         revenue_sum(F.col("revenue")).alias("revenue"),
     )
-    raw = rows.select("user_id", "event_time", "event_id", "received_time", "event_name", "app_version", "parameters")
+    raw = rows.select("user_id", "event_time", "event_id", "row_hash", "event_name", "app_version")
     sessions = numbered_sessions(raw).groupBy("user_id").agg(F.max("session_number").alias("sessions"))
     return (
         users.select("user_id", F.col("install_time").alias("first_seen"))
@@ -197,7 +197,7 @@ def event_transitions(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFr
     """How often one event directly follows another within 30 minutes."""
     rows = (
         in_scope_rows(events, scope)
-        .select("user_id", "event_time", "event_id", "received_time", "event_name", "app_version", "parameters")
+        .select("user_id", "event_time", "event_id", "row_hash", "event_name", "app_version")
         .dropDuplicates()
     )
     seq = sequence_over(

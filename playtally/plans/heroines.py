@@ -10,7 +10,7 @@ from playtally.functions.scope import DEFAULT_SCOPE, Scope
 from playtally.operators.sequence import sequence_over
 from playtally.plans.common import in_scope_rows, name_is
 
-RAW = ("user_id", "event_time", "event_id", "received_time", "event_name", "app_version", "parameters")
+RAW = ("user_id", "event_time", "event_id", "row_hash", "event_name", "app_version")
 
 
 def paired_battles(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

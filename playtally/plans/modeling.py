@@ -21,7 +21,7 @@ from playtally.functions.payload import paid_amount
 from playtally.functions.scope import DEFAULT_SCOPE, Scope
 from playtally.functions.timefns import seconds_between
 from playtally.operators.sequence import sequence_over
-from playtally.plans.common import in_scope_rows, name_is
+from playtally.plans.common import SEQUENCE_COLUMNS, in_scope_rows, name_is
 
 SEGMENT_FEATURES = ("x1", "x2", "x3", "x4")
 MAX_REFINE_ROUNDS = 50
@@ -122,9 +122,7 @@ def player_segments(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
 
 def bot_features(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per-player play pattern: volume, battle share, cadence regularity, hours active."""
-    rows = in_scope_rows(events, scope).select(
-        "user_id", "event_time", "event_id", "received_time", "event_name", "app_version", "parameters"
-    )
+    rows = in_scope_rows(events, scope).select(*SEQUENCE_COLUMNS)
     battles = rows.filter(name_is("battle_finish"))
     gaps = (
         sequence_over(battles, number=None, carry=F.col("event_time"), lags=1)

@@ -68,9 +68,10 @@ def snapshot_events(
 
     The write fixes the input of the run (files arriving later are not
     seen), cuts the lineage, and replaces fifteen JSON parses with columnar
-    reads that prune to the fields each mart needs.
+    reads that prune to the fields each mart needs.  The payload text itself
+    is not kept: the marts read typed fields, and ``row_hash`` orders ties.
     """
-    path = store.write("_events_snapshot", with_payload(raw), run_id)
+    path = store.write("_events_snapshot", with_payload(raw).drop("parameters"), run_id)
     return spark.read.parquet(path)
 
 

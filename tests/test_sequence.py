@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from playtally.functions.payload import row_hash
 from playtally.operators.sequence import sequence_over, sequence_single_window
 from playtally.plans.sequences import gap_rule, gap_start, numbered_sessions, two_gap_rule, two_gap_start
 
@@ -20,6 +21,10 @@ def _rows(times, user=1, name="login"):
     return [(i, user, t, t, name, "0.31.0", "{}") for i, t in enumerate(times)]
 
 
+def _frame(spark, rows):
+    return spark.createDataFrame(rows, RAW).withColumn("row_hash", row_hash())
+
+
 def _random_rows(seed=7, n=400):
     rnd = random.Random(seed)
     base = dt.datetime(2026, 3, 1)
@@ -34,7 +39,7 @@ def _random_rows(seed=7, n=400):
 
 
 def test_bucketed_equals_single_window(spark):
-    df = spark.createDataFrame(_random_rows(), RAW)
+    df = _frame(spark, _random_rows())
     counts = {"n_a": (F.col("event_name") == "a").cast("int")}
     got = sequence_over(
         df, carry=F.col("event_time"), lags=2, counts=counts, bucket_seconds=1800
@@ -45,7 +50,7 @@ def test_bucketed_equals_single_window(spark):
 
 
 def test_flags_in_one_pass_equal_flags_from_lags(spark):
-    df = spark.createDataFrame(_random_rows(seed=5, n=600), RAW)
+    df = _frame(spark, _random_rows(seed=5, n=600))
     for rule, lags in ((two_gap_rule, 2), (gap_rule, 1)):
         got = sequence_over(
             df, carry=F.col("event_time"), lags=lags, number=None, flags={"s": rule}, bucket_seconds=1200
@@ -58,7 +63,7 @@ def test_flags_in_one_pass_equal_flags_from_lags(spark):
 
 
 def test_bucketed_one_lag_and_counts(spark):
-    df = spark.createDataFrame(_random_rows(seed=11), RAW)
+    df = _frame(spark, _random_rows(seed=11))
     counts = {"n_b": (F.col("event_name") == "b").cast("int")}
     got = sequence_over(df, carry=F.col("event_time"), lags=1, counts=counts, bucket_seconds=900)
     want = sequence_single_window(df, carry=F.col("event_time"), lags=1, counts=counts)
@@ -67,7 +72,7 @@ def test_bucketed_one_lag_and_counts(spark):
 
 
 def test_bucketed_carry_struct(spark):
-    df = spark.createDataFrame(_random_rows(seed=3), RAW)
+    df = _frame(spark, _random_rows(seed=3))
     carry = F.struct("event_name", "event_id")
     got = sequence_over(df, carry=carry, lags=1, bucket_seconds=600, number=None)
     want = sequence_single_window(df, carry=carry, lags=1, number=None)
@@ -76,7 +81,7 @@ def test_bucketed_carry_struct(spark):
 
 
 def _sessions(spark, times, rule):
-    df = spark.createDataFrame(_rows(times), RAW)
+    df = _frame(spark, _rows(times))
     s = numbered_sessions(df, rule)
     out = (
         s.groupBy("session_number")
