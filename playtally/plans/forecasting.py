@@ -57,7 +57,7 @@ def heroine_recommendations(events: DataFrame, scope: Scope = DEFAULT_SCOPE, n:
     )
     spark = events.sparkSession
     # ALS needs dense int ids; zipWithIndex numbers players and heroines
-    # without bringing either list to the driver.
+    # without bringing either list to the Spark driver.
     def index(df: DataFrame, col: str, out: str) -> DataFrame:
         keys = df.select(col).distinct()
         return spark.createDataFrame(

@@ -3,7 +3,7 @@ regression learned from moderation flags).
 
 Features are built per player with ordinary aggregations; models are Spark
 ML estimators, so training and scoring run distributed.  The only values
-brought to the driver are model parameters: k x 4 segment centres per
+brought to the Spark driver are model parameters: k x 4 segment centres per
 refinement round and the fitted coefficients.
 """
 
