@@ -62,3 +62,24 @@ def test_restart_between_waves_matches_batch(spark, arriving, name):
     _, expected = rows_of_duckdb(duckdb_connection(whole), reference_sql(name))
     assert not diff(got, expected), diff(got, expected)
     assert not diff(again, expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_dau", "stream_hourly_activity", "stream_sessions", "stream_checkout_alerts", "stream_bot_activity"]
+)
+def test_compacted_partials_match_batch(spark, data_root, monkeypatch, name):
+    from playtally.streaming import live
+
+    monkeypatch.setattr(live, "COMPACT_EVERY", 2)
+    src = os.path.join(data_root, "sf0.01")
+    folder = tempfile.mkdtemp(prefix="landing-compact-")
+    table = pq.read_table(os.path.join(src, "game_events.parquet")).sort_by("received_time")
+    n = table.num_rows
+    for i in range(5):
+        pq.write_table(table.slice(i * (n // 5), n // 5 if i < 4 else n), os.path.join(folder, f"game_events-{i:03d}.parquet"))
+    pq.write_table(pq.read_table(os.path.join(src, "account_flags.parquet")), os.path.join(folder, "account_flags.parquet"))
+    got = rows_of_spark(getattr(jobs, name)(spark, folder))
+    sink = os.path.join(jobs.output_root(spark, folder), "streams")
+    assert any("base_upto=" in d for _, dirs, _ in os.walk(sink) for d in dirs)
+    _, expected = rows_of_duckdb(duckdb_connection(src), reference_sql(name))
+    assert not diff(got, expected), diff(got, expected)
