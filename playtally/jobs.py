@@ -325,8 +325,13 @@ def incremental_dau_refresh(
 # arrived files (restarts resume from the checkpoint) and returns the result.
 
 
+# Bumped whenever a live job's sink layout changes, so a new layout never
+# resumes from a checkpoint written for an old one.
+STREAM_LAYOUT = "layout1"
+
+
 def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    base = os.path.join(output_root(spark, data_dir), "streams", name)
+    base = os.path.join(output_root(spark, data_dir), "streams", STREAM_LAYOUT, name)
     return os.path.join(base, "sink"), os.path.join(base, "checkpoint")
 
 
