@@ -70,7 +70,7 @@ def store_for(spark: SparkSession, data_dir: str) -> TableStore:
 
 def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Commit ``df`` as the new content of table ``name`` and read it back."""
-    path = store_for(spark, data_dir).write(name, df, new_run_id())
+    path = store_for(spark, data_dir).write(name, refresh_plan.sorted_for_storage(name, df), new_run_id())
     return spark.read.parquet(path)
 
 

@@ -42,6 +42,33 @@ EVENT_MARTS: dict[str, MartBuilder] = {
     "battle_stat": battles.battle_stat,
 }
 
+# Row order inside each stored file: the table's key, time first.  Sorting
+# within write partitions needs no shuffle and keeps dashboard reads by date
+# range or segment selective through Parquet min/max statistics.
+TABLE_SORT = {
+    "user_data": ("user_id",),
+    "dau_dashboard": ("date", "utm_campaign", "platform", "country", "app_version"),
+    "mau_dashboard": ("month_start", "utm_campaign", "platform", "country", "app_version"),
+    "wau_dashboard": ("week_start", "utm_campaign", "platform", "country", "app_version"),
+    "sticky_factor_dashboard": ("date", "utm_campaign", "platform", "country", "app_version"),
+    "retention_dashboard": ("install_date", "day", "utm_campaign", "platform", "country", "app_version"),
+    "hourly_tech_monitor": ("time", "platform", "app_version"),
+    "session_duration": ("user_id", "session_number"),
+    "tutorial": ("install_date", "utm_campaign", "platform", "country", "app_version", "step", "step_name"),
+    "scene_progression": ("user_id", "scene_number"),
+    "photo_progression": ("user_id", "photo_number"),
+    "battles_progression": ("battle_number", "install_date", "utm_campaign", "platform", "country", "app_version"),
+    "heroines_by_battle": ("battle_number", "heroine", "utm_campaign", "platform", "country", "app_version"),
+    "heroines_upgrades": ("heroine", "final_level", "utm_campaign", "platform", "country", "app_version"),
+    "battle_stat": ("battle_number", "result", "leaved", "utm_campaign", "platform", "country", "app_version"),
+}
+
+
+def sorted_for_storage(name: str, df: DataFrame) -> DataFrame:
+    keys = TABLE_SORT.get(name)
+    return df.sortWithinPartitions(*keys) if keys else df
+
+
 ALL_TABLES = (
     "user_data",
     "dau_dashboard",
@@ -91,11 +118,12 @@ def refresh_marts(
     events = snapshot_events(spark, raw_events, store, run_id)
 
     written: dict[str, str] = {}
-    written["user_data"] = store.write("user_data", user_data(events, scope), run_id)
+    written["user_data"] = store.write("user_data", sorted_for_storage("user_data", user_data(events, scope)), run_id)
     users = spark.read.parquet(written["user_data"])
 
     def build(name: str) -> tuple[str, str]:
-        return name, store.write(name, EVENT_MARTS[name](events, users, scope), run_id)
+        mart = sorted_for_storage(name, EVENT_MARTS[name](events, users, scope))
+        return name, store.write(name, mart, run_id)
 
     # The marts only depend on the snapshot and the stored user dimension, so
     # their Spark jobs are submitted together and share the cluster's slots.
@@ -105,7 +133,9 @@ def refresh_marts(
     dau = spark.read.parquet(written["dau_dashboard"])
     mau = spark.read.parquet(written["mau_dashboard"])
     written["sticky_factor_dashboard"] = store.write(
-        "sticky_factor_dashboard", activity.sticky_factor_dashboard(dau, mau), run_id
+        "sticky_factor_dashboard",
+        sorted_for_storage("sticky_factor_dashboard", activity.sticky_factor_dashboard(dau, mau)),
+        run_id,
     )
 
     counts = [
