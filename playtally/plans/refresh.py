@@ -89,16 +89,19 @@ ALL_TABLES = (
 
 
 def snapshot_events(
-    spark: SparkSession, raw: DataFrame, store: TableStore, run_id: str
+    spark: SparkSession, raw: DataFrame, store: TableStore, run_id: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Write the typed event log once for this run and read it back.
 
     The write fixes the input of the run (files arriving later are not
     seen), cuts the lineage, and replaces fifteen JSON parses with columnar
-    reads that prune to the fields each mart needs.  The payload text itself
-    is not kept: the marts read typed fields, and ``row_hash`` orders ties.
+    reads that prune to the fields each mart needs.  Every mart reads only
+    rows of the reporting window, so only those are kept (the time filter
+    prunes at the scan), and the payload text is dropped: the marts read
+    typed fields, and ``row_hash`` orders ties.
     """
-    path = store.write("_events_snapshot", with_payload(raw).drop("parameters"), run_id)
+    typed_rows = with_payload(raw).filter(scope.in_window()).drop("parameters")
+    path = store.write("_events_snapshot", typed_rows, run_id)
     return spark.read.parquet(path)
 
 
@@ -115,7 +118,7 @@ def refresh_marts(
     parallel_jobs: how many mart writes run at the same time.
     """
     run_id = run_id or new_run_id()
-    events = snapshot_events(spark, raw_events, store, run_id)
+    events = snapshot_events(spark, raw_events, store, run_id, scope)
 
     written: dict[str, str] = {}
     written["user_data"] = store.write("user_data", sorted_for_storage("user_data", user_data(events, scope)), run_id)
