@@ -423,3 +423,13 @@ def receipt_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.receipt_fraud_model(
         read_store_receipts(spark, data_dir), read_game_events(spark, data_dir), read_account_flags(spark, data_dir)
     )
+
+
+def refresh_marts_incremental(spark: SparkSession, data_dir: str, cutoff: dt.datetime = LATE_CUTOFF) -> DataFrame:
+    """Store the fifteen tables of rows received before ``cutoff``, then bring
+    them up to date with the later rows by recomputing only affected players."""
+    apply_job_settings(spark)
+    raw = read_game_events(spark, data_dir)
+    store = store_for(spark, data_dir)
+    refresh_plan.refresh_marts(spark, raw.filter(F.col("received_time") < F.lit(cutoff)), store).collect()
+    return refresh_plan.refresh_marts_incremental(spark, raw, store, cutoff)

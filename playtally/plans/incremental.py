@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.scope import DEFAULT_SCOPE, Scope
@@ -204,3 +204,124 @@ def refresh_dau_dates(
     )
     kept = stored.join(d, "date", "left_anti")
     return kept.select(*activity.DAU_COLUMNS).unionByName(rebuilt.select(*activity.DAU_COLUMNS))
+
+
+# Incremental refresh of every dashboard.
+#
+# Each dashboard row is a sum of per-player contributions (a distinct-player
+# count adds one per player), or belongs to one player.  When late rows
+# arrive, only players with late rows or a changed user-dimension row
+# ("affected players") change their contributions: the refresh subtracts
+# what they contributed before (old rows, old dimension), adds what they
+# contribute now (all rows, new dimension), and keeps everyone else's share
+# of the stored tables as it is.
+
+
+@dataclass(frozen=True)
+class MartShape:
+    keys: tuple[str, ...]
+    measures: tuple[str, ...]
+    exists: str  # a row exists while this measure is positive
+    per_player: bool = False  # rows belong to one player (keyed by user_id)
+
+
+MART_SHAPES = {
+    "dau_dashboard": MartShape(
+        ("date", *SEG), ("dau", "paying_users", "payments", "total_revenue", "total_events", "installs", "logins"), "dau"
+    ),
+    "mau_dashboard": MartShape(("month_start", "platform", "country", "app_version", "utm_campaign"), ("mau",), "mau"),
+    "wau_dashboard": MartShape(("week_start", "platform", "country", "app_version", "utm_campaign"), ("wau",), "wau"),
+    "retention_dashboard": MartShape(
+        ("install_date", "day", "platform", "country", "app_version", "utm_campaign"), ("retained_users",), "retained_users"
+    ),
+    "hourly_tech_monitor": MartShape(
+        ("time", "platform", "app_version"),
+        (
+            "active_users", "paying_users", "payments", "total_revenue", "total_events", "login", "battle_start",
+            "battle_finish", "heroine_upgrade", "new_video", "new_photo", "battlepass_gain", "payment_started",
+            "payment_completed",
+        ),
+        "active_users",
+    ),
+    "session_duration": MartShape(("user_id", "session_number"), (), "", per_player=True),
+    "tutorial": MartShape(
+        ("install_date", "platform", "country", "app_version", "utm_campaign", "step_name", "step"), ("count",), "count"
+    ),
+    "scene_progression": MartShape(("user_id", "scene_number"), (), "", per_player=True),
+    "photo_progression": MartShape(("user_id", "photo_number"), (), "", per_player=True),
+    "battles_progression": MartShape(
+        ("install_date", "utm_campaign", "platform", "country", "app_version", "battle_number"),
+        ("users", "time_to_reach"),
+        "users",
+    ),
+    "heroines_by_battle": MartShape(("utm_campaign", "platform", "country", "app_version", "battle_number", "heroine"), ("users",), "users"),
+    "heroines_upgrades": MartShape(("utm_campaign", "platform", "country", "app_version", "final_level", "heroine"), ("upgrades",), "upgrades"),
+    "battle_stat": MartShape(
+        ("utm_campaign", "platform", "country", "app_version", "battle_number", "result", "leaved"), ("battles",), "battles"
+    ),
+}
+
+
+def affected_players(
+    events: DataFrame, old_users: DataFrame, new_users: DataFrame, received_from: dt.datetime, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Players with late rows in the window, or whose user-dimension row changed."""
+    late = (
+        windowed_rows(events, scope)
+        .filter(F.col("received_time") >= F.lit(received_from))
+        .select("user_id")
+    )
+    return late.unionByName(changed_users(old_users, new_users)).distinct()
+
+
+def merge_contributions(stored: DataFrame, old: DataFrame, new: DataFrame, shape: MartShape) -> DataFrame:
+    """stored - old + new per key; rows whose existence measure drops to 0 disappear."""
+    cols = stored.columns
+    types = dict(stored.dtypes)
+    neg = old.select(*shape.keys, *[(-F.col(m)).alias(m) for m in shape.measures])
+    parts = stored.select(*shape.keys, *shape.measures).unionByName(neg).unionByName(new.select(*shape.keys, *shape.measures))
+    merged = parts.groupBy(*shape.keys).agg(*[F.sum(m).cast(types[m]).alias(m) for m in shape.measures])
+    return merged.filter(F.col(shape.exists) > 0).select(*[c for c in cols if c in merged.columns])
+
+
+def refresh_incrementally(
+    stored: dict[str, DataFrame],
+    events: DataFrame,
+    old_users: DataFrame,
+    new_users: DataFrame,
+    received_from: dt.datetime,
+    builders,
+    scope: Scope = DEFAULT_SCOPE,
+) -> dict[str, DataFrame]:
+    """Updated dashboards after rows received at or after ``received_from``.
+
+    ``stored`` holds the dashboards built from the rows received before it
+    with ``old_users``; ``builders`` maps each name to its plan.  Only the
+    affected players' rows are read for the recomputation.
+    """
+    ev = typed(events)
+    players = affected_players(ev, old_users, new_users, received_from, scope)
+    ev_a = ev.join(players, "user_id", "left_semi")
+    early_a = ev_a.filter(F.col("received_time") < F.lit(received_from))
+    old_a = old_users.join(players, "user_id", "left_semi")
+    new_a = new_users.join(players, "user_id", "left_semi")
+
+    out: dict[str, DataFrame] = {}
+    for name, build in builders.items():
+        shape = MART_SHAPES[name]
+        new = build(ev_a, new_a, scope)
+        if shape.per_player:
+            kept = stored[name].join(players, "user_id", "left_anti")
+            out[name] = kept.unionByName(new.select(*stored[name].columns))
+            continue
+        old = build(early_a, old_a, scope)
+        out[name] = merge_contributions(stored[name], old, new, shape)
+    if "retention_dashboard" in out:
+        # cohort_size is a maximum, not a sum: derive it again from the merged rows.
+        r = out["retention_dashboard"]
+        cohort = Window.partitionBy("install_date", "utm_campaign")
+        out["retention_dashboard"] = r.select(
+            "install_date", "day", "platform", "country", "app_version", "utm_campaign",
+            F.max("retained_users").over(cohort).alias("cohort_size"), "retained_users",
+        )
+    return out

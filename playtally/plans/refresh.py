@@ -10,6 +10,7 @@ see a partly written table and a rerun after a stop yields the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.payload import with_payload
 from playtally.functions.scope import DEFAULT_SCOPE, Scope
-from playtally.plans import activity, battles, cohorts, sequences
+from playtally.plans import activity, battles, cohorts, incremental, sequences
 from playtally.plans.users import user_data
 from playtally.sources.tables import read_game_events
 from playtally.sources.warehouse import TableStore, new_run_id
@@ -141,19 +142,70 @@ def refresh_marts(
         run_id,
     )
 
+    return _row_counts(spark, written)
+
+
+def refresh_from_path(
+    spark: SparkSession, data_dir: str, output_root: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    return refresh_marts(spark, read_game_events(spark, data_dir), TableStore(spark, output_root), scope)
+
+
+def refresh_marts_incremental(
+    spark: SparkSession,
+    raw_events: DataFrame,
+    store: TableStore,
+    received_from,
+    scope: Scope = DEFAULT_SCOPE,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Bring the stored tables up to date with rows received at or after ``received_from``.
+
+    The store must hold the tables built from the rows received before it.
+    Only players with late rows or a changed user-dimension row are
+    recomputed; their old contributions are taken out of the stored tables
+    and their new ones added (see ``plans.incremental``).  Returns
+    (table_name, rows) read back from storage, like ``refresh_marts``.
+    """
+    run_id = run_id or new_run_id()
+    events = with_payload(raw_events)
+    state = incremental.build_user_state(events, received_from, scope)
+    merged = incremental.merge_user_state(state, events, _after_newest(events), scope)
+    old_users = store.read("user_data")
+    new_users = incremental.user_data_from_state(merged)
+    written: dict[str, str] = {}
+    written["user_data"] = store.write("user_data", sorted_for_storage("user_data", new_users), run_id)
+    new_users = spark.read.parquet(written["user_data"])
+    stored = {name: store.read(name) for name in EVENT_MARTS}
+    updated = incremental.refresh_incrementally(stored, events, old_users, new_users, received_from, EVENT_MARTS, scope)
+    for name in EVENT_MARTS:
+        written[name] = store.write(name, sorted_for_storage(name, updated[name]), run_id)
+    dau = spark.read.parquet(written["dau_dashboard"])
+    mau = spark.read.parquet(written["mau_dashboard"])
+    written["sticky_factor_dashboard"] = store.write(
+        "sticky_factor_dashboard",
+        sorted_for_storage("sticky_factor_dashboard", activity.sticky_factor_dashboard(dau, mau)),
+        run_id,
+    )
+    return _row_counts(spark, written)
+
+
+def _after_newest(events: DataFrame) -> dt.datetime:
+    """Just after the newest arrival: every row of ``events`` was received before it."""
+    newest = events.agg(F.max("received_time")).first()[0]
+    if newest is None:
+        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    if newest.tzinfo is None:
+        newest = newest.astimezone(dt.timezone.utc)
+    return newest + dt.timedelta(microseconds=1)
+
+
+def _row_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     counts = [
-        spark.read.parquet(written[name]).agg(F.count(F.lit(1)).alias("rows")).withColumn(
-            "table_name", F.lit(name)
-        )
+        spark.read.parquet(written[name]).agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name))
         for name in ALL_TABLES
     ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
     return out.select("table_name", "rows")
-
-
-def refresh_from_path(
-    spark: SparkSession, data_dir: str, output_root: str, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
-    return refresh_marts(spark, read_game_events(spark, data_dir), TableStore(spark, output_root), scope)

@@ -54,3 +54,21 @@ def test_receipt_upsert_laws(spark, data_root):
     twice = merge_receipts(merge_receipts(None, notes), notes)
     assert not diff(rows_of_spark(twice), want)
     assert len(want) == notes.select("receipt_id").distinct().count()
+
+
+def test_incremental_refresh_equals_full_refresh(spark, data_root):
+    import tempfile
+
+    from playtally.plans import refresh
+    from playtally.sources.warehouse import TableStore
+
+    d = os.path.join(data_root, "odd")
+    raw = read_game_events(spark, d)
+    inc = TableStore(spark, tempfile.mkdtemp(prefix="inc-"))
+    refresh.refresh_marts(spark, raw.filter(F.col("received_time") < F.lit(CUTOFF)), inc).collect()
+    counts = {r.table_name: r.rows for r in refresh.refresh_marts_incremental(spark, raw, inc, CUTOFF).collect()}
+    full = TableStore(spark, tempfile.mkdtemp(prefix="full-"))
+    assert counts == {r.table_name: r.rows for r in refresh.refresh_marts(spark, raw, full).collect()}
+    for name in refresh.ALL_TABLES:
+        want = full.read(name)
+        assert not diff(rows_of_spark(inc.read(name).select(*want.columns)), rows_of_spark(want)), name
