@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from playtally.functions.scope import DEFAULT_SCOPE, Scope
 from playtally.plans import activity
 from playtally.plans.common import SEG, in_scope_rows, name_is, typed, windowed_rows
+from playtally.functions.timefns import hour_start, month_start, week_start
 from playtally.plans.users import other_if_blank
 
 REGISTRATION_FIELDS = {"utm_campaign": "utm_campaign", "ab_jockers": "no_jokers", "app_version": "app_version"}
@@ -262,18 +263,6 @@ MART_SHAPES = {
 }
 
 
-def affected_players(
-    events: DataFrame, old_users: DataFrame, new_users: DataFrame, received_from: dt.datetime, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
-    """Players with late rows in the window, or whose user-dimension row changed."""
-    late = (
-        windowed_rows(events, scope)
-        .filter(F.col("received_time") >= F.lit(received_from))
-        .select("user_id")
-    )
-    return late.unionByName(changed_users(old_users, new_users)).distinct()
-
-
 def merge_contributions(stored: DataFrame, old: DataFrame, new: DataFrame, shape: MartShape) -> DataFrame:
     """stored - old + new per key; rows whose existence measure drops to 0 disappear."""
     cols = stored.columns
@@ -284,6 +273,20 @@ def merge_contributions(stored: DataFrame, old: DataFrame, new: DataFrame, shape
     return merged.filter(F.col(shape.exists) > 0).select(*[c for c in cols if c in merged.columns])
 
 
+def _time_buckets() -> dict[str, Column]:
+    """Dashboards whose per-player contribution splits by a time bucket of the row.
+
+    For a player whose user-dimension row did not change, late rows can only
+    change the buckets they fall in, so only those buckets are recomputed.
+    """
+    return {
+        "mau_dashboard": month_start("event_time"),
+        "wau_dashboard": week_start("event_time"),
+        "hourly_tech_monitor": hour_start("event_time"),
+        "tutorial": hour_start("event_time"),
+    }
+
+
 def refresh_incrementally(
     stored: dict[str, DataFrame],
     events: DataFrame,
@@ -296,25 +299,47 @@ def refresh_incrementally(
     """Updated dashboards after rows received at or after ``received_from``.
 
     ``stored`` holds the dashboards built from the rows received before it
-    with ``old_users``; ``builders`` maps each name to its plan.  Only the
-    affected players' rows are read for the recomputation.
+    with ``old_users``; ``builders`` maps each name to its plan.  Players
+    whose user-dimension row changed are recomputed in full; players with
+    only late rows are recomputed in full for the per-player and sequence
+    dashboards, and only in the touched time buckets for the others.
     """
     ev = typed(events)
-    players = affected_players(ev, old_users, new_users, received_from, scope)
-    ev_a = ev.join(players, "user_id", "left_semi")
-    early_a = ev_a.filter(F.col("received_time") < F.lit(received_from))
-    old_a = old_users.join(players, "user_id", "left_semi")
-    new_a = new_users.join(players, "user_id", "left_semi")
+    moved = changed_users(old_users, new_users)
+    late_rows = windowed_rows(ev, scope).filter(F.col("received_time") >= F.lit(received_from))
+    late_only = late_rows.select("user_id").distinct().join(moved, "user_id", "left_anti")
+    players = late_only.unionByName(moved)
+
+    def part(who: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        r = rows.join(who, "user_id", "left_semi")
+        return (
+            r.filter(F.col("received_time") < F.lit(received_from)),
+            r,
+            old_users.join(who, "user_id", "left_semi"),
+            new_users.join(who, "user_id", "left_semi"),
+        )
 
+    whole = part(players, ev)
+    buckets = _time_buckets()
     out: dict[str, DataFrame] = {}
     for name, build in builders.items():
         shape = MART_SHAPES[name]
-        new = build(ev_a, new_a, scope)
-        if shape.per_player:
-            kept = stored[name].join(players, "user_id", "left_anti")
-            out[name] = kept.unionByName(new.select(*stored[name].columns))
-            continue
-        old = build(early_a, old_a, scope)
+        if shape.per_player or name not in buckets:
+            early, rows, old_u, new_u = whole
+            new = build(rows, new_u, scope)
+            if shape.per_player:
+                kept = stored[name].join(players, "user_id", "left_anti")
+                out[name] = kept.unionByName(new.select(*stored[name].columns))
+                continue
+            old = build(early, old_u, scope)
+        else:
+            bucket = buckets[name]
+            touched = late_rows.join(late_only, "user_id", "left_semi").select("user_id", bucket.alias("_bk")).distinct()
+            in_touched = ev.withColumn("_bk", bucket).join(touched, ["user_id", "_bk"], "left_semi").drop("_bk")
+            f_early, f_rows, f_old, f_new = part(moved, ev)
+            b_early, b_rows, b_old, b_new = part(late_only, in_touched)
+            old = build(f_early, f_old, scope).unionByName(build(b_early, b_old, scope))
+            new = build(f_rows, f_new, scope).unionByName(build(b_rows, b_new, scope))
         out[name] = merge_contributions(stored[name], old, new, shape)
     if "retention_dashboard" in out:
         # cohort_size is a maximum, not a sum: derive it again from the merged rows.
