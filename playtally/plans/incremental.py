@@ -273,6 +273,31 @@ def merge_contributions(stored: DataFrame, old: DataFrame, new: DataFrame, shape
     return merged.filter(F.col(shape.exists) > 0).select(*[c for c in cols if c in merged.columns])
 
 
+def dau_contributions(
+    activity_events: DataFrame, install_events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The daily dashboard as separate activity and install contribution rows.
+
+    Activity rows (by date) come from ``activity_events``; install rows (by
+    install date, with the installer's login flag) from ``install_events``.
+    Summed by key they give the dashboard; a key without activity sums to
+    dau 0 and is dropped, as install groups without activity have no row.
+    """
+    zero = F.lit(0).cast("bigint")
+    act = activity._activity_by_segment(
+        activity._daily_player_activity(windowed_rows(activity_events, scope)),
+        users.filter(scope.version_ok(F.col("app_version"))).select("user_id", *SEG),
+    ).select(
+        "date", *SEG, "dau", "paying_users", "payments", "total_revenue", "total_events",
+        zero.alias("installs"), zero.alias("logins"),
+    )
+    inst = activity.install_groups(install_events, users, scope).select(
+        "date", *SEG, zero.alias("dau"), zero.alias("paying_users"), zero.alias("payments"),
+        F.lit(0).cast("decimal(19,4)").alias("total_revenue"), zero.alias("total_events"), "installs", "logins",
+    )
+    return act.unionByName(inst)
+
+
 def _time_buckets() -> dict[str, Column]:
     """Dashboards whose per-player contribution splits by a time bucket of the row.
 
@@ -280,6 +305,7 @@ def _time_buckets() -> dict[str, Column]:
     change the buckets they fall in, so only those buckets are recomputed.
     """
     return {
+        "dau_dashboard": F.to_date("event_time"),
         "mau_dashboard": month_start("event_time"),
         "wau_dashboard": week_start("event_time"),
         "hourly_tech_monitor": hour_start("event_time"),
@@ -338,8 +364,18 @@ def refresh_incrementally(
             in_touched = ev.withColumn("_bk", bucket).join(touched, ["user_id", "_bk"], "left_semi").drop("_bk")
             f_early, f_rows, f_old, f_new = part(moved, ev)
             b_early, b_rows, b_old, b_new = part(late_only, in_touched)
-            old = build(f_early, f_old, scope).unionByName(build(b_early, b_old, scope))
-            new = build(f_rows, f_new, scope).unionByName(build(b_rows, b_new, scope))
+            if name == "dau_dashboard":
+                # Installer login flags look at all of a player's login rows, not one bucket.
+                a_early, a_rows, _, _ = part(late_only, ev.filter(F.col("event_name") == "login"))
+                old = dau_contributions(f_early, f_early, f_old, scope).unionByName(
+                    dau_contributions(b_early, a_early, b_old, scope)
+                )
+                new = dau_contributions(f_rows, f_rows, f_new, scope).unionByName(
+                    dau_contributions(b_rows, a_rows, b_new, scope)
+                )
+            else:
+                old = build(f_early, f_old, scope).unionByName(build(b_early, b_old, scope))
+                new = build(f_rows, f_new, scope).unionByName(build(b_rows, b_new, scope))
         out[name] = merge_contributions(stored[name], old, new, shape)
     if "retention_dashboard" in out:
         # cohort_size is a maximum, not a sum: derive it again from the merged rows.
