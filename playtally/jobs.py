@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,8 +115,10 @@ battle_stat = _mart("battle_stat", battles.battle_stat)
 def sticky_factor_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily and monthly dashboards, then stickiness from the stored pair."""
     events, users = events_and_users(spark, data_dir)
-    dau = publish(spark, data_dir, "dau_dashboard", activity.dau_dashboard(events, users))
-    mau = publish(spark, data_dir, "mau_dashboard", activity.mau_dashboard(events, users))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        dau_job = pool.submit(publish, spark, data_dir, "dau_dashboard", activity.dau_dashboard(events, users))
+        mau_job = pool.submit(publish, spark, data_dir, "mau_dashboard", activity.mau_dashboard(events, users))
+        dau, mau = dau_job.result(), mau_job.result()
     return publish(spark, data_dir, "sticky_factor_dashboard", activity.sticky_factor_dashboard(dau, mau))
 
 
