@@ -132,21 +132,25 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dau_dashboard_event_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily dashboard where each row's own version decides scope."""
     events, users = events_and_users(spark, data_dir)
     return activity.dau_dashboard_event_scope(events, users)
 
 
 def session_duration_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions under plain 30-minute inactivity gaps."""
     events, users = events_and_users(spark, data_dir)
     return sequences.session_duration_gap(events, users)
 
 
 def retention_full_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling-day retention with true cohort sizes."""
     events, users = events_and_users(spark, data_dir)
     return cohorts.retention_full_cohort(events, users)
 
 
 def battle_abandonment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily battles, abandoned battles and abandonment rate."""
     events, users = events_and_users(spark, data_dir)
     return battles.battle_abandonment_daily(events, users)
 
@@ -173,11 +177,13 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scope_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows every dashboard counts."""
     apply_job_settings(spark)
     return quality.scope_events(read_game_events(spark, data_dir))
 
 
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily data-quality counts by arrival date."""
     apply_job_settings(spark)
     return quality.event_quality_report(read_game_events(spark, data_dir))
 
@@ -192,11 +198,13 @@ def receipt_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refund rate and refunded dollars per store, product and month."""
     apply_job_settings(spark)
     return receipts.refund_rates(read_store_receipts(spark, data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client payment events matched to store receipts by order id."""
     apply_job_settings(spark)
     return receipts.revenue_reconciliation(read_game_events(spark, data_dir), read_store_receipts(spark, data_dir))
 
@@ -263,11 +271,13 @@ sample_users = _events_only(approximate.sample_users)
 
 
 def dau_excluding_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily players without bot and tester accounts flagged that day."""
     events, users = events_and_users(spark, data_dir)
     return engagement.dau_excluding_flagged(events, users, read_account_flags(spark, data_dir))
 
 
 def campaign_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installs, spend, cost per install and 30-day ROAS per campaign and month."""
     events, users = events_and_users(spark, data_dir)
     return monetization.campaign_roas(events, users, read_campaign_spend(spark, data_dir))
 
@@ -371,22 +381,27 @@ def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live hourly players, rows and revenue per payload platform and version."""
     return _run_partials(spark, data_dir, "hourly_activity", live.start_hourly_activity, live.hourly_activity_result)
 
 
 def stream_dau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live daily active players, rows up to two days late."""
     return _run_partials(spark, data_dir, "daily_active", live.start_dau, live.dau_result)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live 30-minute gap sessions per player."""
     return _run_partials(spark, data_dir, "sessions", live.start_sessions, live.sessions_result)
 
 
 def stream_checkout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live alerts for checkouts not completed within 15 minutes."""
     return _run_partials(spark, data_dir, "checkout_alerts", live.start_checkout_alerts, live.checkout_alerts_result)
 
 
 def stream_bot_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live hourly activity of accounts flagged as bots."""
     flags = read_account_flags(spark, data_dir)
     return _run_partials(spark, data_dir, "bot_activity", live.start_bot_activity, live.bot_activity_result, flags)
 
