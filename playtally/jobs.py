@@ -66,6 +66,7 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def store_for(spark: SparkSession, data_dir: str) -> TableStore:
+    """The table store for tables derived from ``data_dir``."""
     return TableStore(spark, output_root(spark, data_dir))
 
 
@@ -76,6 +77,7 @@ def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> Dat
 
 
 def events_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The raw event log and the user dimension built from it."""
     apply_job_settings(spark)
     events = read_game_events(spark, data_dir)
     return events, build_user_data(events, DEFAULT_SCOPE)

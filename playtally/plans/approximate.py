@@ -32,6 +32,7 @@ def _player_buckets(events: DataFrame, bucket: Column, scope: Scope) -> DataFram
 
 
 def approx_dau(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Estimated daily players per platform and country."""
     rows = _player_buckets(events, F.to_date("event_time").alias("date"), scope)
     return (
         rows.join(users.select("user_id", "platform", "country"), "user_id", "left")
@@ -41,6 +42,7 @@ def approx_dau(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE
 
 
 def approx_mau(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Estimated monthly players per platform, country and campaign."""
     rows = _player_buckets(events, month_start("event_time").alias("month_start"), scope)
     return (
         rows.join(users.select("user_id", "platform", "country", "utm_campaign"), "user_id", "left")
@@ -50,6 +52,7 @@ def approx_mau(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE
 
 
 def approx_cohort_retention(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Estimated players of each install week active in each later week."""
     rows = _player_buckets(events, week_start("event_time").alias("week"), scope)
     u = users.select("user_id", week_start("install_time").alias("install_week"))
     return (
@@ -66,6 +69,7 @@ def _quantile_columns(value: str) -> list:
 
 
 def approx_session_quantiles(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Session count and estimated median, p90 and p99 session length per platform."""
     s = session_duration(events, users, scope)
     return s.groupBy("platform").agg(
         F.count(F.lit(1)).alias("sessions"), *_quantile_columns("session_duration_seconds")
@@ -73,6 +77,7 @@ def approx_session_quantiles(events: DataFrame, users: DataFrame, scope: Scope =
 
 
 def approx_payment_quantiles(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Payment count and estimated median, p90 and p99 amount per country."""
     paid = (
         in_scope_rows(events, scope)
         .filter(name_is("payment_completed") & F.col("amount").isNotNull())
