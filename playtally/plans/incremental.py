@@ -299,12 +299,15 @@ def dau_contributions(
 
 
 def _time_buckets() -> dict[str, Column]:
-    """Dashboards whose per-player contribution splits by a time bucket of the row.
+    """Dashboards whose per-player contribution splits by a bucket of the row.
 
     For a player whose user-dimension row did not change, late rows can only
     change the buckets they fall in, so only those buckets are recomputed.
+    Buckets are time spans, or for upgrades the (level, heroine) pair, hashed
+    so that NULL levels and names still match.
     """
     return {
+        "heroines_upgrades": F.xxhash64("final_level", "heroine"),
         "dau_dashboard": F.to_date("event_time"),
         "mau_dashboard": month_start("event_time"),
         "wau_dashboard": week_start("event_time"),
