@@ -19,9 +19,8 @@ from playtally.plans.common import (
     SEG,
     in_scope_rows,
     name_is,
-    registered_users,
+    scoped_rows_and_users,
     segments,
-    windowed_rows,
 )
 
 DAU_COLUMNS = (
@@ -105,15 +104,18 @@ def _with_installs(activity: DataFrame, installs: DataFrame) -> DataFrame:
     )
 
 
-def dau_dashboard(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def dau_dashboard(
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, version_scope: str = "user"
+) -> DataFrame:
     """Daily active and paying users, payments, revenue, events, installs and logins.
 
     Activity counts every windowed row of players whose *registration*
-    version passes the build filter; the row's own version is not tested.
+    version passes the build filter; the row's own version is not tested
+    (``version_scope="event"`` tests each row's own version instead).
     Install groups without activity rows give no row.
     """
-    daily = _daily_player_activity(windowed_rows(events, scope))
-    activity = _activity_by_segment(daily, segments(registered_users(users, scope)))
+    rows, seg_users = scoped_rows_and_users(events, users, scope, version_scope)
+    activity = _activity_by_segment(_daily_player_activity(rows), segments(seg_users))
     return _with_installs(activity, install_groups(events, users, scope))
 
 
@@ -125,9 +127,7 @@ def dau_dashboard_event_scope(
     Players who never registered stay in, under app_version '' and campaign
     'other'; test-build rows never count.
     """
-    daily = _daily_player_activity(in_scope_rows(events, scope))
-    activity = _activity_by_segment(daily, segments(users))
-    return _with_installs(activity, install_groups(events, users, scope))
+    return dau_dashboard(events, users, scope, version_scope="event")
 
 
 def mau_dashboard(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -12,9 +12,8 @@ from playtally.plans.common import (
     SEG,
     in_scope_rows,
     name_is,
-    registered_users,
+    scoped_rows_and_users,
     segments,
-    windowed_rows,
 )
 
 RAW = ("user_id", "event_time", "event_id", "row_hash", "event_name", "app_version")
@@ -51,33 +50,34 @@ def heroines_by_battle(
 
 
 def heroines_upgrades(
-    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, version_scope: str = "user"
 ) -> DataFrame:
     """Distinct players upgrading each heroine to each level, per segment.
 
-    Rows of players whose registration version passes the build filter.
+    Rows of players whose registration version passes the build filter
+    (``version_scope="event"``: in-scope rows by their own version).
     """
+    rows, seg_users = scoped_rows_and_users(events, users, scope, version_scope)
     ups = (
-        windowed_rows(events, scope)
+        rows
         .filter(name_is("heroine_upgrade"))
         .select("user_id", "final_level", "heroine")
         .distinct()
     )
     return (
-        ups.join(segments(registered_users(users, scope)), "user_id", "inner")
+        ups.join(segments(seg_users), "user_id", "inner")
         .groupBy(*SEG, "final_level", "heroine")
         .agg(F.count(F.lit(1)).alias("upgrades"))
     )
 
 
 def numbered_battles(
-    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, version_scope: str = "user"
 ) -> DataFrame:
     """Finished battles of registration-scoped players, numbered per player,
     with round tallies and the abandonment flag."""
-    finishes = windowed_rows(events, scope).filter(name_is("battle_finish"))
-    keep = registered_users(users, scope).select("user_id")
-    finishes = finishes.join(keep, "user_id", "left_semi")
+    rows, seg_users = scoped_rows_and_users(events, users, scope, version_scope)
+    finishes = rows.filter(name_is("battle_finish")).join(seg_users.select("user_id"), "user_id", "left_semi")
     seq = sequence_over(finishes.select(*RAW, "result", "round_results"), number="battle_number")
     rounds = F.coalesce(F.col("round_results"), F.array().cast("array<boolean>"))
     wins = F.size(F.filter(rounds, lambda x: x))
@@ -96,10 +96,15 @@ def numbered_battles(
     )
 
 
-def battle_stat(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Battle outcomes and abandonment by player battle number, per segment."""
+def battle_stat(
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, version_scope: str = "user"
+) -> DataFrame:
+    """Battle outcomes and abandonment by player battle number, per segment.
+
+    ``version_scope="event"`` numbers in-scope rows by their own version.
+    """
     return (
-        numbered_battles(events, users, scope)
+        numbered_battles(events, users, scope, version_scope)
         .join(segments(users), "user_id", "inner")
         .groupBy(*SEG, "battle_number", "result", "leaved")
         .agg(F.count(F.lit(1)).alias("battles"))

@@ -12,8 +12,7 @@ from playtally.plans.common import (
     SEG,
     in_scope_rows,
     install_date,
-    registered_users,
-    windowed_rows,
+    scoped_rows_and_users,
 )
 
 RETENTION_KEY = ("install_date", "day", "platform", "country", "app_version", "utm_campaign")
@@ -46,16 +45,20 @@ def _retained(events: DataFrame, users: DataFrame, scope: Scope) -> DataFrame:
 
 
 def retention_dashboard(
-    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE
+    events: DataFrame,
+    users: DataFrame,
+    scope: Scope = DEFAULT_SCOPE,
+    cohort_keys: tuple[str, ...] = ("install_date", "utm_campaign"),
 ) -> DataFrame:
     """Cohort retention in rolling 24-hour days since the install hour.
 
-    cohort_size is the largest retained_users among rows sharing install date
-    and campaign, whatever their day or other segment columns (the dashboard's
-    long-standing definition); ``retention_full_cohort`` gives true sizes.
+    cohort_size is the largest retained_users among rows sharing
+    ``cohort_keys`` (by default install date and campaign, whatever their day
+    or other segment columns: the dashboard's long-standing definition);
+    ``retention_full_cohort`` gives true cohort sizes.
     """
     retained = _retained(events, users, scope)
-    cohort = Window.partitionBy("install_date", "utm_campaign")
+    cohort = Window.partitionBy(*cohort_keys)
     return retained.select(
         *RETENTION_KEY,
         F.max("retained_users").over(cohort).alias("cohort_size"),
@@ -74,14 +77,18 @@ def retention_full_cohort(
     )
 
 
-def tutorial(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def tutorial(
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, version_scope: str = "user"
+) -> DataFrame:
     """Registration and tutorial-step events per install date, segment and step.
 
     Counts rows, not players.  Rows belong to players whose registration
-    version passes the build filter; the row's own version is not tested.
+    version passes the build filter; the row's own version is not tested
+    (``version_scope="event"`` tests it instead).
     """
+    rows, seg_users = scoped_rows_and_users(events, users, scope, version_scope)
     steps = (
-        windowed_rows(events, scope)
+        rows
         .filter(F.col("event_name").isin("tutorial", "registered"))
         .select(
             "user_id",
@@ -93,7 +100,7 @@ def tutorial(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE)
         .groupBy("user_id", "step_name", "step")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    seg = registered_users(users, scope).select("user_id", install_date(), *SEG)
+    seg = seg_users.select("user_id", install_date(), *SEG)
     return (
         steps.join(seg, "user_id", "inner")
         .groupBy("install_date", "platform", "country", "app_version", "utm_campaign", "step_name", "step")

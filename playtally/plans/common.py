@@ -45,6 +45,22 @@ def registered_users(users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFram
     return users.filter(scope.version_ok(F.col("app_version")))
 
 
+def scoped_rows_and_users(
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, version_scope: str = "user"
+) -> tuple[DataFrame, DataFrame]:
+    """Rows and players a registration-scoped dashboard counts.
+
+    version_scope "user" (the default) keeps windowed rows of players whose
+    registration version passes the build filter; "event" keeps in-scope rows
+    by their own version, for every player.
+    """
+    if version_scope == "user":
+        return windowed_rows(events, scope), registered_users(users, scope)
+    if version_scope == "event":
+        return in_scope_rows(events, scope), users
+    raise ValueError("version_scope must be 'user' or 'event'")
+
+
 def segments(users: DataFrame) -> DataFrame:
     return users.select("user_id", *SEG)
 

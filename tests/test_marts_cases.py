@@ -180,3 +180,28 @@ def test_no_mau_match_gives_zero_and_null(spark):
     )
     march = [r for r in sticky.collect() if r.date.month == 3]
     assert march and all(r.mau == 0 and r.sticky_dau_mau is None for r in march)
+
+
+def test_version_scope_event_keeps_unregistered_players(spark):
+    log = Log()
+    log.add(1, t(1, 10), "tutorial", step="tut_003_x")
+    log.add(1, t(1, 11), "battle_finish", result="win", round_results=[True])
+    ev = log.df(spark)
+    users = user_data(ev)
+    assert cohorts.tutorial(ev, users).count() == 0
+    row = cohorts.tutorial(ev, users, version_scope="event").first()
+    assert (row.step_name, row.step, row.count, row.app_version) == ("tutorial", 3, 1, "")
+    assert battles.battle_stat(ev, users).count() == 0
+    assert battles.battle_stat(ev, users, version_scope="event").first().battles == 1
+
+
+def test_retention_cohort_keys_at_full_grain(spark):
+    log = Log()
+    for u in range(3):
+        log.add(u, t(1, 10), "registered", platform="android", get_request={"utm_campaign": "c"})
+    for u in range(3, 5):
+        log.add(u, t(1, 10), "registered", platform="ios", get_request={"utm_campaign": "c"})
+    ev = log.df(spark)
+    keys = ("install_date", "utm_campaign", "platform", "country", "app_version")
+    got = {r.platform: r.cohort_size for r in cohorts.retention_dashboard(ev, user_data(ev), cohort_keys=keys).collect()}
+    assert got == {"android": 3, "ios": 2}
