@@ -190,7 +190,7 @@ def test_version_scope_event_keeps_unregistered_players(spark):
     users = user_data(ev)
     assert cohorts.tutorial(ev, users).count() == 0
     row = cohorts.tutorial(ev, users, version_scope="event").first()
-    assert (row.step_name, row.step, row.count, row.app_version) == ("tutorial", 3, 1, "")
+    assert (row.step_name, row.step, row["count"], row.app_version) == ("tutorial", 3, 1, "")
     assert battles.battle_stat(ev, users).count() == 0
     assert battles.battle_stat(ev, users, version_scope="event").first().battles == 1
 
