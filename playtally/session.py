@@ -43,8 +43,14 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names for checkpoints, if any.
+
+    The configured ``spark.checkpoint.dir`` comes first: it is the same for
+    every application, so stored tables and stream checkpoints survive a
+    restart of the job.  (The context's checkpoint folder adds a
+    per-application sub-folder.)  Without it, the folder set on the context.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    return spark.sparkContext.getCheckpointDir()
