@@ -158,6 +158,7 @@ def refresh_marts_incremental(
     received_from,
     scope: Scope = DEFAULT_SCOPE,
     run_id: str | None = None,
+    parallel_jobs: int = 8,
 ) -> DataFrame:
     """Bring the stored tables up to date with rows received at or after ``received_from``.
 
@@ -178,8 +179,12 @@ def refresh_marts_incremental(
     new_users = spark.read.parquet(written["user_data"])
     stored = {name: store.read(name) for name in EVENT_MARTS}
     updated = incremental.refresh_incrementally(stored, events, old_users, new_users, received_from, EVENT_MARTS, scope)
-    for name in EVENT_MARTS:
-        written[name] = store.write(name, sorted_for_storage(name, updated[name]), run_id)
+
+    def build(name: str) -> tuple[str, str]:
+        return name, store.write(name, sorted_for_storage(name, updated[name]), run_id)
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        written.update(pool.map(build, EVENT_MARTS))
     dau = spark.read.parquet(written["dau_dashboard"])
     mau = spark.read.parquet(written["mau_dashboard"])
     written["sticky_factor_dashboard"] = store.write(
