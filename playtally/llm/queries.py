@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.llm import mixing, passage_dedup, piece_codec, quality_rules, sharding, simhash
+from playtally.llm import mixing, page_text, passage_dedup, piece_codec, quality_rules, sharding, simhash, topk_search
 from playtally.llm.piece_model import PieceModel
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -71,3 +71,13 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source"
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every vector whose id is divisible by 20, among all others."""
+    return topk_search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text."""
+    return page_text.extract_pages(read_table(spark, data_dir, "pages"))
