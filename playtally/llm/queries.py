@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.llm import mixing, page_text, passage_dedup, piece_codec, quality_rules, sharding, simhash, topk_search
+from playtally.llm import mixing, page_text, passage_dedup, piece_codec, quality_rules, sharding, simhash, suffix_tree_lm, topk_search
+from playtally.llm.columns import id_crc32
 from playtally.llm.piece_model import PieceModel
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -81,3 +82,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text."""
     return page_text.extract_pages(read_table(spark, data_dir, "pages"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability; one document in seven is held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    return suffix_tree_lm.score_texts(docs, id_crc32(F.col("doc_id")) % 7 != 2)
