@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.llm import mixing, page_text, passage_dedup, piece_codec, quality_rules, sharding, simhash, suffix_tree_lm, topk_search
+from playtally.llm import mixing, page_text, passage_dedup, piece_codec, quality_rules, sharding, simhash, suffix_tree_lm, topk_search, toxicity
 from playtally.llm.columns import id_crc32
 from playtally.llm.piece_model import PieceModel
 
@@ -88,3 +88,9 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability; one document in seven is held out from learning."""
     docs = read_table(spark, data_dir, "documents")
     return suffix_tree_lm.score_texts(docs, id_crc32(F.col("doc_id")) % 7 != 2)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; the labels of one document in five are held out from learning."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return toxicity.score_toxicity(docs, labels, id_crc32(F.col("doc_id")) % 5 != 0)
