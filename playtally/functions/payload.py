@@ -46,12 +46,16 @@ def parsed_payload(col: str = "parameters") -> Column:
 
 def payload_is_object(col: str = "parameters") -> Column:
     """True when the text is a JSON object; NULL, empty, 'null' and truncated text are not."""
-    return F.coalesce(F.json_object_keys(F.col(col)).isNotNull(), F.lit(False))
+    # The JSON reader stops after the object, so what follows it is ruled out by the last character.
+    closed = F.regexp_like(F.col(col), F.lit(r"\}\s*\z"))
+    return F.coalesce(F.json_object_keys(F.col(col)).isNotNull() & closed, F.lit(False))
 
 
 def amount_value(text: Column) -> Column:
     """Payload amount as decimal(9,4), truncated toward zero, NULL when unreadable."""
-    wide = text.try_cast(T.DecimalType(38, 10))
+    # Decimals past the fourth are cut from the text: casting would round them first.
+    cut = F.regexp_replace(text, r"^(\s*[+-]?[0-9]*\.[0-9]{4})[0-9]+\s*$", "$1")
+    wide = cut.try_cast(T.DecimalType(38, 10))
     truncated = F.when(wide >= 0, F.floor(wide, F.lit(4))).otherwise(F.ceil(wide, F.lit(4)))
     return truncated.try_cast(AMOUNT_TYPE)
 

@@ -301,7 +301,7 @@ def _store_user_state(store: TableStore, state: incremental.UserState, run_id: s
 def _load_user_state(store: TableStore) -> incremental.UserState:
     cover = store.read("user_state_coverage").first()["covered_until"]
     if cover.tzinfo is None:
-        cover = cover.replace(tzinfo=dt.timezone.utc)
+        cover = cover.astimezone(dt.timezone.utc)
     return incremental.UserState(store.read("user_state_firsts"), store.read("user_state_counts"), cover)
 
 
@@ -315,7 +315,7 @@ def upsert_user_data(spark: SparkSession, data_dir: str, cutoff: dt.datetime = L
     newest = events.agg(F.max("received_time")).first()[0]
     state = _load_user_state(store)
     if newest is not None:
-        until = newest.replace(tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=1)
+        until = newest.astimezone(dt.timezone.utc) + dt.timedelta(microseconds=1)
         state = _store_user_state(store, incremental.merge_user_state(state, events, until), new_run_id())
     return publish(spark, data_dir, "user_data", incremental.user_data_from_state(state))
 
@@ -368,18 +368,12 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeated deliveries from the live stream into an append-only table."""
-    apply_job_settings(spark)
-    sink, checkpoint = _stream_paths(spark, data_dir, "deduped_events")
-    run_until_caught_up(live.start_dedupe(event_stream(spark, data_dir), sink, checkpoint))
-    return spark.read.parquet(sink).select(*quality.RAW_COLUMNS)
+    return _run_partials(spark, data_dir, "deduped_rows", live.start_dedupe, live.dedupe_result)
 
 
 def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each new player once, at their first in-scope arrival."""
-    apply_job_settings(spark)
-    sink, checkpoint = _stream_paths(spark, data_dir, "first_seen")
-    run_until_caught_up(live.start_first_seen(event_stream(spark, data_dir), sink, checkpoint))
-    return live.read_file_sink(spark, sink, live.FIRST_SEEN_SCHEMA)
+    return _run_partials(spark, data_dir, "first_arrivals", live.start_first_seen, live.first_seen_result)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

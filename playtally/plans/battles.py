@@ -77,8 +77,11 @@ def numbered_battles(
     """Finished battles of registration-scoped players, numbered per player,
     with round tallies and the abandonment flag."""
     rows, seg_users = scoped_rows_and_users(events, users, scope, version_scope)
-    finishes = rows.filter(name_is("battle_finish")).join(seg_users.select("user_id"), "user_id", "left_semi")
+    finishes = rows.filter(name_is("battle_finish"))
+    # Numbers do not depend on other players, so unregistered ones are left out afterwards: joined first,
+    # one player's rows would all be in one task when they are sorted.
     seq = sequence_over(finishes.select(*RAW, "result", "round_results"), number="battle_number")
+    seq = seq.join(seg_users.select("user_id"), "user_id", "left_semi")
     rounds = F.coalesce(F.col("round_results"), F.array().cast("array<boolean>"))
     wins = F.size(F.filter(rounds, lambda x: x))
     loses = F.size(F.filter(rounds, lambda x: ~x))

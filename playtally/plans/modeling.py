@@ -117,6 +117,8 @@ def player_segments(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
         assigned = moved
         if changes == 0 and all(m is not None for m in _centres(assigned, k)):
             break
+    else:
+        raise RuntimeError(f"segments still changed after {MAX_REFINE_ROUNDS} rounds")
     return assigned.select("user_id", F.col("segment").cast("int").alias("segment"), *SEGMENT_FEATURES)
 
 

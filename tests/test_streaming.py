@@ -26,13 +26,13 @@ LIVE = [
 
 @pytest.fixture(scope="module")
 def arriving(data_root):
-    """A landing folder fed in arrival order: the sample's rows split into
-    files by received_time, copied from the given tables."""
+    """A landing folder whose files each span the whole period, so that every
+    file holds rows that arrived before those of earlier files."""
     src = os.path.join(data_root, "sf0.01")
     folder = tempfile.mkdtemp(prefix="landing-")
     table = pq.read_table(os.path.join(src, "game_events.parquet")).sort_by("received_time")
     n = table.num_rows
-    waves = [table.slice(0, n // 3), table.slice(n // 3, n // 3), table.slice(2 * (n // 3))]
+    waves = [table.take(list(range(i, n, 3))) for i in range(3)]
     pq.write_table(pq.read_table(os.path.join(src, "account_flags.parquet")), os.path.join(folder, "account_flags.parquet"))
     return folder, waves
 
