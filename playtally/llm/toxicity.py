@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.textscan import LOWER, SpanHasher, TextSlice, mix, text_slices, words
+from playtally.llm.textscan import LOWER, SpanHasher, TextSlice, text_slices, words
 
 SAMPLE_ROWS = 20_000
 SLICE_BYTES = 8 << 20
@@ -189,11 +189,12 @@ def restored_words(texts: TextSlice, lookup) -> Iterator[tuple[int, object]]:
     for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
         if end - start >= 4:
             for text in np.unique(found.text[start:end]).tolist():
-                own = [data[found.starts[i] : found.ends[i]] for i in range(start, end) if found.text[i] == text]
-                joined = b"".join(own)
-                result = lookup(int(mix(np.array([hash(joined) & (2**63 - 1)], np.uint64))[0]), joined) if len(own) >= 4 else None
-                if result is not None:
-                    yield text, result
+                joined = b"".join(data[found.starts[i] : found.ends[i]] for i in range(start, end) if found.text[i] == text)
+                # A one-letter word such as "a" may stand before or after the spaced one.
+                for word in {joined, joined[1:], joined[:-1]} if len(joined) >= 4 else ():
+                    result = lookup(hash(word), word)
+                    if result is not None:
+                        yield text, result
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
