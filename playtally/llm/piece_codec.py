@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.columns import free_name
-from playtally.llm.piece_model import START, UNKNOWN, PieceModel, prepared
+from playtally.llm.piece_model import START, UNKNOWN, PieceModel, decoded, prepared
 
 CHUNK_CHARS = 1 << 16
 
@@ -211,12 +211,15 @@ def _join_group(table: pa.Table) -> pa.Table:
 
 def decode_documents(coded: DataFrame, model: PieceModel, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:
     """``coded`` with the text of its ids in a new column ``text``; null ids give null."""
-    shared = coded.sparkSession.sparkContext.broadcast(model)
+    # Decoding needs the pieces only, not the tables that encoding searches.
+    shared = coded.sparkSession.sparkContext.broadcast(model.piece_bytes)
     at, columns = coded.columns.index(ids), [*coded.columns, text]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if x is None else shared.value.decode(x) for x in batch.column(at).to_pylist()]
+            lists = batch.column(at)
+            # One document's ids at a time: as Python numbers they take ten times their size.
+            texts = [decoded(x.values.to_numpy().tolist(), shared.value) if x.is_valid else None for x in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], columns)
 
     return coded.mapInArrow(decode, coded.withColumn(text, F.lit(None).cast("string")).schema)

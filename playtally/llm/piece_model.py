@@ -22,7 +22,7 @@ START = -2
 """What stands before the first piece."""
 
 CACHED_CHARS = 40
-CACHED_SEGMENTS = 800_000
+CACHED_SEGMENTS = 600_000
 
 
 class PieceModel:
@@ -236,10 +236,15 @@ class PieceModel:
         known, encode = self._encoded.get, self.encode_segment
         return b"".join([known(s) or encode(s) for s in self.segments.findall(text)])
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids; the blank that encoding puts first is taken off."""
-        parts = self._bytes
-        return b"".join([parts[i] for i in ids]).decode("utf-8", errors="replace")[1:]
+    @property
+    def piece_bytes(self) -> list[bytes]:
+        """What each id stands for, as UTF-8."""
+        return self._bytes
+
+
+def decoded(ids: list[int], piece_bytes: list[bytes]) -> str:
+    """The text of the ids; the blank that encoding puts first is taken off."""
+    return b"".join([piece_bytes[i] for i in ids]).decode("utf-8", errors="replace")[1:]
 
 
 def prepared(text: str) -> str:
