@@ -22,7 +22,7 @@ START = -2
 """What stands before the first piece."""
 
 CACHED_CHARS = 40
-CACHED_SEGMENTS = 600_000
+CACHED_SEGMENTS = 250_000
 
 
 class PieceModel:
