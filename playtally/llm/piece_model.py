@@ -10,8 +10,10 @@ encoding, and stretches of text can be searched apart and combined.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from array import array
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -23,6 +25,7 @@ START = -2
 
 CACHED_CHARS = 40
 CACHED_SEGMENTS = 250_000
+CACHED_NEIGHBOURS = 500_000
 
 
 class PieceModel:
@@ -37,6 +40,7 @@ class PieceModel:
         self.rank = rank.tolist()
         self.ids = {p: i for i, (p, plain) in enumerate(zip(self.pieces, normal)) if plain}
         self.longest = max(map(len, self.ids), default=1)
+        self.digest = hashlib.sha256(repr((pieces, self.rank, normal, byte_ids)).encode()).hexdigest()
         self._prepare()
 
     @classmethod
@@ -50,12 +54,8 @@ class PieceModel:
         byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         return cls([model.id_to_piece(i) for i in ids], [model.get_score(i) for i in ids], [not s for s in special], byte_ids)
 
-    def __getstate__(self) -> dict:
-        return {k: self.__dict__[k] for k in ("pieces", "byte_ids", "rank", "ids", "longest")}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self._prepare()
+    def __reduce__(self) -> tuple:
+        return _received_model, ({k: self.__dict__[k] for k in ("pieces", "byte_ids", "rank", "ids", "longest", "digest")},)
 
     def _prepare(self) -> None:
         # Where no piece goes on from one character to the next, the text can be cut beforehand.
@@ -124,6 +124,13 @@ class PieceModel:
         """True if an encoding may hold ``right`` directly after ``left``."""
         return left < 0 or right < 0 or not self._joined(left, right)
 
+    def _learn_neighbours(self, pair: int, left: int, right: int) -> bool:
+        """``neighbours``, remembered under ``pair``."""
+        if len(self._neighbours) >= CACHED_NEIGHBOURS:
+            self._neighbours.clear()
+        fits = self._neighbours[pair] = self.neighbours(left, right)
+        return fits
+
     def scan(self, text: str, before: int = START) -> tuple[list[int | None], list[int]]:
         """For each end position, the piece that a path from the start may end with there, and its length.
 
@@ -150,7 +157,7 @@ class PieceModel:
                 pair = previous * vocabulary + piece
                 fits = known.get(pair)
                 if fits is None:
-                    fits = known[pair] = self.neighbours(previous, piece)
+                    fits = self._learn_neighbours(pair, previous, piece)
                 if fits:
                     last[q], length[q] = piece, q - p
             if last[p + 1] is None and text[p] not in self.ids:
@@ -206,7 +213,7 @@ class PieceModel:
                 pair = previous * vocabulary + piece
                 fits = known.get(pair)
                 if fits is None:
-                    fits = known[pair] = self.neighbours(previous, piece)
+                    fits = self._learn_neighbours(pair, previous, piece)
                 if fits:
                     break
             done[q] = 1
@@ -242,7 +249,22 @@ class PieceModel:
         return self._bytes
 
 
-def decoded(ids: list[int], piece_bytes: list[bytes]) -> str:
+_received: dict[str, PieceModel] = {}
+"""The one model that this process got last, by its digest."""
+
+
+def _received_model(state: dict) -> PieceModel:
+    """A model that arrives again, as with each job's broadcast, is the one held already, so its tables exist once."""
+    if state["digest"] not in _received:
+        model = PieceModel.__new__(PieceModel)
+        model.__dict__.update(state)
+        model._prepare()
+        _received.clear()
+        _received[state["digest"]] = model
+    return _received[state["digest"]]
+
+
+def decoded(ids: Iterable[int], piece_bytes: list[bytes]) -> str:
     """The text of the ids; the blank that encoding puts first is taken off."""
     return b"".join([piece_bytes[i] for i in ids]).decode("utf-8", errors="replace")[1:]
 
