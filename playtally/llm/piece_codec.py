@@ -127,9 +127,12 @@ def join_chunks(transfers: list[Transfer]) -> bytes:
     return b"".join(reversed(parts))
 
 
-def encode_documents(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "piece_ids", chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode_documents(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "piece_ids", chunk_chars: int = CHUNK_CHARS, restored: str | None = None) -> DataFrame:
     """``docs`` with the ids of ``text`` in a new column ``ids`` (array<int>).
 
+    ``restored`` names a further column that tells whether decoding the ids
+    gives the text back; the process that encodes a text then also decodes it.
+
     Documents above ``chunk_chars`` characters are cut into chunks of that
     length. ``docs`` must give the same rows in the same order each time it is
     read, as a stored table does.
@@ -137,15 +140,24 @@ def encode_documents(docs: DataFrame, model: PieceModel, text: str = "text", ids
     shared = docs.sparkSession.sparkContext.broadcast(model)
     key = free_name(docs, "row_key")
     long_text = F.coalesce(F.char_length(text) > chunk_chars, F.lit(False))
-    at, columns = docs.columns.index(text), [*docs.columns, ids]
+    at, columns = docs.columns.index(text), [*docs.columns, ids, *([restored] if restored else [])]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretch = shared.value.encode_stretch
+        stretch, pieces = shared.value.encode_stretch, shared.value.piece_bytes
         for batch in batches:
-            coded = [None if x is None else stretch(prepared(x)) for x in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, _id_lists(coded)], columns)
-
-    whole = docs.where(~long_text).mapInArrow(encode, docs.withColumn(ids, F.lit(None).cast("array<int>")).schema)
+            coded, same = [], []
+            for x in batch.column(at):
+                x = x.as_py()
+                coded.append(None if x is None else stretch(prepared(x)))
+                if restored:
+                    same.append(x is None or decoded(array("i", coded[-1]), pieces) == x)
+            checks = [pa.array(same, pa.bool_())] if restored else []
+            yield pa.RecordBatch.from_arrays([*batch.columns, _id_lists(coded), *checks], columns)
+
+    schema = docs.withColumn(ids, F.lit(None).cast("array<int>"))
+    if restored:
+        schema = schema.withColumn(restored, F.lit(None).cast("boolean"))
+    whole = docs.where(~long_text).mapInArrow(encode, schema.schema)
 
     keyed = docs.withColumn(key, F.monotonically_increasing_id()).where(long_text)
     chunks = keyed.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
@@ -161,7 +173,11 @@ def encode_documents(docs: DataFrame, model: PieceModel, text: str = "text", ids
     transfers = chunks.repartition("key", "number").mapInArrow(search, _TRANSFER_SCHEMA)
     joined = transfers.groupBy("key").applyInArrow(_join_group, "key long, ids array<int>")
     joined = joined.select(F.col("key").alias(key), F.col("ids").alias(ids))
-    return whole.unionByName(keyed.join(joined, key).drop(key))
+    giant = keyed.join(joined, key).drop(key)
+    if restored:
+        back = free_name(giant, "decoded")
+        giant = decode_documents(giant, model, ids, back).withColumn(restored, F.col(back).eqNullSafe(F.col(text))).drop(back)
+    return whole.unionByName(giant)
 
 
 def _id_lists(coded: list[bytes | None]) -> pa.Array:

@@ -33,13 +33,8 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them restores its text."""
     model = default_piece_model()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = piece_codec.decode_documents(piece_codec.encode_documents(docs, model), model)
-    return coded.select(
-        "doc_id",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        "piece_ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("restored"),
-    )
+    coded = piece_codec.encode_documents(docs, model, restored="restored")
+    return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "restored")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
