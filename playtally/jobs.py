@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from playtally.functions.payload import with_payload
 from playtally.functions.scope import DEFAULT_SCOPE
 from playtally.plans import (
+    activation,
     activity,
     approximate,
+    balance,
     battles,
     cohorts,
     concurrency,
+    effects,
     engagement,
     forecasting,
     heroines,
@@ -33,12 +36,16 @@ from playtally.plans import (
     quality,
     receipts,
     sequences,
+    snapshots,
+    weekly_report,
 )
 from playtally.plans import refresh as refresh_plan
 from playtally.plans.users import user_data as build_user_data
 from playtally.session import checkpoint_root, apply_job_settings
 from playtally.sources.tables import (
     read_account_flags,
+    read_app_builds,
+    read_arena_matches,
     read_campaign_spend,
     read_game_events,
     read_store_receipts,
@@ -284,6 +291,44 @@ def campaign_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     return monetization.campaign_roas(events, users, read_campaign_spend(spark, data_dir))
 
 
+def experiment_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difference between the no-jokers test's arms per metric, with interval and p-value."""
+    events, users = events_and_users(spark, data_dir)
+    return effects.experiment_decision(events, users, read_account_flags(spark, data_dir))
+
+
+def release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uptake, battles, wins and revenue of each client release against other versions."""
+    apply_job_settings(spark)
+    return effects.release_impact(
+        read_game_events(spark, data_dir), read_app_builds(spark, data_dir), read_account_flags(spark, data_dir)
+    )
+
+
+activation_funnel = _with_users(activation.activation_funnel)
+
+
+def heroine_balance_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each heroine's own effect on winning arena matches."""
+    apply_job_settings(spark)
+    return balance.heroine_balance_model(read_arena_matches(spark, data_dir))
+
+
+def player_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store weekly player features as known at each date, one part per snapshot."""
+    apply_job_settings(spark)
+    features = snapshots.player_feature_snapshots(read_game_events(spark, data_dir))
+    parts = features.withColumn("snapshot", F.date_format("snapshot_time", "yyyy-MM-dd"))
+    path = store_for(spark, data_dir).write("player_feature_snapshots", parts, new_run_id(), part="snapshot")
+    return spark.read.parquet(path).select(*features.columns)
+
+
+def weekly_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the dashboard tables, then report each week from the named tables."""
+    refresh_marts(spark, data_dir)
+    return weekly_report.weekly_kpi_report(*map(spark.table, ("wau_dashboard", "user_data", "hourly_tech_monitor")))
+
+
 # Incremental upkeep for late-arriving rows.
 
 LATE_CUTOFF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)

@@ -235,6 +235,11 @@ def flags_in_force(flags: DataFrame, kinds: tuple[str, ...] = ("bot", "qa_tester
     return flags.filter(F.col("flag").isin(*kinds)).select("user_id", "flagged_at", "revoked_at").distinct()
 
 
+def standing_accounts(flags: DataFrame, kinds: tuple[str, ...] = ("bot", "qa_tester")) -> DataFrame:
+    """Players who hold one of the flags and never had it revoked, each once."""
+    return flags.filter(F.col("flag").isin(*kinds) & F.col("revoked_at").isNull()).select("user_id").distinct()
+
+
 def dau_excluding_flagged(
     events: DataFrame, users: DataFrame, flags: DataFrame, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
@@ -261,8 +266,8 @@ def dau_excluding_flagged(
     )
 
 
-def ab_test_readout(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Size, day-1/day-7 retention, payers, revenue and battles per no-jokers arm."""
+def player_outcomes(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Per player: test arm, day-1 and day-7 return (1 or 0), payments, revenue and battles."""
     rows = in_scope_rows(events, scope)
     per_hour = rows.groupBy("user_id", hour_start("event_time").alias("hour")).agg(
         F.count_if(name_is("battle_finish")).alias("battles"),
@@ -282,8 +287,13 @@ def ab_test_readout(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_
             F.sum("battles").alias("battles"),
         )
     )
+    return u.join(per_user, "user_id", "left").drop("ih")
+
+
+def ab_test_readout(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Size, day-1/day-7 retention, payers, revenue and battles per no-jokers arm."""
     return (
-        u.join(per_user, "user_id", "left")
+        player_outcomes(events, users, scope)
         .groupBy("arm")
         .agg(
             F.count(F.lit(1)).alias("users"),

@@ -89,10 +89,13 @@ ALL_TABLES = (
 )
 
 
+SNAPSHOT = "_events_snapshot"
+
+
 def snapshot_events(
     spark: SparkSession, raw: DataFrame, store: TableStore, run_id: str, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
-    """Write the typed event log once for this run and read it back.
+) -> str:
+    """Write the typed event log once for this run; returns its folder.
 
     The write fixes the input of the run (files arriving later are not
     seen), cuts the lineage, and replaces fifteen JSON parses with columnar
@@ -102,8 +105,7 @@ def snapshot_events(
     typed fields, and ``row_hash`` orders ties.
     """
     typed_rows = with_payload(raw).filter(scope.in_window()).drop("parameters")
-    path = store.write("_events_snapshot", typed_rows, run_id)
-    return spark.read.parquet(path)
+    return store.write(SNAPSHOT, typed_rows, run_id)
 
 
 def refresh_marts(
@@ -119,7 +121,8 @@ def refresh_marts(
     parallel_jobs: how many mart writes run at the same time.
     """
     run_id = run_id or new_run_id()
-    events = snapshot_events(spark, raw_events, store, run_id, scope)
+    snapshot = snapshot_events(spark, raw_events, store, run_id, scope)
+    events = spark.read.parquet(snapshot)
 
     written: dict[str, str] = {}
     written["user_data"] = store.write("user_data", sorted_for_storage("user_data", user_data(events, scope)), run_id)
@@ -141,7 +144,8 @@ def refresh_marts(
         sorted_for_storage("sticky_factor_dashboard", activity.sticky_factor_dashboard(dau, mau)),
         run_id,
     )
-
+    store.drop_own(snapshot)
+    store.show_newest(ALL_TABLES)
     return _row_counts(spark, written)
 
 
@@ -192,6 +196,7 @@ def refresh_marts_incremental(
         sorted_for_storage("sticky_factor_dashboard", activity.sticky_factor_dashboard(dau, mau)),
         run_id,
     )
+    store.show_newest(ALL_TABLES)
     return _row_counts(spark, written)
 
 

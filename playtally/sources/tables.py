@@ -50,6 +50,16 @@ ACCOUNT_FLAGS_SCHEMA = T.StructType(
     ]
 )
 
+ARENA_MATCHES_SCHEMA = T.StructType(
+    [
+        T.StructField("match_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("match_time", T.TimestampType()),
+        T.StructField("heroines", T.ArrayType(T.StringType())),
+        T.StructField("result", T.StringType()),
+    ]
+)
+
 APP_BUILDS_SCHEMA = T.StructType(
     [
         T.StructField("build_number", T.LongType()),
@@ -79,6 +89,7 @@ SCHEMAS = {
     "game_events": GAME_EVENTS_SCHEMA,
     "store_receipts": STORE_RECEIPTS_SCHEMA,
     "account_flags": ACCOUNT_FLAGS_SCHEMA,
+    "arena_matches": ARENA_MATCHES_SCHEMA,
     "app_builds": APP_BUILDS_SCHEMA,
     "campaign_spend": CAMPAIGN_SPEND_SCHEMA,
 }
@@ -106,6 +117,10 @@ def read_account_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "account_flags")
 
 
+def read_arena_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "arena_matches")
+
+
 def read_campaign_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "campaign_spend")
 

@@ -7,13 +7,15 @@ failed or stopped run leaves an incomplete folder that no reader picks, and
 a rerun simply commits a newer version.  Run ids sort by time.
 
 Old versions are kept; their retention belongs to the storage's lifecycle
-rules, not to this library.
+rules, not to this library. Only working copies go again, at the end of the run
+that wrote them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -41,12 +44,30 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, df: DataFrame, run_id: str) -> str:
-        """Commit ``df`` as a new version of table ``name``; returns its folder."""
+    def write(self, name: str, df: DataFrame, run_id: str, part: str | None = None) -> str:
+        """Commit ``df`` as a new version of table ``name``, in one folder per value of ``part``; returns its folder."""
         path = f"{self.table_dir(name)}/v={run_id}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, partitionBy=part)
+        self._written.add(path)
         return path
 
+    def show_newest(self, names: Iterable[str]) -> None:
+        """Make the newest complete version of each table readable in SQL under the table's own name.
+
+        Each name is a catalog view, replaced in one step; with a shared catalog
+        every session sees it. Names belong to the session's current database.
+        """
+        for name in names:
+            path = self.latest(name)
+            if path is not None:
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path.replace('`', '``')}`")
+
+    def drop_own(self, path: str) -> None:
+        """Remove a version that this very store object wrote, once nothing reads it any more."""
+        self._written.remove(path)
+        fs, folder = self._fs_path(path)
+        fs.delete(folder, True)
+
     def versions(self, name: str) -> list[str]:
         """Complete versions of a table, oldest first."""
         fs, p = self._fs_path(self.table_dir(name))
