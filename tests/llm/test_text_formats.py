@@ -56,3 +56,10 @@ def test_pages_table(spark):
     rows = [(1, "u", PAGE), (2, None, None), (2, None, None)]
     found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [(r.page_id, r.n_chars == len(r.text)) for r in sorted(found, key=lambda r: r.page_id)] == [(1, True), (2, True), (2, True)]
+
+
+def test_texts_that_come_back_from_their_ids(spark, model_path, tmp_path):
+    texts = [None, "", "short", "a long text, cut into chunks " * 5, "naïve 日本語 \U0001f600", "the visible blank ▁ reads as a blank"]
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "restored_ long, text string").write.parquet(str(tmp_path / "t"))
+    coded = piece_codec.encode_documents(spark.read.parquet(str(tmp_path / "t")), PieceModel.load(model_path), chunk_chars=23, restored="same")
+    assert {r.restored_: r.same for r in coded.collect()} == {0: True, 1: True, 2: True, 3: True, 4: True, 5: False}
