@@ -3,16 +3,15 @@
 A state of the tree is a run of up to ``DEPTH`` preceding words. A run becomes a
 state only where it changes what comes next: some word must follow it much more
 often than it follows the run without its first word (a divergence test), and
-run and word together must make up at least ``LEAST_SHARE`` of all tokens. A
-state keeps part of its probability for words it has not kept and hands it to
-the next shorter state, down to smoothed single-word counts. Each token is
-scored from the longest state that the words before it end in.
+run and word together must occur ``LEAST_COUNT`` times. A state keeps part of
+its probability for words it has not kept and hands it to the next shorter
+state, down to smoothed single-word counts.
 
-Single-word counts are exact. Runs are counted in stretches of the corpus and
-reported only where they reach the share in a stretch, so a run's count can fall
-short by that share of the tokens, never exceed the truth. The share also bounds
-the tree and the table of frequent words, whatever the size of the corpus: both
-are sent to the executors, and rarer words are looked up by a join.
+All counts are exact. The tree grows with the corpus, so it is a table. Each run
+has one weight in it: what it hands on as a state, plus what it gains as a kept
+continuation over the shorter states. A text's log probability is the sum of the
+weights of all runs in it. Tasks also hold the most frequent runs, which only
+saves looking those up by a join.
 
 Null and empty texts consist of their end only. Repeated rows count and are
 scored one by one. A corpus without training texts gives every token
@@ -21,31 +20,37 @@ probability 1.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.columns import stored
 from playtally.llm.textscan import LOWER, SpanHasher, TextSlice, mix, text_slices, translated, words
 
 DEPTH = 3
-LEAST_SHARE = 2e-6
+LEAST_COUNT = 2
+"""A run seen only once tells nothing about what usually follows it."""
+
 DIVERGENCE = 2.0
 DISCOUNT = 0.5
 """Occurrences that a kept continuation gives up to shorter states."""
 
-FREQUENT_WORDS = 1 << 22
-"""Words that make up at least this fraction of the tokens are held by every task; there are no more than this."""
+FREQUENT_RUNS = 1 << 22
+"""Runs that make up at least this fraction of all runs are held by every task; there are no more than this."""
 
-STRETCH_TOKENS = 2_000_000
+STRETCH_TOKENS = 1_000_000
+ROWS_PER_BATCH = 1 << 16
 
 END = np.uint64(0x1F83D9ABFB41BD6B)
 """Stands for the end of a text among the words' hashes."""
 
+ORDERED = np.uint64(0x9E3779B97F4A7C15)
+"""Makes a run's hash depend on the order of its words."""
+
 
 def token_hashes(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every token (words with A to Z lower-cased, then the end) and the text it is in."""
@@ -64,7 +69,7 @@ def run_hashes(tokens: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray
         return np.zeros(len(tokens), np.uint64)
     total = tokens[: len(tokens) - length + 1]
     for k in range(1, length):
-        total = mix(total + tokens[k : len(tokens) - length + 1 + k])
+        total = mix(total * ORDERED + tokens[k : len(tokens) - length + 1 + k])
     whole = owner[: len(total)] == owner[length - 1 :]
     return np.concatenate([np.zeros(length - 1, np.uint64), np.where(whole, total, np.uint64(0))])
 
@@ -76,24 +81,29 @@ def _before(runs: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return shifted
 
 
+def _batches(columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The columns' rows in batches of bounded size, hashes as signed numbers."""
+    arrays = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns.values()]
+    for at in range(0, len(arrays[0]), ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_arrays([a.slice(at, ROWS_PER_BATCH) for a in arrays], list(columns))
+
+
 def count_runs(texts: DataFrame) -> DataFrame:
-    """(length, run, context, shorter, word, n) over ``texts`` (text): all words, and longer runs that are frequent in a stretch."""
+    """(length, run, context, shorter, n) over ``texts`` (text): counts of every run, to be added up.
 
-    def rows(length: int, run: np.ndarray, n: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
-        columns = [run, *(others or [np.zeros(len(run), np.uint64)] * 3)]
-        arrays = [pa.array(np.full(len(run), length, np.int32)), *(pa.array(c.view(np.int64)) for c in columns), pa.array(n.astype(np.int64))]
-        return pa.RecordBatch.from_arrays(arrays, ["length", "run", "context", "shorter", "word", "n"])
+    ``context`` is the run without its last word, ``shorter`` without its first.
+    """
 
     def summary(tokens: list[np.ndarray], owners: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         token, owner = np.concatenate(tokens), np.concatenate(owners)
-        yield rows(1, *np.unique(token, return_counts=True))
-        runs = [np.zeros(0, np.uint64), *(run_hashes(token, owner, k) for k in range(1, DEPTH + 2))]
-        least = max(2, int(np.ceil(LEAST_SHARE * len(token))))
-        for length in range(2, DEPTH + 2):
-            run, first, n = np.unique(runs[length], return_index=True, return_counts=True)
-            kept = (n >= least) & (run != 0)
-            at = first[kept]
-            yield rows(length, run[kept], n[kept], _before(runs[length - 1], owner)[at], runs[length - 1][at], token[at])
+        shorter = np.zeros(len(token), np.uint64)
+        for length in range(1, DEPTH + 2):
+            runs = run_hashes(token, owner, length)
+            run, first, n = np.unique(runs, return_index=True, return_counts=True)
+            run, first, n = (x[run != 0] for x in (run, first, n))
+            context = _before(shorter, owner)[first]
+            yield from _batches({"length": np.full(len(run), length, np.int32), "run": run, "context": context, "shorter": shorter[first], "n": n})
+            shorter = runs
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, owners, texts_seen = [], [], 0
@@ -109,27 +119,53 @@ def count_runs(texts: DataFrame) -> DataFrame:
         if tokens:
             yield from summary(tokens, owners)
 
-    return texts.mapInArrow(count, "length int, run long, context long, shorter long, word long, n long")
+    return texts.mapInArrow(count, "length int, run long, context long, shorter long, n long")
+
 
+def grow_level(runs: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Judge ``runs`` (run, context, shorter, n) of one length, given all runs one word ``shorter`` (run, n, p).
 
-@dataclass
-class SuffixTree:
-    """Sorted arrays; ``frequent`` are words with their counts, ``states`` and ``steps`` hold log10 probabilities."""
+    Adds p, the last word's probability after the others; gain, the log10 of what
+    a kept continuation adds to the shorter states (0 if not kept); and left, what
+    the context hands on (1 if it is no state). A kept continuation has its own
+    share, less a discount. The rest is left to the next shorter state, scaled so
+    that everything adds up to one.
+    """
+    below = shorter.select(F.col("run").alias("shorter"), F.col("p").alias("below"))
+    above = shorter.select(F.col("run").alias("context"), F.col("n").alias("times"))
+    judged = runs.join(below, "shorter").join(above, "context").withColumn("given", (F.col("n") - DISCOUNT) / F.col("times"))
+    judged = judged.withColumn("kept", F.col("given") >= DIVERGENCE * F.col("below"))
+    siblings = Window.partitionBy("context")
+    share, replaced = (F.sum(F.when(F.col("kept"), F.col(c))).over(siblings) for c in ("given", "below"))
+    left = F.least(F.greatest((1 - share) / F.greatest(1 - replaced, F.lit(1e-9)), F.lit(1e-9)), F.lit(1.0))
+    judged = judged.withColumn("left", F.coalesce(F.when(share > 0, left), F.lit(1.0)))
+    handed = F.col("left") * F.col("below")
+    return judged.select(
+        "run",
+        "context",
+        "n",
+        F.when(F.col("kept"), F.col("given")).otherwise(handed).alias("p"),
+        F.when(F.col("kept"), F.log10(F.col("given") / handed)).otherwise(0.0).alias("gain"),
+        "left",
+    )
 
-    tokens: int
-    vocabulary: int
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-    states: np.ndarray
-    left_over: np.ndarray
-    """What each state hands to the next shorter one."""
-    steps: np.ndarray
-    step_scores: np.ndarray
-    """The probability of each kept continuation."""
 
-    @property
-    def total(self) -> int:
-        return self.tokens + self.vocabulary + 1
+def learn(texts: DataFrame) -> tuple[DataFrame, int, int]:
+    """The tree of ``texts`` (text) as a table (run, n, weight), its tokens, and what single words' shares are taken of."""
+    counted = count_runs(texts).groupBy("length", "run", "context", "shorter").agg(F.sum("n").alias("n"))
+    counted = stored(counted.where((F.col("length") == 1) | (F.col("n") >= LEAST_COUNT)))
+    single = counted.where("length = 1")
+    tokens, vocabulary = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total = tokens + vocabulary + 1
+    level = single.select("run", "n", ((F.col("n") + 1) / total).alias("p"))
+    weights = single.select("run", "n", F.lit(0.0).alias("weight"))
+    for length in range(2, DEPTH + 2):
+        # Words and runs that occur once are neither a context nor an end of a run that occurs twice.
+        level = stored(grow_level(counted.where(F.col("length") == length).drop("length"), level.where(F.col("n") >= LEAST_COUNT)))
+        states = level.where("left < 1").groupBy("context").agg(F.log10(F.first("left")).alias("weight"))
+        weights = weights.union(level.select("run", "n", "gain")).union(states.select("context", F.lit(None).cast("long"), "weight"))
+    tree = weights.groupBy("run").agg(F.max("n").alias("n"), F.sum("weight").alias("weight"))
+    return stored(tree), tokens, total
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,142 +176,63 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return place, keys[place] == wanted
 
 
-def grow_tree(tokens: int, vocabulary: int, frequent: np.ndarray, counts: np.ndarray, runs: dict[int, dict[str, np.ndarray]]) -> SuffixTree:
-    """Keep the continuations that diverge, shortest states first, and smooth them.
-
-    A kept continuation has its own share, less a discount. What a state does
-    not keep is left to the next shorter state, scaled so that everything adds
-    up to one.
-    """
-    tree = SuffixTree(tokens, vocabulary, frequent, counts, *[np.zeros(0, t) for t in (np.uint64, float, np.uint64, float)])
-    keys, key_counts, probability = frequent, counts, (counts + 1) / tree.total
-    for length in range(2, DEPTH + 2):
-        run = runs[length]
-        shorter = _looked_up(keys, probability, run["shorter"], 1 / tree.total)
-        context, inverse = np.unique(run["context"], return_inverse=True)
-
-        def total(values: np.ndarray) -> np.ndarray:
-            return np.bincount(inverse, weights=values, minlength=len(context))
-
-        # Counts of runs may fall short, so a context occurs at least as often as what follows it.
-        n = np.maximum(_looked_up(keys, key_counts, run["context"], 0), total(run["n"])[inverse])
-        given = (run["n"] - DISCOUNT) / n
-        kept = given >= DIVERGENCE * shorter
-        left = (1 - total(given * kept)) / np.maximum(1 - total(shorter * kept), 1e-9)
-        state = total(kept) > 0
-        left = np.where(state, np.clip(left, 1e-9, 1), 1.0)
-        tree = _extended(tree, context[state], np.log10(left[state]), run["run"][kept], np.log10(given[kept]))
-        order = np.argsort(run["run"])
-        keys, key_counts = run["run"][order], run["n"][order]
-        probability = np.where(kept, given, left[inverse] * shorter)[order]
-    return tree
-
-
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    """The value of each wanted key, or ``missing``."""
-    place, found = _find(keys, wanted)
-    return np.where(found, values[place], missing) if len(keys) else np.full(len(wanted), missing, float)
-
-
-def _extended(tree: SuffixTree, states: np.ndarray, left: np.ndarray, steps: np.ndarray, scores: np.ndarray) -> SuffixTree:
-    all_states, all_steps = np.concatenate([tree.states, states]), np.concatenate([tree.steps, steps])
-    a, b = np.argsort(all_states), np.argsort(all_steps)
-    left, scores = np.concatenate([tree.left_over, left]), np.concatenate([tree.step_scores, scores])
-    return SuffixTree(tree.tokens, tree.vocabulary, tree.frequent, tree.frequent_counts, all_states[a], left[a], all_steps[b], scores[b])
-
-
-def learn(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
-    """The tree of ``texts`` (text), and the exact count of every word as a table (word, count)."""
-    counted = stored(count_runs(texts).groupBy("length", "run", "context", "shorter", "word").agg(F.sum("n").alias("n")))
-    single = counted.where("length = 1").select(F.col("run").alias("word"), F.col("n").alias("count"))
-    tokens, vocabulary = single.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = single.where(F.col("count") >= max(2, tokens / FREQUENT_WORDS)).toPandas()
-    longer = counted.where("length > 1").where(F.col("n") >= max(2, LEAST_SHARE * tokens)).toPandas()
-    word = common["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(word)
-    runs = {}
-    for length in range(2, DEPTH + 2):
-        own = longer[longer["length"] == length]
-        runs[length] = {c: own[c].to_numpy(np.int64).view(np.uint64) for c in ("run", "context", "shorter", "word")}
-        runs[length]["n"] = own["n"].to_numpy(float)
-    return grow_tree(tokens, vocabulary, word[order], common["count"].to_numpy(np.int64)[order], runs), single
-
-
-def gain_over_words(tree: SuffixTree, token: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """What the tree adds to each token's single-word log10 probability."""
-    gain = np.zeros(len(token))
-    open_ = np.ones(len(token), dtype=bool)
-    place, common = _find(tree.frequent, token)
-    single = np.log10((np.where(common, tree.frequent_counts[place] if len(tree.frequent) else 0, 0) + 1) / tree.total)
-    runs = {k: run_hashes(token, owner, k) for k in range(1, DEPTH + 2)}
-    for depth in range(DEPTH, 0, -1):
-        at, state = _find(tree.states, _before(runs[depth], owner))
-        inside = np.flatnonzero(state & open_)
-        step, kept = _find(tree.steps, runs[depth + 1][inside])
-        done = inside[kept]
-        gain[done] += tree.step_scores[step[kept]] - single[done]
-        open_[done] = False
-        rest = inside[~kept]
-        gain[rest] += tree.left_over[at[rest]]
-    return gain
-
-
-def _sums(values: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
-    """Sum of the values of each text."""
-    return np.bincount(owner, weights=values, minlength=texts)
-
-
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """One row for each of ``docs`` (doc_id, text), learning from the rows that ``training`` picks.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (log10 probability by single words) and score (by the tree).
     """
-    tree, single = learn(docs.where(training).select(F.col("text").cast("string").alias("text")))
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-    names = ["key", "doc_id", "held_out", "word", "rare", "n_tokens", "known", "counts", "gain"]
+    tree, tokens, total = learn(docs.where(training).select(F.col("text").cast("string").alias("text")))
+    common = tree.where(F.col("n") >= max(LEAST_COUNT, (DEPTH + 1) * tokens / FREQUENT_RUNS)).toPandas().sort_values("run")
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(common[c].to_numpy(t) for c, t in (("run", np.int64), ("n", np.int64), ("weight", float))))
+
+    names = ["key", "doc_id", "held_out", "run", "kind", "n_tokens", "known", "counts", "gain"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of sums for each text, and one for each of its words that is not frequent."""
-        tree = shared.value
+        """A row of sums for each text (kind 0), and one for each of its words (1) and longer runs (2) that are not frequent."""
+        frequent, counts, weights = shared.value
         for batch in batches:
             for part in text_slices(batch.column(3)):
-                n = len(part)
+                size = len(part)
                 token, owner = token_hashes(part)
-                place, common = _find(tree.frequent, token)
-                count = np.where(common, tree.frequent_counts[place] if len(tree.frequent) else 0, 0)
-                key = batch.column(0).slice(part.first_row, n).to_numpy()
-                own = [mix(key.view(np.uint64)).view(np.int64), np.zeros(n, np.int64), np.bincount(owner, minlength=n)]
-                sums = [_sums(common, owner, n).astype(np.int64), _sums(np.log10(count + 1), owner, n), _sums(gain_over_words(tree, token, owner), owner, n)]
-
-                order = np.lexsort((token[~common], owner[~common]))
-                rare, text = token[~common][order], owner[~common][order]
-                first = np.ones(len(rare), dtype=bool)
-                first[1:] = (rare[1:] != rare[:-1]) | (text[1:] != text[:-1])
-                at = np.flatnonzero(first)
-                times = np.diff(np.append(at, len(rare)))
-                zeros = np.zeros(len(at), np.int64)
-                more = [rare[at].view(np.int64), times, zeros, zeros, zeros.astype(float), zeros.astype(float)]
-                rows = pa.array(np.concatenate([np.arange(n), text[at]]) + part.first_row)
-                columns = [np.concatenate(pair) for pair in zip([*own, *sums], more)]
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(rows) for c in range(3)), *map(pa.array, columns)], names)
+                key = batch.column(0).slice(part.first_row, size).to_numpy()
+                known, count_sum, gain = np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
+                runs, texts, kinds = [mix(key.view(np.uint64)).view(np.int64)], [np.arange(size)], [np.zeros(size, np.int32)]
+                for length in range(1, DEPTH + 2):
+                    run = run_hashes(token, owner, length)
+                    text, run = owner[run != 0], run[run != 0].view(np.int64)
+                    place, held = _find(frequent, run)
+                    gain += np.bincount(text[held], weights[place[held]], size)
+                    if length == 1:
+                        known += np.bincount(text[held], minlength=size)
+                        count_sum += np.bincount(text[held], np.log10(counts[place[held]] + 1), size)
+                    runs.append(run[~held])
+                    texts.append(text[~held])
+                    kinds.append(np.full(len(runs[-1]), 1 if length == 1 else 2, np.int32))
+                text = np.concatenate(texts)
+                sums = [np.bincount(owner, minlength=size), known, count_sum, gain]
+                padded = [np.concatenate([x, np.zeros(len(text) - size, x.dtype)]) for x in sums]
+                own = pa.array(text + part.first_row, mask=np.arange(len(text)) >= size)
+                columns = [pa.array(key[text]), batch.column(1).take(own), batch.column(2).take(own), *map(pa.array, [np.concatenate(runs), np.concatenate(kinds), *padded])]
+                for at in range(0, len(text), ROWS_PER_BATCH):
+                    yield pa.RecordBatch.from_arrays([c.slice(at, ROWS_PER_BATCH) for c in columns], names)
 
     rows = docs.select(
         F.monotonically_increasing_id().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), (~training).alias("held_out"), F.col("text").cast("string").alias("text")
     )
-    schema = "key long, doc_id long, held_out boolean, word long, rare long, n_tokens long, known long, counts double, gain double"
+    schema = "key long, doc_id long, held_out boolean, run long, kind int, n_tokens long, known long, counts double, gain double"
     parts = rows.mapInArrow(score, schema).alias("p")
-    found = parts.join(single.alias("s"), (F.col("p.word") == F.col("s.word")) & (F.col("p.rare") > 0), "left")
-    seen = F.coalesce(F.col("count"), F.lit(0))
+    found = parts.join(tree.alias("t"), (F.col("p.run") == F.col("t.run")) & (F.col("p.kind") > 0), "left")
+    seen = F.when(F.col("kind") == 1, F.coalesce(F.col("n"), F.lit(0))).otherwise(0)
     summed = found.groupBy("key").agg(
         F.max("doc_id").alias("doc_id"),
         F.bool_or("held_out").alias("held_out"),
         F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(seen > 0, F.col("rare")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("counts") + F.col("rare") * F.log10(seen + 1)).alias("counts"),
-        F.sum("gain").alias("gain"),
+        F.sum(F.col("known") + (seen > 0).cast("int")).alias("n_known"),
+        F.sum(F.col("counts") + F.log10(seen + 1)).alias("counts"),
+        F.sum(F.col("gain") + F.coalesce(F.col("weight"), F.lit(0.0))).alias("gain"),
     )
-    base = F.col("counts") - F.col("n_tokens") * float(np.log10(tree.total))
+    base = F.col("counts") - F.col("n_tokens") * math.log10(total)
     return summed.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score")
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score")
     )

@@ -3,10 +3,12 @@
 All texts are made up for the tests.
 """
 
+import math
 import random
 import re
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import pytest
@@ -186,6 +188,39 @@ def test_tree_beats_single_words_on_held_out_texts(spark, docs, none, tmp_path):
     assert suffix_tree_lm.score_texts(none, F.lit(True)).count() == 0
 
 
+def test_scores_equal_a_plain_tree_however_the_texts_are_split(spark, tmp_path):
+    phrases = [prose(k, 6)[:-1] for k in range(40)]
+    rng = random.Random(9)
+    made = [(i, " ".join(rng.choice(phrases) for _ in range(5))) for i in range(120)]
+    spark.createDataFrame(made, "doc_id long, text string").repartition(60).write.parquet(str(tmp_path / "many"))
+    found = suffix_tree_lm.score_texts(spark.read.parquet(str(tmp_path / "many")), F.col("doc_id") % 4 != 0).collect()
+    counts = Counter()
+    texts = {i: (*text.split(), None) for i, text in made}
+    for i, text in texts.items():
+        if i % 4:
+            counts.update(text[a : a + k] for k in range(1, 5) for a in range(len(text) - k + 1))
+    total = sum(n + 1 for run, n in counts.items() if len(run) == 1) + 1
+    after = {}
+    for run, n in counts.items():
+        if len(run) > 1 and n > 1:
+            after.setdefault(run[:-1], []).append(run[-1])
+
+    @cache
+    def chance(context, word):
+        if not context:
+            return (counts[(word,)] + 1) / total
+        given = {w: (counts[(*context, w)] - 0.5) / counts[context] for w in after.get(context, [])}
+        kept = {w: p for w, p in given.items() if p >= 2 * chance(context[1:], w)}
+        if word in kept:
+            return kept[word]
+        left = (1 - sum(kept.values())) / max(1 - sum(chance(context[1:], w) for w in kept), 1e-9) if kept else 1
+        return min(max(left, 1e-9), 1) * chance(context[1:], word)
+
+    for r in found:
+        text = texts[r.doc_id]
+        assert r.score == pytest.approx(sum(math.log10(chance(text[max(0, k - 3) : k], word)) for k, word in enumerate(text)))
+
+
 def test_disguised_insults_are_found(spark, tmp_path):
     rng = random.Random(5)
     made, labels = [], []
