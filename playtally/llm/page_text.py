@@ -7,8 +7,9 @@ added up and divided by its number of nodes; the ratios are smoothed over the
 page, fused and compared with a threshold. The paths that pass show where the
 content is: the deepest element that holds nearly all of their text is the
 article, and everything in it counts, headings and short paragraphs included.
-Elements that are never part of an article (menus, forms, adverts, comments and
-the like) are left out by their tag, role, class or id.
+Menus, footers and the like are left out by their tag. Forms, and elements whose
+role, class or id speaks of adverts, comments or side bars, are left out unless
+they hold most of the text that passes: then they are wrappers around the article.
 
 Null pages give an empty text, as do pages without any. Pages may be cut off in
 the middle of a tag and may leave elements open.
@@ -44,7 +45,7 @@ INLINE = frozenset(
 
 VOID = frozenset("area base br col embed hr img input link meta param source track".split())
 
-LEFT_OUT = frozenset("nav footer aside form head button select dialog menu figure object video audio canvas".split())
+LEFT_OUT = frozenset("nav footer aside head button select dialog menu figure object video audio canvas".split())
 
 NOISE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|widget|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead"
@@ -52,7 +53,7 @@ NOISE = re.compile(
     r"|recommended|pagination|pager|complementary|contentinfo|search|hidden)(?:$|[\s_-])",
     re.I,
 )
-"""Words in a class, id or role that mark an element as no part of an article."""
+"""Words in a class, id or role that speak against an element as part of an article."""
 
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -68,17 +69,20 @@ class TextNode:
     path: tuple[str, ...]
     text: str
     new_block: bool
+    doubtful: tuple[int, ...]
+    """Numbers of the elements above it that may be no part of an article."""
 
 
 def text_nodes(page: str) -> Iterator[TextNode]:
     """The page's texts outside of elements that are left out, in page order."""
     path: list[str] = []
     hidden_at: int | None = None
+    doubtful: list[tuple[int, int]] = []  # depth and number of each open one
     at, new_block = 0, True
     for token in TOKEN.finditer(page):
         text = page[at : token.start()]
         if text and hidden_at is None:
-            yield TextNode(tuple(path), html.unescape(text), new_block)
+            yield TextNode(tuple(path), html.unescape(text), new_block, tuple(number for _, number in doubtful))
             new_block = False
         at = token.end()
         tag = (token["tag"] or "").lower()
@@ -89,17 +93,21 @@ def text_nodes(page: str) -> Iterator[TextNode]:
             if tag in path:
                 while path.pop() != tag:
                     pass
+                _close_doubtful(doubtful, path)
         elif tag not in VOID and not token["attributes"].endswith("/"):
             _close_implied(path, tag)
+            _close_doubtful(doubtful, path)
             if hidden_at is not None and len(path) < hidden_at:
                 hidden_at = None
             path.append(tag)
-            if hidden_at is None and _is_noise(tag, token["attributes"], path):
+            if hidden_at is None and _is_noise(tag, path):
                 hidden_at = len(path)
+            elif _is_doubtful(tag, token["attributes"]):
+                doubtful.append((len(path), at))
         if hidden_at is not None and len(path) < hidden_at:
             hidden_at = None
     if at < len(page) and hidden_at is None:
-        yield TextNode(tuple(path), html.unescape(page[at:]), new_block)
+        yield TextNode(tuple(path), html.unescape(page[at:]), new_block, tuple(number for _, number in doubtful))
 
 
 def _close_implied(path: list[str], tag: str) -> None:
@@ -108,16 +116,36 @@ def _close_implied(path: list[str], tag: str) -> None:
         path.pop()
 
 
-def _is_noise(tag: str, attributes: str, path: list[str]) -> bool:
-    if tag in LEFT_OUT or (tag == "header" and not {"article", "main"} & set(path)):
-        return True
+def _close_doubtful(doubtful: list[tuple[int, int]], path: list[str]) -> None:
+    while doubtful and doubtful[-1][0] > len(path):
+        doubtful.pop()
+
+
+def _is_noise(tag: str, path: list[str]) -> bool:
+    return tag in LEFT_OUT or (tag == "header" and not {"article", "main"} & set(path))
+
+
+def _is_doubtful(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "article", "main"):
         return False
-    return any(NOISE.search(a or b or c) for a, b, c in NAMED.findall(attributes))
+    return tag == "form" or any(NOISE.search(a or b or c) for a, b, c in NAMED.findall(attributes))
 
 
-def content_path(nodes: list[TextNode]) -> tuple[str, ...]:
-    """The path of the element that holds the article."""
+def without_noise(nodes: list[TextNode]) -> list[TextNode]:
+    """The nodes outside of doubtful elements, other than those that hold most of the page's content."""
+    if not any(node.doubtful for node in nodes):
+        return nodes
+    lengths, chosen = content_nodes(nodes)
+    held: dict[int, float] = defaultdict(float)
+    for i in np.flatnonzero(chosen):
+        for number in nodes[i].doubtful:
+            held[number] += lengths[i]
+    wrappers = {number for number, size in held.items() if 2 * size > lengths[chosen].sum()}
+    return [node for node in nodes if wrappers.issuperset(node.doubtful)]
+
+
+def content_nodes(nodes: list[TextNode]) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's length, and whether the ratios of its path mark it as content."""
     lengths = np.array([len(node.text.strip()) for node in nodes], float)
     marks = np.array([len(PUNCTUATION.findall(node.text)) for node in nodes], float)
     of_path: dict[tuple[str, ...], list[int]] = defaultdict(list)
@@ -128,7 +156,12 @@ def content_path(nodes: list[TextNode]) -> tuple[str, ...]:
     for own in of_path.values():
         text_ratio[own], mark_ratio[own] = lengths[own].mean(), marks[own].mean()
     fused = np.sqrt(_smooth(text_ratio) * (1 + _smooth(mark_ratio)))
-    chosen = (fused >= fused.mean()) & (lengths > 0)
+    return lengths, (fused >= fused.mean()) & (lengths > 0)
+
+
+def content_path(nodes: list[TextNode]) -> tuple[str, ...]:
+    """The path of the element that holds the article."""
+    lengths, chosen = content_nodes(nodes)
     held: dict[tuple[str, ...], float] = defaultdict(float)
     for i in np.flatnonzero(chosen):
         for depth in range(len(nodes[i].path) + 1):
@@ -148,7 +181,7 @@ def _smooth(values: np.ndarray) -> np.ndarray:
 
 def main_text(page: str) -> str:
     """The article's text: references decoded, white space runs and block ends as single spaces."""
-    nodes = list(text_nodes(page))
+    nodes = without_noise(list(text_nodes(page)))
     if not nodes:
         return ""
     inside = content_path(nodes)

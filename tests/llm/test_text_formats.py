@@ -47,6 +47,13 @@ def test_article_without_what_surrounds_it():
     assert main_text(PAGE) == "Title First paragraph, with bold & more text. It goes on. Second one. Yes."
 
 
+@pytest.mark.parametrize("wrapper", ["<div class='with-sidebar'>", "<div id='no-sidebar'>", "<form action='/'>", "<div class='page widget'><form>"])
+def test_article_inside_a_wrapper_named_like_noise(wrapper):
+    story = "The river rose at night, and nobody slept. In the morning, the bridge was gone."
+    page = f"<body>{wrapper}<div class='sidebar'><p>Read more, here.</p></div><div><p>{story}</p><p>{story}</p></div></body>"
+    assert main_text(page) == f"{story} {story}"
+
+
 @pytest.mark.parametrize("page", ["", "<", "<html><body></body></html>", "<script>x", "<!-- open", "<p class='a"])
 def test_pages_without_text(page):
     assert main_text(page).strip("<") == ""
