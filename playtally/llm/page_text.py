@@ -5,8 +5,9 @@ put much text with much punctuation on few paths, while menus spread little text
 over many short nodes. For each path the page's text length and punctuation are
 added up and divided by its number of nodes; the ratios are smoothed over the
 page, fused and compared with a threshold. The paths that pass show where the
-content is: the deepest element that holds nearly all of their text is the
-article, and everything in it counts, headings and short paragraphs included.
+content is: the smallest element that holds all of them and the page's headline,
+or the article or main element around it, is the article. Everything in it
+counts, headings and short paragraphs included.
 Menus, footers and the like are left out by their tag. Forms, and elements whose
 role, class or id speaks of adverts, comments or side bars, are left out unless
 they hold most of the text that passes: then they are wrappers around the article.
@@ -18,6 +19,7 @@ the middle of a tag and may leave elements open.
 from __future__ import annotations
 
 import html
+import os.path
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -59,8 +61,6 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 
 PUNCTUATION = re.compile(r"[.,;:!?…、。，]")
 
-NEARLY_ALL = 0.8
-
 
 @dataclass
 class TextNode:
@@ -162,15 +162,15 @@ def content_nodes(nodes: list[TextNode]) -> tuple[np.ndarray, np.ndarray]:
 def content_path(nodes: list[TextNode]) -> tuple[str, ...]:
     """The path of the element that holds the article."""
     lengths, chosen = content_nodes(nodes)
-    held: dict[tuple[str, ...], float] = defaultdict(float)
-    for i in np.flatnonzero(chosen):
-        for depth in range(len(nodes[i].path) + 1):
-            held[nodes[i].path[:depth]] += lengths[i]
-    whole = held[()]
-    deep = [path for path, size in held.items() if size >= NEARLY_ALL * whole]
-    best = max(deep, key=len, default=())
+    holding = [node.path for node, size, own in zip(nodes, lengths, chosen) if own or (size and "h1" in node.path)]
+    shared = tuple(os.path.commonprefix(holding))
+    for tag in ("article", "main"):
+        if tag in shared:
+            return shared[: shared.index(tag) + 1]
     # A lone paragraph is part of the element around it.
-    return best[:-1] if best and best[-1] in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "td") else best
+    while shared and shared[-1] in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "blockquote", "pre", "table", "tbody", "tr", "td"):
+        shared = shared[:-1]
+    return shared
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:

@@ -54,6 +54,13 @@ def test_article_inside_a_wrapper_named_like_noise(wrapper):
     assert main_text(page) == f"{story} {story}"
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_headline_lead_and_lists_beside_the_longest_part(tag):
+    story = "The river rose at night, and nobody slept. In the morning, the bridge was gone."
+    page = f"<body><nav>Home</nav><{tag}><h1>Flood</h1><p>A short lead.</p><div>{f'<p>{story}</p>' * 9}</div><ul><li>One</li></ul></{tag}></body>"
+    assert main_text(page) == " ".join(["Flood A short lead.", *[story] * 9, "One"])
+
+
 @pytest.mark.parametrize("page", ["", "<", "<html><body></body></html>", "<script>x", "<!-- open", "<p class='a"])
 def test_pages_without_text(page):
     assert main_text(page).strip("<") == ""
