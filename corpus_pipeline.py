@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm import mixing, passage_dedup, piece_codec, quality_rules, simhash
@@ -39,9 +39,22 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return mixing.mix_documents(docs)
 
 
+def stored_position() -> Column:
+    """A number that rises in the order in which a table's rows were written to its Parquet files.
+
+    Spark reads files in an order of its own, so it is made of the numbers of
+    the task and of the task's file, which the file's name holds, and the row's
+    place in the file.
+    """
+    name = F.col("_metadata.file_name")
+    task = F.regexp_extract(name, r"^part-(\d+)-", 1).cast("long")
+    file = F.regexp_extract(name, r"-c(\d+)\.", 1).cast("long")
+    return F.shiftleft(task, 43) + F.shiftleft(file, 31) + F.col("_metadata.row_index")
+
+
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training rows; ``position`` rises with the training order."""
-    placed = docs.select(F.monotonically_increasing_id().alias("position"), "doc_id", "lang", "source", "text")
+    """The training rows of a stored mix; ``position`` rises with the training order."""
+    placed = docs.select(stored_position().alias("position"), "doc_id", "lang", "source", "text")
     return piece_codec.encode_documents(placed, default_piece_model()).drop("text")
 
 

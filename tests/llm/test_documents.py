@@ -14,6 +14,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from corpus_pipeline import stored_position
 from playtally.llm import mixing, passage_dedup, quality_rules, sharding, simhash, suffix_tree_lm, topk_search, toxicity
 from pyspark.sql import functions as F
 
@@ -143,6 +144,15 @@ def test_mix_meets_capped_targets(docs, rows, none):
     assert mixing.mix_documents(none).count() == 0
 
 
+def test_positions_follow_the_order_of_writing(spark, tmp_path):
+    # The last part's file is by far the largest, so Spark reads it first.
+    made = spark.range(0, 4000, 1, 4).select("id", F.when(F.col("id") >= 3000, F.repeat(F.sha2(F.col("id").cast("string"), 256), 9)).alias("text"))
+    made.write.option("maxRecordsPerFile", 600).parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    assert table.select(F.monotonically_increasing_id().alias("at"), "id").orderBy("at").first().id != 0
+    assert [r.id for r in table.select(stored_position().alias("at"), "id").orderBy("at").collect()] == list(range(4000))
+
+
 def test_shards_are_equal_and_match_the_mixture(spark, docs, rows, none):
     placed = sharding.assign_shards(docs).collect()
     assert Counter((r.doc_id, r.size, r.text_crc32) for r in placed) == Counter(
