@@ -7,9 +7,11 @@ ranks first (by doc_id) stays, and every later one is cut out. What remains of a
 text keeps its place in the original: the spans that were cut are returned in
 character offsets of the original text.
 
-Short units such as "Yes." recur by chance. Units under ``MIN_UNIT_WORDS`` words
-are never looked up; they go only where they lie between removed units. And a
-cut must remove ``MIN_CUT_WORDS`` words or more in one stretch.
+Short units such as "Yes." recur by chance. A unit under ``MIN_UNIT_WORDS`` words
+is looked up together with those after it that make up this length, so verse,
+lists and tables are found by their total length; it also goes where it lies
+between removed units. Scripts without spaces count two characters as a word.
+A cut must remove whole lines, or ``MIN_CUT_WORDS`` words or more in one stretch.
 
 Null texts stay null and empty texts empty. Exact copies of a row rank in the
 order in which the table holds them. A document whose every unit occurs earlier
@@ -42,7 +44,7 @@ _CAPITAL[ord("A") : ord("Z") + 1] = True
 
 @dataclass
 class Units:
-    """Units of a slice's texts: unit i is words[first[i]:last[i] + 1]."""
+    """Units of a slice's texts: unit i is words[first[i]:last[i] + 1], and is looked up as words[first[i]:last[reach[i]] + 1]."""
 
     words: Spans
     first: np.ndarray
@@ -50,10 +52,18 @@ class Units:
     text: np.ndarray
     number: np.ndarray
     """Place of the unit in its text, from 0."""
+    size: np.ndarray
+    """Length in words."""
+    reach: np.ndarray
+    """The first unit with which it is long enough to be looked up; -1 if its text ends before."""
+    opens_line: np.ndarray
+    closes_line: np.ndarray
 
-    @property
-    def n_words(self) -> np.ndarray:
-        return self.last - self.first + 1
+
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """True where a character begins of a script that puts no spaces between words: Chinese, Japanese, Thai or Lao."""
+    following = np.append(data[1:], np.uint8(0))
+    return ((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xE0) & (following >= 0xB8) & (following <= 0xBB))
 
 
 def units(texts: TextSlice) -> Units:
@@ -67,7 +77,7 @@ def units(texts: TextSlice) -> Units:
     n = len(found)
     if n == 0:
         empty = np.zeros(0, np.int64)
-        return Units(found, empty, empty, empty, empty)
+        return Units(found, *[empty] * 6, empty.astype(bool), empty.astype(bool))
     final = data[found.ends - 1]
     before = data[np.maximum(found.ends - 2, found.starts)]
     sentence_end = _ENDS_SENTENCE[final] | (_CLOSES[final] & _ENDS_SENTENCE[before])
@@ -76,6 +86,9 @@ def units(texts: TextSlice) -> Units:
     begins[1:] = sentence_end[:-1] | (found.text[1:] != found.text[:-1])
     after_break = np.searchsorted(found.starts, breaks)
     begins[after_break[after_break < n]] = True
+    new_line = np.append(found.text[1:] != found.text[:-1], True)
+    new_line = np.concatenate([[True], new_line])
+    new_line[after_break] = True
 
     lead = data[found.starts]
     second = data[np.minimum(found.starts + 1, len(data) - 1)]
@@ -89,24 +102,29 @@ def units(texts: TextSlice) -> Units:
     last = np.append(first[1:], n) - 1
     text = found.text[first]
     per_text = np.bincount(text, minlength=len(texts))
-    return Units(found, first, last, text, np.arange(len(first)) - np.repeat(np.cumsum(per_text) - per_text, per_text))
+    number = np.arange(len(first)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+    characters = np.append(0, np.cumsum(_unspaced(data)))
+    size = last - first + 1 + (characters[found.ends[last]] - characters[found.starts[first]]) // 2
+    up_to = np.cumsum(size)
+    reach = np.searchsorted(up_to, up_to - size + MIN_UNIT_WORDS)
+    inside = reach < len(first)
+    inside[inside] = text[reach[inside]] == text[inside]
+    return Units(found, first, last, text, number, size, np.where(inside, reach, -1), new_line[first], new_line[last + 1])
 
 
 def unit_digests(texts: TextSlice, parts: Units) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent 64-bit hashes of each unit's words."""
+    """Two independent 64-bit hashes of the words that each unit is looked up by."""
     lowered = np.frombuffer(texts.data.tobytes().translate(LOWER), dtype=np.uint8)
     hashes = SpanHasher(lowered)(parts.words)
-    spans = Spans(parts.first, parts.last + 1, parts.text)
+    spans = Spans(parts.first, parts.last[np.where(parts.reach < 0, np.arange(len(parts.reach)), parts.reach)] + 1, parts.text)
     return SpanHasher(hashes)(spans), SpanHasher(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))(spans)
 
 
 def _first_in_text(parts: Units, digest: np.ndarray) -> np.ndarray:
-    """True where a unit occurs for the first time in its text."""
+    """For each unit, the one that is first in its text with the same digest."""
     keys = digest ^ mix(parts.text.astype(np.uint64) + np.uint64(1))
-    order = np.argsort(keys, kind="stable")
-    first = np.ones(len(keys), dtype=bool)
-    first[order[1:]] = keys[order[1:]] != keys[order[:-1]]
-    return first
+    _, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+    return first[inverse]
 
 
 def list_units(texts: DataFrame) -> DataFrame:
@@ -117,7 +135,7 @@ def list_units(texts: DataFrame) -> DataFrame:
             for part in text_slices(batch.column(2)):
                 parts = units(part)
                 high, low = unit_digests(part, parts)
-                use = (parts.n_words >= MIN_UNIT_WORDS) & _first_in_text(parts, high)
+                use = (parts.reach >= 0) & (_first_in_text(parts, high) == np.arange(len(high)))
                 rows = pa.array(parts.text[use] + part.first_row)
                 columns = [high[use].view(np.int64), low[use].view(np.int64)]
                 yield pa.RecordBatch.from_arrays(
@@ -146,16 +164,24 @@ def cut_spans(texts: TextSlice, repeated: list[np.ndarray]) -> list[tuple[np.nda
     """(starts, ends) of the byte ranges to cut from each text, given the numbers of its repeated units."""
     parts = units(texts)
     high, _ = unit_digests(texts, parts)
-    long_enough = parts.n_words >= MIN_UNIT_WORDS
-    gone = long_enough & ~_first_in_text(parts, high)
+    long_enough = parts.size >= MIN_UNIT_WORDS
+    place = np.arange(len(high))
+    earlier = _first_in_text(parts, high)
+    again = (parts.reach >= 0) & (earlier < place)
+    # What a repeat shares with its first occurrence stays.
+    begin = np.where(again, np.maximum(place, parts.reach[earlier] + 1), place)
     per_text = np.bincount(parts.text, minlength=len(texts))
     offset = np.cumsum(per_text) - per_text
     for text, numbers in enumerate(repeated):
-        gone[offset[text] + numbers] = True
+        again[offset[text] + numbers] = True
+        begin[offset[text] + numbers] = offset[text] + numbers
+    change = np.zeros(len(place) + 1, np.int64)
+    np.add.at(change, begin[again], 1)
+    np.add.at(change, parts.reach[again] + 1, -1)
+    gone = np.cumsum(change)[:-1] > 0
     # Short units go with the removed ones around them.
     judged = np.flatnonzero(long_enough)
     if len(judged):
-        place = np.arange(len(gone))
         left = np.searchsorted(judged, place, side="right") - 1
         right = np.minimum(left + 1, len(judged) - 1)
         left = np.maximum(left, 0)
@@ -168,7 +194,8 @@ def cut_spans(texts: TextSlice, repeated: list[np.ndarray]) -> list[tuple[np.nda
     ends = gone.copy()
     ends[:-1] &= ~gone[1:] | (parts.text[1:] != parts.text[:-1])
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    enough = parts.last[last] - parts.first[first] + 1 >= MIN_CUT_WORDS
+    up_to = np.append(0, np.cumsum(parts.size))
+    enough = (up_to[last + 1] - up_to[first] >= MIN_CUT_WORDS) | (parts.opens_line[first] & parts.closes_line[last])
     first, last = first[enough], last[enough]
     starts, stops = parts.words.starts[parts.first[first]], parts.words.ends[parts.last[last]]
     owner = parts.text[first]

@@ -125,6 +125,18 @@ def test_repeated_passage_goes_from_the_later_document(spark, docs, none, tmp_pa
     assert passage_dedup.remove_repeated_passages(none).count() == 0
 
 
+def test_repeated_blocks_of_short_lines_go(spark, tmp_path):
+    verse = "Rain falls\nOn stone\nA bell\nThen none\nNight comes"
+    notice = "Released under the harbour licence."
+    unspaced = "河水在夜里上涨，没有人睡觉。"
+    first = f"{verse}\n{notice}\n{unspaced}"
+    own = [f"The text of number {k} says something else." for k in range(4)]
+    made = [(1, first), (2, f"{own[0]}\n{verse}\nBut why"), (3, f"{own[1]}\n{notice}\n{own[2]}"), (4, f"{own[3]}\n{unspaced}"), (5, first), (6, "la\n" * 20)]
+    spark.createDataFrame(made, "doc_id long, text string").write.parquet(str(tmp_path / "t"))
+    found = {r.doc_id: r.text.strip() for r in passage_dedup.remove_repeated_passages(spark.read.parquet(str(tmp_path / "t"))).collect()}
+    assert found == {1: first, 2: f"{own[0]}\nBut why", 3: f"{own[1]}\n{own[2]}", 4: own[3], 5: "", 6: "la\n" * 4 + "la"}
+
+
 def test_mix_meets_capped_targets(docs, rows, none):
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     planned = mixing.plan_mix(sized, keep=["doc_id"]).collect()
