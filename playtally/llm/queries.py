@@ -12,11 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.llm import mixing, page_text, passage_dedup, piece_codec, quality_rules, sharding, simhash, suffix_tree_lm, topk_search, toxicity
-from playtally.llm.columns import id_crc32
+from playtally.llm import language_id, mixing, page_text, passage_dedup, phrases, piece_codec, quality_rules, sharding, simhash, suffix_tree_lm, token_alignment, topk_search, toxicity
+from playtally.llm.columns import id_crc32, stored_table
 from playtally.llm.piece_model import PieceModel
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +90,26 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity; the labels of one document in five are held out from learning."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     return toxicity.score_toxicity(docs, labels, id_crc32(F.col("doc_id")) % 5 != 0)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language; one document in four is held out from learning."""
+    return language_id.identify_languages(read_table(spark, data_dir, "documents"), id_crc32(F.col("doc_id")) % 4 != 2)
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-level tokens and SentencePiece pieces correspond."""
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizers = token_alignment.TokenPair.load(os.path.join(folder, BYTE_LEVEL_FILE), os.path.join(folder, PIECE_MODEL_FILE))
+    docs = read_table(spark, data_dir, "documents").select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = token_alignment.align_documents(docs, tokenizers).select(
+        "row", "doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), F.size("links").cast("long").alias("n_links"), "links", digest.alias("groups_sha256")
+    )
+    rated = token_alignment.rate_links(stored_table(aligned, "aligned_tokens"), len(tokenizers.spelled_b), "row")
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -88,9 +88,9 @@ def translated(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), dtype=np.uint8)
 
 
-def words(texts: TextSlice) -> Spans:
-    """Every word of the slice."""
-    inside = translated(texts.data, _WHITE_TABLE) == 0
+def words(texts: TextSlice, between: bytes = _WHITE_TABLE) -> Spans:
+    """Every word of the slice; ``between`` is a byte table that marks what lies between words."""
+    inside = translated(texts.data, between) == 0
     if not len(inside):
         empty = np.zeros(0, np.int64)
         return Spans(empty, empty, empty)
