@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playtally.llm.columns import free_name, stored
+from playtally.llm.textscan import SpanHasher, Spans, mix
 
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How byte-level BPE of this family cuts a text before merging."""
@@ -40,7 +42,7 @@ LONG_BLANKS = re.compile(r"\s{5000}")
 REMEMBERED_TOKENS = 32
 REMEMBERED_WINDOWS = 300_000
 
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 128
 
 FREQUENT_PAIRS = 1 << 20
 """Pairs that make up at least this fraction of all links are held by every task; there are no more than this."""
@@ -109,6 +111,11 @@ class TokenPair:
         names = [model.id_to_piece(k) for k in range(model.get_piece_size())]
         return [bytes([int(n[3:5], 16)]) if model.is_byte(k) else n.replace("▁", " ").encode("utf-8") for k, n in enumerate(names)]
 
+    @cached_property
+    def aligner(self) -> Aligner:
+        """One for each process, as what it remembers serves all tasks there."""
+        return Aligner(self)
+
     def encode_a(self, text: str) -> list[int]:
         if len(text) >= 5000 and LONG_BLANKS.search(text):
             return self._thorough.encode(text, add_special_tokens=False).ids
@@ -118,62 +125,100 @@ class TokenPair:
         return self._piece_model.encode(text, num_threads=1)
 
 
+@dataclass
+class Alignment:
+    """What a run of texts aligns to, one entry for each text; text i's links are links[ends[i - 1]:ends[i]]."""
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    groups: list[str]
+    links: np.ndarray
+    ends: np.ndarray
+
+
 class Aligner:
-    """Groups and links of texts; a window's alignment is remembered by its ids."""
+    """Groups and links of texts; a window's alignment is remembered by its ids.
+
+    A link is the id of A times the size of B plus the id of B.
+    """
 
     def __init__(self, tokenizers: TokenPair) -> None:
         self.tokenizers = tokenizers
         self.length_a, self.blank_a = self._marks(tokenizers.spelled_a)
         self.length_b, self.blank_b = self._marks(tokenizers.spelled_b)
-        self.pairs = len(tokenizers.spelled_b)
+        self._lengths = self.length_a.tolist(), self.length_b.tolist()
+        self._names = [str(k) for k in range(max(map(len, self._lengths)))]
         self._known: dict[tuple[bytes, bytes], tuple[str, list[int]]] = {}
 
     @staticmethod
     def _marks(spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         return np.array([len(t) for t in spelled]), np.array([t[:1] == b" " for t in spelled])
 
-    def align(self, text: str | None) -> tuple[int, int, str, list[int]]:
-        """(tokens of A, tokens of B, groups, links) of a text; a link is a's id times the size of B plus b's."""
+    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+        """Ids of both tokenizers; none unless both spell the text after a blank."""
         if not text:
-            return 0, 0, "", []
+            return [], []
         a, b, whole = self.tokenizers.encode_a(" " + text), self.tokenizers.encode_b(text), b" " + text.encode("utf-8")
         spelled_a, spelled_b = self.tokenizers.spelled_a, self.tokenizers.spelled_b
-        if b"".join([spelled_a[k] for k in a]) != whole or b"".join([spelled_b[k] for k in b]) != whole:
-            return 0, 0, "", []
+        same = b"".join([spelled_a[k] for k in a]) == whole == b"".join([spelled_b[k] for k in b])
+        return (a, b) if same else ([], [])
+
+    def align(self, texts: list[str | None]) -> Alignment:
+        """All texts at once: each begins with a blank in both tokenizers, so an anchor lies between any two."""
+        coded = [self.encode(text) for text in texts]
+        n_a, n_b = (np.array([len(ids[side]) for ids in coded], np.int64) for side in (0, 1))
+        a, b = ([k for ids in coded for k in ids[side]] for side in (0, 1))
         ids_a, ids_b = np.array(a, np.int32), np.array(b, np.int32)
         begins_a = np.cumsum(self.length_a[ids_a]) - self.length_a[ids_a]
         begins_b = np.cumsum(self.length_b[ids_b]) - self.length_b[ids_b]
         words_a, words_b = np.flatnonzero(self.blank_a[ids_a]), np.flatnonzero(self.blank_b[ids_b])
         _, in_a, in_b = np.intersect1d(begins_a[words_a], begins_b[words_b], assume_unique=True, return_indices=True)
-        edges_a, edges_b = [*words_a[in_a].tolist(), len(a)], [*words_b[in_b].tolist(), len(b)]
-        raw_a, raw_b, known = ids_a.tobytes(), ids_b.tobytes(), self._known
-        groups, links = [], []
-        low_a = low_b = 0
-        for high_a, high_b in zip(edges_a, edges_b):
-            if high_a == low_a:
-                continue
-            key = (raw_a[4 * low_a : 4 * high_a], raw_b[4 * low_b : 4 * high_b])
-            found = known.get(key)
-            if found is None:
-                found = self.align_window(a[low_a:high_a], b[low_b:high_b])
-                if high_a - low_a + high_b - low_b <= REMEMBERED_TOKENS:
-                    if len(known) >= REMEMBERED_WINDOWS:
-                        known.clear()
-                    known[key] = found
-            groups.append(found[0])
-            links += found[1]
-            low_a, low_b = high_a, high_b
-        return len(a), len(b), ";".join(groups), links
+        low_a, low_b = words_a[in_a], words_b[in_b]
+        high_a, high_b = np.append(low_a[1:], len(a)), np.append(low_b[1:], len(b))
+
+        hashes = mix(SpanHasher(ids_a)(Spans(low_a, high_a[: len(low_a)], low_a))) ^ SpanHasher(ids_b)(Spans(low_b, high_b[: len(low_b)], low_b))
+        _, first, window = np.unique(hashes, return_index=True, return_inverse=True)
+        spans = zip(*(x[first].tolist() for x in (low_a, high_a, low_b, high_b)))
+        raw_a, raw_b, known, found = ids_a.tobytes(), ids_b.tobytes(), self._known, []
+        for i, j, k, m in spans:
+            key = (raw_a[4 * i : 4 * j], raw_b[4 * k : 4 * m])
+            aligned = known.get(key)
+            if aligned is None:
+                aligned = self.align_window(a[i:j], b[k:m])
+                if j - i + m - k <= REMEMBERED_TOKENS:
+                    known[key] = aligned
+            found.append(aligned)
+        if len(known) >= REMEMBERED_WINDOWS:
+            known.clear()
+
+        groups = [g for g, _ in found]
+        named = [groups[k] for k in window.tolist()]
+        sizes = np.array([len(x) for _, x in found], np.int64)
+        flat = np.array([link for _, links in found for link in links], np.int64)
+        times = sizes[window]
+        steps = np.cumsum(times)
+        links = flat[np.repeat((np.cumsum(sizes) - sizes)[window] - (steps - times), times) + np.arange(times.sum())]
+        last = np.searchsorted(low_a, np.cumsum(n_a))
+        bounds = [0, *last.tolist()]
+        texts_groups = [";".join(named[i:j]) for i, j in zip(bounds, bounds[1:])]
+        return Alignment(n_a, n_b, texts_groups, links, np.concatenate([[0], steps])[last])
 
     def align_window(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
         """Groups and links of two runs of tokens that spell the same bytes."""
-        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
-        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        groups, links, low_a, low_b = [], [], 0, 0
-        for high_a, high_b in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
-            groups.append(f"{','.join(map(str, a[low_a:high_a]))}|{','.join(map(str, b[low_b:high_b]))}")
-            links.append(a[high_a - 1] * self.pairs + b[high_b - 1])
-            low_a, low_b = high_a, high_b
+        (length_a, length_b), names = self._lengths, self._names
+        groups, links = [], []
+        low_a = low_b = high_b = 0
+        ahead = 0
+        for high_a, token in enumerate(a, 1):
+            # How many bytes A's tokens have spelled beyond B's.
+            ahead += length_a[token]
+            while ahead > 0:
+                ahead -= length_b[b[high_b]]
+                high_b += 1
+            if ahead == 0:
+                groups.append(",".join([names[k] for k in a[low_a:high_a]]) + "|" + ",".join([names[k] for k in b[low_b:high_b]]))
+                links.append(token * len(length_b) + b[high_b - 1])
+                low_a, low_b = high_a, high_b
         return ";".join(groups), links
 
 
@@ -185,18 +230,18 @@ def align_documents(docs: DataFrame, tokenizers: TokenPair) -> DataFrame:
     have one of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
-    added = {"n_a": pa.int64(), "n_b": pa.int64(), "groups": pa.string(), "links": pa.list_(pa.int64())}
+    added = ["n_a", "n_b", "groups", "links"]
     kept = [c for c in docs.columns if c.lower() not in added]
     given = free_name(docs, "given")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(shared.value)
+        aligner = shared.value.aligner
         for batch in batches:
             for row in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(row, ROWS_AT_ONCE)
-                found = zip(*(aligner.align(x.as_py()) for x in part.column(len(kept))))
-                columns = [pa.array(values, kind) for values, kind in zip(found, added.values())]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], [*kept, *added])
+                found = aligner.align(part.column(len(kept)).to_pylist())
+                links = pa.ListArray.from_arrays(pa.array([0, *found.ends], pa.int32()), pa.array(found.links))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, (found.n_a, found.n_b, found.groups)), links], [*kept, *added])
 
     rows = docs.select(*kept, F.col("text").cast("string").alias(given))
     schema = T.StructType(docs.select(*kept).schema.fields + T._parse_datatype_string("n_a long, n_b long, groups string, links array<long>").fields)
