@@ -12,6 +12,8 @@ from playtally.session import checkpoint_root
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 """A word: a longest run of characters other than ASCII white space."""
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines share: the one named for checkpoints, or else the warehouse."""
@@ -31,10 +33,21 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def stored_table(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a folder of its own in shared storage; takes less room than a checkpoint."""
-    path = f"{shared_folder(df.sparkSession)}/{name}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """``df`` written as Parquet to a folder of its own in shared storage.
+
+    It takes less room than a checkpoint, and what was shuffled on the way is
+    removed as soon as the table is there.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/{name}/{uuid.uuid4().hex}"
+    before = spark.conf.get(_REMOVE_SHUFFLES)
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        # The setting holds for plans made while it is on.
+        df.select("*").write.parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
+    return spark.read.parquet(path)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

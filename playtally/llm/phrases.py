@@ -7,8 +7,9 @@ ROLLUP over the window's columns then sums up all shorter runs, as each is the
 beginning of exactly the windows that start where it occurs. No run is listed
 by itself, and every count is exact.
 
-A word that is too rare to be in any phrase ends a window as a piece's end does.
-That loses nothing: a phrase is never more frequent than its rarest word.
+Where two neighbours, or a word by itself, are too rare to be in any phrase, a
+window ends as it does with its piece. That loses nothing: a phrase is never
+more frequent than any part of it.
 
 Languages are counted apart; a null language is ``und``. Null and empty texts
 have no words, repeated rows count each time, and a table without frequent
@@ -25,9 +26,10 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.columns import stored
+from playtally.llm.columns import stored_table
+from playtally.llm.run_filter import RunFilter
 from playtally.llm.textscan import LOWER, SpanHasher, TextSlice, byte_table, mix, text_slices, translated, words
-from playtally.llm.word_codes import WordCodes, leads
+from playtally.llm.word_codes import RARE, WordCodes, leads
 
 LEAST_COUNT = 30
 LONGEST = 4
@@ -82,25 +84,52 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "lang string, word string, key long, n long").groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
 
 
-def longest_windows(texts: DataFrame, shared: Broadcast[WordCodes]) -> DataFrame:
-    """(w1 .. w4): the codes of each word and of the three after it in its piece, padded with 0."""
+def _pairs(codes: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word but the last: the hash of it and the next, and whether both may be in one phrase."""
+    together = (piece[1:] == piece[:-1]) & (codes[1:] != RARE) & (codes[:-1] != RARE)
+    return mix(mix(codes[:-1]) * np.uint64(3) + codes[1:].view(np.uint64)), together
+
+
+def frequent_pairs(texts: DataFrame, shared: Broadcast[WordCodes], least: int) -> RunFilter:
+    """Marks of all neighbouring words that occur together at least ``least`` times."""
+
+    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, language, _ in _slices(batch):
+                keys, piece, *_ = _scan(part, language)
+                pairs, together = _pairs(shared.value(keys), piece)
+                run, n = np.unique(pairs[together], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), pa.array(n)], ["run", "n"])
+
+    counted = texts.mapInArrow(list_pairs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return RunFilter.of(stored_table(counted.where(F.col("n") >= least).select("run"), "frequent_pairs"))
+
+
+def longest_windows(texts: DataFrame, shared: Broadcast[WordCodes], pairs: Broadcast[RunFilter]) -> DataFrame:
+    """(w1 .. w4, n): the codes of a word and of the three after it, padded with 0, and how often they come."""
     names = [f"w{k + 1}" for k in range(LONGEST)]
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, language, _ in _slices(batch):
                 keys, piece, *_ = _scan(part, language)
-                columns = leads(shared.value(keys), piece, LONGEST)
-                used = columns[0] != 0
-                yield pa.RecordBatch.from_arrays([pa.array(c[used]) for c in columns], names)
+                codes = shared.value(keys)
+                hashes, together = _pairs(codes, piece)
+                columns = leads(codes, together & pairs.value(hashes), LONGEST)
+                whole = mix(codes)
+                for column in columns[1:]:
+                    whole = mix(whole * np.uint64(3) + column.view(np.uint64))
+                _, first, n = np.unique(whole, return_index=True, return_counts=True)
+                used = codes[first] != RARE
+                yield pa.RecordBatch.from_arrays([*(pa.array(c[first][used]) for c in columns), pa.array(n[used])], [*names, "n"])
 
-    return texts.mapInArrow(list_windows, ", ".join(f"{n} long" for n in names))
+    return texts.mapInArrow(list_windows, ", ".join(f"{n} long" for n in [*names, "n"]))
 
 
 def count_phrases(windows: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """(words, n): every run of one to four words that occurs at least ``least`` times."""
-    names = windows.columns
-    summed = windows.rollup(*names).agg(F.count("*").alias("n"))
+    names = windows.drop("n").columns
+    summed = windows.rollup(*names).agg(F.sum("n").alias("n"))
     # Of a run's columns those summed over are null; the last other one is 0 if the run is padded.
     last = F.coalesce(*reversed([F.col(c) for c in names]))
     return summed.where((F.col("n") >= least) & (last != 0)).select(F.array_compact(F.array(*names)).alias("words"), "n")
@@ -141,10 +170,11 @@ def mine_phrases(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT) -> D
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(F.col("text").cast("string").alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("lang_key"))
-    counted = stored(count_words(texts).where(F.col("word").isNull() | (F.col("n") >= least)))
+    counted = stored_table(count_words(texts).where(F.col("word").isNull() | (F.col("n") >= least)), "words")
     known = counted.where("word is not null")
     shared = docs.sparkSession.sparkContext.broadcast(WordCodes.most_frequent(known))
-    counts = stored(count_phrases(longest_windows(texts, shared), least))
+    pairs = docs.sparkSession.sparkContext.broadcast(frequent_pairs(texts, shared, least))
+    counts = stored_table(count_phrases(longest_windows(texts, shared, pairs), least), "phrases")
 
     def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,8 +8,8 @@ which token of A stands for a token of B.
 
 Words anchor the alignment. Where both tokenizers start a token with a blank at
 the same byte, what comes before is a window that can be aligned by itself. The
-ids in a window settle its groups, so a window seen before is looked up by its
-ids. Windows without blanks can be of any length; only short ones are remembered.
+ids in a window settle its groups, so a window seen before is looked up by a
+hash of its ids. Windows without blanks can be of any length; only short ones are remembered.
 
 Null and empty texts have no tokens. Neither have texts that one tokenizer does
 not spell exactly, as it drops or replaces characters. Repeated rows count each
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playtally.llm.columns import free_name, stored
-from playtally.llm.textscan import SpanHasher, Spans, mix
+from playtally.llm.textscan import SpanHasher, Spans, mix, text_slices
 
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How byte-level BPE of this family cuts a text before merging."""
@@ -40,9 +40,9 @@ LONG_BLANKS = re.compile(r"\s{5000}")
 """Stretches that the faster encoder of the same vocabulary cannot take."""
 
 REMEMBERED_TOKENS = 32
-REMEMBERED_WINDOWS = 300_000
+REMEMBERED_WINDOWS = 200_000
 
-ROWS_AT_ONCE = 128
+BYTES_AT_ONCE = 1 << 19
 
 FREQUENT_PAIRS = 1 << 20
 """Pairs that make up at least this fraction of all links are held by every task; there are no more than this."""
@@ -116,10 +116,11 @@ class TokenPair:
         """One for each process, as what it remembers serves all tasks there."""
         return Aligner(self)
 
-    def encode_a(self, text: str) -> list[int]:
+    def encode_a(self, text: str) -> np.ndarray:
+        """Ids of A; they always spell the text."""
         if len(text) >= 5000 and LONG_BLANKS.search(text):
-            return self._thorough.encode(text, add_special_tokens=False).ids
-        return self._fast.encode_ordinary(text)
+            return np.array(self._thorough.encode(text, add_special_tokens=False).ids, np.int32)
+        return np.array(self._fast.encode_ordinary(text), np.int32)
 
     def encode_b(self, text: str) -> list[int]:
         return self._piece_model.encode(text, num_threads=1)
@@ -137,7 +138,7 @@ class Alignment:
 
 
 class Aligner:
-    """Groups and links of texts; a window's alignment is remembered by its ids.
+    """Groups and links of texts; the groups of a window are remembered by its ids.
 
     A link is the id of A times the size of B plus the id of B.
     """
@@ -146,80 +147,75 @@ class Aligner:
         self.tokenizers = tokenizers
         self.length_a, self.blank_a = self._marks(tokenizers.spelled_a)
         self.length_b, self.blank_b = self._marks(tokenizers.spelled_b)
-        self._lengths = self.length_a.tolist(), self.length_b.tolist()
-        self._names = [str(k) for k in range(max(map(len, self._lengths)))]
-        self._known: dict[tuple[bytes, bytes], tuple[str, list[int]]] = {}
+        self.size = max(len(self.length_a), len(self.length_b))
+        self._names = np.array([f"{k}{mark}" for mark in ",|;" for k in range(self.size)], dtype=object)
+        self._known: dict[int, str] = {}
 
     @staticmethod
     def _marks(spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         return np.array([len(t) for t in spelled]), np.array([t[:1] == b" " for t in spelled])
 
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both tokenizers; none unless both spell the text after a blank."""
-        if not text:
-            return [], []
-        a, b, whole = self.tokenizers.encode_a(" " + text), self.tokenizers.encode_b(text), b" " + text.encode("utf-8")
-        spelled_a, spelled_b = self.tokenizers.spelled_a, self.tokenizers.spelled_b
-        same = b"".join([spelled_a[k] for k in a]) == whole == b"".join([spelled_b[k] for k in b])
-        return (a, b) if same else ([], [])
+        if text:
+            b, spelled = self.tokenizers.encode_b(text), self.tokenizers.spelled_b
+            if b"".join([spelled[k] for k in b]) == b" " + text.encode("utf-8"):
+                return self.tokenizers.encode_a(" " + text), np.array(b, np.int32)
+        return np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def align(self, texts: list[str | None]) -> Alignment:
         """All texts at once: each begins with a blank in both tokenizers, so an anchor lies between any two."""
         coded = [self.encode(text) for text in texts]
         n_a, n_b = (np.array([len(ids[side]) for ids in coded], np.int64) for side in (0, 1))
-        a, b = ([k for ids in coded for k in ids[side]] for side in (0, 1))
-        ids_a, ids_b = np.array(a, np.int32), np.array(b, np.int32)
-        begins_a = np.cumsum(self.length_a[ids_a]) - self.length_a[ids_a]
-        begins_b = np.cumsum(self.length_b[ids_b]) - self.length_b[ids_b]
+        ids_a, ids_b = (np.concatenate([ids[side] for ids in coded]) for side in (0, 1))
+        ends_a, ends_b = np.cumsum(self.length_a[ids_a]), np.cumsum(self.length_b[ids_b])
+        size = int(ends_a[-1]) + 1 if len(ends_a) else 1
+        closes_a, closes_b = _shared(ends_a, ends_b, size)
+        last_a, last_b = np.flatnonzero(closes_a), np.flatnonzero(closes_b)
+        links = ids_a[last_a] * np.int64(len(self.length_b)) + ids_b[last_b]
+
         words_a, words_b = np.flatnonzero(self.blank_a[ids_a]), np.flatnonzero(self.blank_b[ids_b])
-        _, in_a, in_b = np.intersect1d(begins_a[words_a], begins_b[words_b], assume_unique=True, return_indices=True)
-        low_a, low_b = words_a[in_a], words_b[in_b]
-        high_a, high_b = np.append(low_a[1:], len(a)), np.append(low_b[1:], len(b))
-
-        hashes = mix(SpanHasher(ids_a)(Spans(low_a, high_a[: len(low_a)], low_a))) ^ SpanHasher(ids_b)(Spans(low_b, high_b[: len(low_b)], low_b))
-        _, first, window = np.unique(hashes, return_index=True, return_inverse=True)
-        spans = zip(*(x[first].tolist() for x in (low_a, high_a, low_b, high_b)))
-        raw_a, raw_b, known, found = ids_a.tobytes(), ids_b.tobytes(), self._known, []
-        for i, j, k, m in spans:
-            key = (raw_a[4 * i : 4 * j], raw_b[4 * k : 4 * m])
-            aligned = known.get(key)
-            if aligned is None:
-                aligned = self.align_window(a[i:j], b[k:m])
-                if j - i + m - k <= REMEMBERED_TOKENS:
-                    known[key] = aligned
-            found.append(aligned)
+        anchor_a, anchor_b = _shared((ends_a - self.length_a[ids_a])[words_a], (ends_b - self.length_b[ids_b])[words_b], size)
+        edges_a, edges_b = np.append(words_a[anchor_a], len(ids_a)), np.append(words_b[anchor_b], len(ids_b))
+        groups = self._window_groups(ids_a, ids_b, edges_a, edges_b, self._list_groups(ids_a, ids_b, closes_a, closes_b))
+
+        ends = np.cumsum(n_a)
+        bounds = [0, *np.searchsorted(edges_a[:-1], ends).tolist()]
+        of_texts = ["".join(groups[i:j])[:-1] for i, j in zip(bounds, bounds[1:])]
+        return Alignment(n_a, n_b, of_texts, links, np.searchsorted(last_a, ends))
+
+    def _list_groups(self, ids_a: np.ndarray, ids_b: np.ndarray, closes_a: np.ndarray, closes_b: np.ndarray) -> list[str]:
+        """Every id with the mark after it: each group's ids of A, then those of B."""
+        before_a = np.cumsum(closes_a) - closes_a
+        before_b = np.cumsum(closes_b) - closes_b
+        listed = np.empty(len(ids_a) + len(ids_b), object)
+        # Before an id come those of its own side, and the other side's in all earlier groups (for B also in its own).
+        listed[np.arange(len(ids_a)) + np.append(0, np.flatnonzero(closes_b) + 1)[before_a]] = self._names[ids_a + self.size * closes_a]
+        listed[np.arange(len(ids_b)) + (np.flatnonzero(closes_a) + 1)[before_b]] = self._names[ids_b + 2 * self.size * closes_b]
+        return listed.tolist()
+
+    def _window_groups(self, ids_a: np.ndarray, ids_b: np.ndarray, edges_a: np.ndarray, edges_b: np.ndarray, listed: list[str]) -> list[str]:
+        """The groups of each window between two edges, looked up by its ids or else taken from the list."""
+        spans_a, spans_b = (Spans(edges[:-1], edges[1:], edges[:-1]) for edges in (edges_a, edges_b))
+        hashes = mix(SpanHasher(ids_a)(spans_a)) ^ SpanHasher(ids_b)(spans_b)
+        distinct, first, window = np.unique(hashes, return_index=True, return_inverse=True)
+        begins, ends = (spans_a.starts + spans_b.starts)[first].tolist(), (spans_a.ends + spans_b.ends)[first].tolist()
+        keys, known = distinct.tolist(), self._known
+        found = list(map(known.get, keys))
+        for k in [k for k, groups in enumerate(found) if groups is None]:
+            found[k] = groups = "".join(listed[begins[k] : ends[k]])
+            if ends[k] - begins[k] <= REMEMBERED_TOKENS:
+                known[keys[k]] = groups
         if len(known) >= REMEMBERED_WINDOWS:
             known.clear()
+        return [found[k] for k in window.tolist()]
+
 
-        groups = [g for g, _ in found]
-        named = [groups[k] for k in window.tolist()]
-        sizes = np.array([len(x) for _, x in found], np.int64)
-        flat = np.array([link for _, links in found for link in links], np.int64)
-        times = sizes[window]
-        steps = np.cumsum(times)
-        links = flat[np.repeat((np.cumsum(sizes) - sizes)[window] - (steps - times), times) + np.arange(times.sum())]
-        last = np.searchsorted(low_a, np.cumsum(n_a))
-        bounds = [0, *last.tolist()]
-        texts_groups = [";".join(named[i:j]) for i, j in zip(bounds, bounds[1:])]
-        return Alignment(n_a, n_b, texts_groups, links, np.concatenate([[0], steps])[last])
-
-    def align_window(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
-        """Groups and links of two runs of tokens that spell the same bytes."""
-        (length_a, length_b), names = self._lengths, self._names
-        groups, links = [], []
-        low_a = low_b = high_b = 0
-        ahead = 0
-        for high_a, token in enumerate(a, 1):
-            # How many bytes A's tokens have spelled beyond B's.
-            ahead += length_a[token]
-            while ahead > 0:
-                ahead -= length_b[b[high_b]]
-                high_b += 1
-            if ahead == 0:
-                groups.append(",".join([names[k] for k in a[low_a:high_a]]) + "|" + ",".join([names[k] for k in b[low_b:high_b]]))
-                links.append(token * len(length_b) + b[high_b - 1])
-                low_a, low_b = high_a, high_b
-        return ";".join(groups), links
+def _shared(a: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the numbers below ``size`` in ``a`` are in ``b``, and the other way round."""
+    in_a, in_b = np.zeros(size, dtype=bool), np.zeros(size, dtype=bool)
+    in_a[a], in_b[b] = True, True
+    return in_b[a], in_a[b]
 
 
 def align_documents(docs: DataFrame, tokenizers: TokenPair) -> DataFrame:
@@ -237,8 +233,8 @@ def align_documents(docs: DataFrame, tokenizers: TokenPair) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = shared.value.aligner
         for batch in batches:
-            for row in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(row, ROWS_AT_ONCE)
+            for texts in text_slices(batch.column(len(kept)), BYTES_AT_ONCE):
+                part = batch.slice(texts.first_row, len(texts))
                 found = aligner.align(part.column(len(kept)).to_pylist())
                 links = pa.ListArray.from_arrays(pa.array([0, *found.ends], pa.int32()), pa.array(found.links))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, (found.n_a, found.n_b, found.groups)), links], [*kept, *added])

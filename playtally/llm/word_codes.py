@@ -54,17 +54,16 @@ class WordCodes:
         return np.where(self.keys[place] == keys, self.codes[place], other)
 
 
-def leads(codes: np.ndarray, owner: np.ndarray, length: int) -> list[np.ndarray]:
+def leads(codes: np.ndarray, goes_on: np.ndarray, length: int) -> list[np.ndarray]:
     """For each position its word and the ``length`` - 1 words after it.
 
-    A window ends, and is padded with ``RARE``, where its owner (the text or
-    piece it lies in) ends or a rare word comes.
+    ``goes_on`` tells for each word but the last whether a window may go on to
+    the next one. Where it may not, the window is padded with ``RARE``.
     """
     columns = [codes]
     for k in range(1, length):
         ahead = np.zeros(len(codes), np.int64)
         if len(codes) > k:
-            inside = (owner[:-k] == owner[k:]) & (columns[-1][:-k] != RARE)
-            ahead[:-k] = np.where(inside, codes[k:], RARE)
+            ahead[:-k] = np.where(goes_on[k - 1 :] & (columns[-1][:-k] != RARE), codes[k:], RARE)
         columns.append(ahead)
     return columns

@@ -64,6 +64,7 @@ def test_words_beyond_the_dictionary_change_nothing(spark, rows, monkeypatch):
     assert sorted(map(tuple, phrases.mine_phrases(docs, 50, 12).collect())) == plain_phrases(rows, 12, 50)
 
 
-def test_windows_end_with_their_owner_and_at_rare_words():
-    columns = leads(np.array([5, 6, RARE, 7, 8, 9]), np.array([0, 0, 0, 0, 0, 1]), 3)
+def test_windows_end_where_they_may_not_go_on():
+    codes, goes_on = np.array([5, 6, RARE, 7, 8, 9]), np.array([True, False, False, True, False])
+    columns = leads(codes, goes_on, 3)
     assert np.stack(columns, axis=1).tolist() == [[5, 6, 0], [6, 0, 0], [0, 0, 0], [7, 8, 0], [8, 0, 0], [9, 0, 0]]
