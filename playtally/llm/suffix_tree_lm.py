@@ -10,8 +10,12 @@ state, down to smoothed single-word counts.
 All counts are exact. The tree grows with the corpus, so it is a table. Each run
 has one weight in it: what it hands on as a state, plus what it gains as a kept
 continuation over the shorter states. A text's log probability is the sum of the
-weights of all runs in it. Tasks also hold the most frequent runs, which only
-saves looking those up by a join.
+weights of all runs in it. Tasks also hold the most frequent runs and a filter of
+all others, which only saves looking them up by a join.
+
+Most runs of a corpus occur once and are in no tree. Runs are therefore counted
+length by length: a first pass sends only hashes and marks those that repeat, a
+second one counts the marked runs together with what they consist of.
 
 Null and empty texts consist of their end only. Repeated rows count and are
 scored one by one. A corpus without training texts gives every token
@@ -25,10 +29,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.columns import stored
+from playtally.llm.columns import stored_table
+from playtally.llm.run_filter import RunFilter
 from playtally.llm.textscan import LOWER, SpanHasher, TextSlice, mix, text_slices, translated, words
 
 DEPTH = 3
@@ -82,28 +88,35 @@ def _before(runs: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def _batches(columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """The columns' rows in batches of bounded size, hashes as signed numbers."""
+    """The columns' rows in batches of bounded size, with hashes as signed numbers."""
     arrays = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns.values()]
     for at in range(0, len(arrays[0]), ROWS_PER_BATCH):
         yield pa.RecordBatch.from_arrays([a.slice(at, ROWS_PER_BATCH) for a in arrays], list(columns))
 
 
-def count_runs(texts: DataFrame) -> DataFrame:
-    """(length, run, context, shorter, n) over ``texts`` (text): counts of every run, to be added up.
+def count_runs(texts: DataFrame, length: int, repeated: dict[int, Broadcast[RunFilter]]) -> DataFrame:
+    """(run, context, shorter, n) over ``texts`` (text): counts of the runs of one length, to be added up.
 
     ``context`` is the run without its last word, ``shorter`` without its first.
+    Runs are left out if ``repeated``, the filters of the lengths known so far,
+    shows that they or one of these two occur only once.
     """
 
     def summary(tokens: list[np.ndarray], owners: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         token, owner = np.concatenate(tokens), np.concatenate(owners)
-        shorter = np.zeros(len(token), np.uint64)
-        for length in range(1, DEPTH + 2):
-            runs = run_hashes(token, owner, length)
-            run, first, n = np.unique(runs, return_index=True, return_counts=True)
-            run, first, n = (x[run != 0] for x in (run, first, n))
-            context = _before(shorter, owner)[first]
-            yield from _batches({"length": np.full(len(run), length, np.int32), "run": run, "context": context, "shorter": shorter[first], "n": n})
-            shorter = runs
+        runs = run_hashes(token, owner, length)
+        shorter = run_hashes(token, owner, length - 1) if length > 1 else np.zeros(len(token), np.uint64)
+        context = _before(shorter, owner)
+        counted = runs != 0
+        if length - 1 in repeated:
+            known = repeated[length - 1].value
+            counted &= known(shorter) & known(context)
+        if length in repeated:
+            counted &= repeated[length].value(runs)
+        place = np.flatnonzero(counted)
+        run, first, n = np.unique(runs[place], return_index=True, return_counts=True)
+        first = place[first]
+        yield from _batches({"run": run, "context": context[first], "shorter": shorter[first], "n": n})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, owners, texts_seen = [], [], 0
@@ -119,7 +132,7 @@ def count_runs(texts: DataFrame) -> DataFrame:
         if tokens:
             yield from summary(tokens, owners)
 
-    return texts.mapInArrow(count, "length int, run long, context long, shorter long, n long")
+    return texts.mapInArrow(count, "run long, context long, shorter long, n long")
 
 
 def grow_level(runs: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -151,21 +164,29 @@ def grow_level(runs: DataFrame, shorter: DataFrame) -> DataFrame:
 
 
 def learn(texts: DataFrame) -> tuple[DataFrame, int, int]:
-    """The tree of ``texts`` (text) as a table (run, n, weight), its tokens, and what single words' shares are taken of."""
-    counted = count_runs(texts).groupBy("length", "run", "context", "shorter").agg(F.sum("n").alias("n"))
-    counted = stored(counted.where((F.col("length") == 1) | (F.col("n") >= LEAST_COUNT)))
-    single = counted.where("length = 1")
-    tokens, vocabulary = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    """The tree of ``texts`` (text), its tokens, and what single words' shares are taken of.
+
+    The tree is a table (run, n, weight, word) of all words and of all longer runs that weigh something.
+    """
+    context = texts.sparkSession.sparkContext
+    often = F.col("n") >= LEAST_COUNT
+    words = stored_table(count_runs(texts, 1, {}).groupBy("run").agg(F.sum("n").alias("n")), "tree_words")
+    tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = tokens + vocabulary + 1
-    level = single.select("run", "n", ((F.col("n") + 1) / total).alias("p"))
-    weights = single.select("run", "n", F.lit(0.0).alias("weight"))
+    repeated = {1: context.broadcast(RunFilter.of(words.where(often)))}
+    level = words.select("run", "n", ((F.col("n") + 1) / total).alias("p"))
+    weights = words.select("run", "n", F.lit(0.0).alias("weight"), F.lit(True).alias("word"))
     for length in range(2, DEPTH + 2):
+        runs = count_runs(texts, length, repeated).groupBy("run").agg(F.sum("n").alias("n")).where(often)
+        repeated[length] = context.broadcast(RunFilter.of(stored_table(runs.select("run"), "tree_repeated")))
+        counted = count_runs(texts, length, repeated).groupBy("run", "context", "shorter").agg(F.sum("n").alias("n")).where(often)
         # Words and runs that occur once are neither a context nor an end of a run that occurs twice.
-        level = stored(grow_level(counted.where(F.col("length") == length).drop("length"), level.where(F.col("n") >= LEAST_COUNT)))
+        level = stored_table(grow_level(stored_table(counted, "tree_runs"), level.where(often)), "tree_level")
         states = level.where("left < 1").groupBy("context").agg(F.log10(F.first("left")).alias("weight"))
-        weights = weights.union(level.select("run", "n", "gain")).union(states.select("context", F.lit(None).cast("long"), "weight"))
-    tree = weights.groupBy("run").agg(F.max("n").alias("n"), F.sum("weight").alias("weight"))
-    return stored(tree), tokens, total
+        weights = weights.union(level.select("run", "n", "gain", F.lit(False)).where("gain <> 0"))
+        weights = weights.union(states.select("context", F.lit(None).cast("long"), "weight", F.lit(False)))
+    tree = weights.groupBy("run").agg(F.max("n").alias("n"), F.sum("weight").alias("weight"), F.bool_or("word").alias("word"))
+    return stored_table(tree, "tree"), tokens, total
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,25 +203,25 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (log10 probability by single words) and score (by the tree).
     """
+    context = docs.sparkSession.sparkContext
     tree, tokens, total = learn(docs.where(training).select(F.col("text").cast("string").alias("text")))
-    common = tree.where(F.col("n") >= max(LEAST_COUNT, (DEPTH + 1) * tokens / FREQUENT_RUNS)).toPandas().sort_values("run")
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(common[c].to_numpy(t) for c, t in (("run", np.int64), ("n", np.int64), ("weight", float))))
-
-    names = ["key", "doc_id", "held_out", "run", "kind", "n_tokens", "known", "counts", "gain"]
+    common = tree.where(F.col("n") >= max(LEAST_COUNT, (DEPTH + 1) * tokens / FREQUENT_RUNS)).select("run", "n", "weight").toArrow().sort_by("run")
+    shared = context.broadcast(tuple(common.column(c).to_numpy() for c in ("run", "n", "weight")))
+    others = context.broadcast(RunFilter.of(tree))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of sums for each text (kind 0), and one for each of its words (1) and longer runs (2) that are not frequent."""
+        """Each text's sums over frequent runs, and the other runs of it that may be in the tree."""
         frequent, counts, weights = shared.value
         for batch in batches:
             for part in text_slices(batch.column(3)):
                 size = len(part)
                 token, owner = token_hashes(part)
-                key = batch.column(0).slice(part.first_row, size).to_numpy()
                 known, count_sum, gain = np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
-                runs, texts, kinds = [mix(key.view(np.uint64)).view(np.int64)], [np.arange(size)], [np.zeros(size, np.int32)]
+                runs, texts = [], []
                 for length in range(1, DEPTH + 2):
                     run = run_hashes(token, owner, length)
-                    text, run = owner[run != 0], run[run != 0].view(np.int64)
+                    maybe = (run != 0) & others.value(run)
+                    text, run = owner[maybe], run[maybe].view(np.int64)
                     place, held = _find(frequent, run)
                     gain += np.bincount(text[held], weights[place[held]], size)
                     if length == 1:
@@ -208,31 +229,30 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                         count_sum += np.bincount(text[held], np.log10(counts[place[held]] + 1), size)
                     runs.append(run[~held])
                     texts.append(text[~held])
-                    kinds.append(np.full(len(runs[-1]), 1 if length == 1 else 2, np.int32))
-                text = np.concatenate(texts)
+                text, run = np.concatenate(texts), np.concatenate(runs)
+                ends = np.cumsum(np.bincount(text, minlength=size))
+                rest = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(run[np.argsort(text, kind="stable")]))
+                own = [batch.column(k).slice(part.first_row, size) for k in range(3)]
                 sums = [np.bincount(owner, minlength=size), known, count_sum, gain]
-                padded = [np.concatenate([x, np.zeros(len(text) - size, x.dtype)]) for x in sums]
-                own = pa.array(text + part.first_row, mask=np.arange(len(text)) >= size)
-                columns = [pa.array(key[text]), batch.column(1).take(own), batch.column(2).take(own), *map(pa.array, [np.concatenate(runs), np.concatenate(kinds), *padded])]
-                for at in range(0, len(text), ROWS_PER_BATCH):
-                    yield pa.RecordBatch.from_arrays([c.slice(at, ROWS_PER_BATCH) for c in columns], names)
+                yield pa.RecordBatch.from_arrays([*own, *map(pa.array, sums), rest], ["key", "doc_id", "held_out", "n_tokens", "known", "counts", "gain", "others"])
 
     rows = docs.select(
         F.monotonically_increasing_id().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), (~training).alias("held_out"), F.col("text").cast("string").alias("text")
     )
-    schema = "key long, doc_id long, held_out boolean, run long, kind int, n_tokens long, known long, counts double, gain double"
-    parts = rows.mapInArrow(score, schema).alias("p")
-    found = parts.join(tree.alias("t"), (F.col("p.run") == F.col("t.run")) & (F.col("p.kind") > 0), "left")
-    seen = F.when(F.col("kind") == 1, F.coalesce(F.col("n"), F.lit(0))).otherwise(0)
-    summed = found.groupBy("key").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.bool_or("held_out").alias("held_out"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("known") + (seen > 0).cast("int")).alias("n_known"),
-        F.sum(F.col("counts") + F.log10(seen + 1)).alias("counts"),
-        F.sum(F.col("gain") + F.coalesce(F.col("weight"), F.lit(0.0))).alias("gain"),
+    schema = "key long, doc_id long, held_out boolean, n_tokens long, known long, counts double, gain double, others array<long>"
+    scored = stored_table(rows.mapInArrow(score, schema), "tree_scores")
+    found = scored.select("key", F.explode("others").alias("run")).join(tree, "run").groupBy("key")
+    rest = found.agg(
+        F.count_if("word").alias("more_known"), F.sum(F.when(F.col("word"), F.log10(F.col("n") + 1)).otherwise(0.0)).alias("more_counts"), F.sum("weight").alias("more_gain")
     )
-    base = F.col("counts") - F.col("n_tokens") * math.log10(total)
+    summed = scored.drop("others").join(rest, "key", "left").na.fill(0)
+    base = F.col("counts") + F.col("more_counts") - F.col("n_tokens") * math.log10(total)
     return summed.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score")
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        (F.col("known") + F.col("more_known")).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"),
+        (base + F.col("gain") + F.col("more_gain")).alias("score"),
     )

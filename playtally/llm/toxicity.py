@@ -79,25 +79,29 @@ class Restorer:
         """The most likely word behind ``word`` (lower-case); words that hide nothing come back as they are."""
         if not SUSPECT.search(word):
             return word
-        # Best score and text for each pair of last letters.
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+        # Best score for each pair of last letters, with the way there: the last letter after the way to it.
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         previous = ""
         for char in word:
             options = [(letter, DISGUISE_COST) for letter in DISGUISES.get(char, "")] or [(char, 0.0)]
             if char in SILENT:
                 options = []
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in paths.items():
-                steps = [((a, b), score + REPEAT_COST, text)] if char == previous or not options else []
+            reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (score, way) in paths.items():
+                steps = [((a, b), score + REPEAT_COST, way)] if char == previous or not options else []
                 for letter, cost in options:
                     code = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                    steps.append(((b, code), score + cost + self.scores[a][b][code], text + letter))
+                    steps.append(((b, code), score + cost + self.scores[a][b][code], (way, letter)))
                 for state, total, longer in steps:
                     if state not in reached or total > reached[state][0]:
                         reached[state] = (total, longer)
             paths, previous = reached, char
-        end = max(((score + self.scores[a][b][0], text) for (a, b), (score, text) in paths.items()), default=(0.0, word))
-        return end[1]
+        _, way = max(((score + self.scores[a][b][0], way) for (a, b), (score, way) in paths.items()), key=lambda end: end[0])
+        letters = []
+        while way:
+            way, letter = way
+            letters.append(letter)
+        return "".join(reversed(letters))
 
 
 def count_letters(texts: DataFrame) -> np.ndarray:
@@ -203,7 +207,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     usable = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, sample_rows / max(1, usable.count()))
     picked = usable.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = docs.join(picked, "doc_id").select(F.col("toxic").cast("int").alias("toxic"), F.col("text").cast("string").alias("text"))
+    # The sample is bounded, so every task can hold it and no text is sent to another.
+    rows = docs.join(F.broadcast(picked), "doc_id").select(F.col("toxic").cast("int").alias("toxic"), F.col("text").cast("string").alias("text"))
 
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How many toxic and clean documents hold each feature; null counts the documents themselves."""

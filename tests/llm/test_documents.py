@@ -11,6 +11,7 @@ from collections import Counter
 from functools import cache
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -70,8 +71,6 @@ def test_quality_measures_equal_a_plain_count(docs, rows, none):
 
 
 def test_votes_of_a_reliable_majority_outweigh_one_bad_rule():
-    import numpy as np
-
     ballots = np.array([[2, 2, 2], [0, 0, 2], [2, 2, 0]])
     good = quality_rules.fit_votes(ballots, np.array([800.0, 150.0, 2.0])).posterior(ballots)
     assert good[0] > 0.9 and good[1] < 0.1
@@ -241,6 +240,30 @@ def test_scores_equal_a_plain_tree_however_the_texts_are_split(spark, tmp_path):
     for r in found:
         text = texts[r.doc_id]
         assert r.score == pytest.approx(sum(math.log10(chance(text[max(0, k - 3) : k], word)) for k, word in enumerate(text)))
+        assert r.base_score == pytest.approx(sum(math.log10((counts[(word,)] + 1) / total) for word in text))
+        assert (r.n_tokens, r.n_known) == (len(text), sum(counts[(word,)] > 0 for word in text))
+        assert r.train_tokens == sum(n for run, n in counts.items() if len(run) == 1)
+
+
+def test_restored_words_equal_the_best_of_all_readings():
+    rng = np.random.default_rng(6)
+    restorer = toxicity.Restorer(rng.integers(0, 50, 27**3).astype(float))
+
+    def readings(word):
+        """(score, text) of every way to read a word."""
+        ways = [((0, 0), 0.0, "")]
+        for k, char in enumerate(word):
+            letters = "" if char in toxicity.SILENT else toxicity.DISGUISES.get(char, char)
+            cost = toxicity.DISGUISE_COST if char in toxicity.DISGUISES else 0.0
+            longer = [((b, ord(x) - 96), s + cost + restorer.scores[a][b][ord(x) - 96], t + x) for (a, b), s, t in ways for x in letters]
+            same = [(state, s + toxicity.REPEAT_COST, t) for state, s, t in ways] if not letters or k and char == word[k - 1] else []
+            ways = longer + same
+        return max((s + restorer.scores[a][b][0], t) for (a, b), s, t in ways)[1]
+
+    # Words disguised on purpose.
+    for word in ["stuuupid", "m0r0n", "1d10t", "s-t-u-p.i.d", "aaaa", "h3lll|o", "w..w", "$$h1it"]:
+        assert restorer.restore(word) == readings(word)
+    assert len(restorer.restore("ab1" * 50_000)) == 150_000
 
 
 def test_disguised_insults_are_found(spark, tmp_path):
