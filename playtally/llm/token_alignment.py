@@ -40,7 +40,7 @@ LONG_BLANKS = re.compile(r"\s{5000}")
 """Stretches that the faster encoder of the same vocabulary cannot take."""
 
 REMEMBERED_TOKENS = 32
-REMEMBERED_WINDOWS = 200_000
+REMEMBERED_WINDOWS = 50_000
 
 BYTES_AT_ONCE = 1 << 19
 
