@@ -46,9 +46,11 @@ def parsed_payload(col: str = "parameters") -> Column:
 
 def payload_is_object(col: str = "parameters") -> Column:
     """True when the text is a JSON object; NULL, empty, 'null' and truncated text are not."""
-    # The JSON reader stops after the object, so what follows it is ruled out by the last character.
-    closed = F.regexp_like(F.col(col), F.lit(r"\}\s*\z"))
-    return F.coalesce(F.json_object_keys(F.col(col)).isNotNull() & closed, F.lit(False))
+    # The JSON reader stops after the object. Only a text that is one value and nothing else
+    # still reads well both as an array's element and as an object's member.
+    element = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))).isNotNull()
+    member = F.json_object_keys(F.concat(F.lit('{"":'), col, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(F.col(col)).isNotNull() & element & member, F.lit(False))
 
 
 def amount_value(text: Column) -> Column:

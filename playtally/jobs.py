@@ -24,6 +24,7 @@ from playtally.plans import (
     approximate,
     balance,
     battles,
+    breaks,
     cohorts,
     concurrency,
     effects,
@@ -33,22 +34,30 @@ from playtally.plans import (
     incremental,
     modeling,
     monetization,
+    player_export,
+    purchase_paths,
     quality,
+    reach,
     receipts,
     sequences,
     snapshots,
     weekly_report,
+    winback,
 )
+from playtally.plans import publish as publish_plan
 from playtally.plans import refresh as refresh_plan
 from playtally.plans.users import user_data as build_user_data
 from playtally.session import checkpoint_root, apply_job_settings
+from playtally.sources.event_log import land_events
 from playtally.sources.tables import (
     read_account_flags,
     read_app_builds,
     read_arena_matches,
     read_campaign_spend,
     read_game_events,
+    read_input,
     read_store_receipts,
+    table_path,
 )
 from playtally.sources.warehouse import TableStore, new_run_id
 from playtally.streaming import live
@@ -90,6 +99,11 @@ def events_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return events, build_user_data(events, DEFAULT_SCOPE)
 
 
+def landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasting typed event log, with files that have come since the last landing."""
+    return spark.read.parquet(*land_events(spark, store_for(spark, data_dir), table_path(data_dir, "game_events")))
+
+
 def _mart(name, build):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         events, users = events_and_users(spark, data_dir)
@@ -134,7 +148,13 @@ def sticky_factor_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly job over the whole log; returns row counts of the fifteen tables."""
     apply_job_settings(spark)
-    return refresh_plan.refresh_marts(spark, read_game_events(spark, data_dir), store_for(spark, data_dir))
+    return refresh_plan.refresh_from_path(spark, table_path(data_dir, "game_events"), store_for(spark, data_dir))
+
+
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the fifteen tables apart from the live ones, and switch readers over if every check passes."""
+    apply_job_settings(spark)
+    return publish_plan.publish_marts(spark, landed_events(spark, data_dir), TableStore(spark, output_root(spark, data_dir) + "/releases"))
 
 
 # Variants of the dashboards (returned, not stored).
@@ -329,6 +349,65 @@ def weekly_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_report.weekly_kpi_report(*map(spark.table, ("wau_dashboard", "user_data", "hourly_tech_monitor")))
 
 
+def player_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each campaign's players who still play after each day."""
+    events, users = events_and_users(spark, data_dir)
+    return engagement.player_survival(events, users)
+
+
+def purchase_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which events lead players to a first purchase."""
+    apply_job_settings(spark)
+    return purchase_paths.purchase_drivers(read_game_events(spark, data_dir))
+
+
+def kpi_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which a market's daily players or revenue moved to a new lasting level."""
+    return breaks.kpi_breaks(dau_dashboard(spark, data_dir))
+
+
+WINBACK_TIME = dt.datetime(2026, 12, 7, tzinfo=dt.timezone.utc)
+
+
+def winback_audience(spark: SparkSession, data_dir: str, as_of: dt.datetime = WINBACK_TIME) -> DataFrame:
+    """Store the win-back list of one week beside those of other weeks."""
+    apply_job_settings(spark)
+    audience = winback.winback_audience(read_game_events(spark, data_dir), read_account_flags(spark, data_dir), as_of)
+    return publish(spark, data_dir, f"winback_audience/{as_of:%Y-%m-%d}", audience)
+
+
+def player_reach(spark: SparkSession, data_dir: str, ranges: list[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Distinct players over ranges of dates (by default all runs of whole months), from stored daily summaries.
+
+    Each part of the event log is summarised once, when it is new; the answers read summaries only.
+    """
+    apply_job_settings(spark)
+    store = store_for(spark, data_dir)
+    runs = [part.rsplit("/v=", 1)[1] for part in land_events(spark, store, table_path(data_dir, "game_events"))]
+    done = {path.rsplit("/v=", 1)[1] for path in store.versions("player_days")}
+    for run in runs:
+        if run not in done:
+            store.write("player_days", reach.summarize_days(spark.read.parquet(f"{store.table_dir('event_log')}/v={run}")), run)
+    if ranges is None:
+        starts = [dt.date(2026, month, 1) for month in range(2, 13)]
+        ends = [start - dt.timedelta(days=1) for start in [*starts[1:], dt.date(2027, 1, 1)]]
+        ranges = [(start, end) for start in starts for end in ends if start < end]
+    days = spark.read.parquet(*[f"{store.table_dir('player_days')}/v={run}" for run in runs])
+    return reach.player_reach(days, spark.createDataFrame(ranges, "range_start date, range_end date"))
+
+
+def export_player_data(spark: SparkSession, data_dir: str, user_ids: list[int] | None = None) -> DataFrame:
+    """Write the data held about each of these players to a folder of its own (by default all flagged players)."""
+    apply_job_settings(spark)
+    tables = {name: read_input(spark, data_dir, name) for name in player_export.RECORD_TIMES}
+    players = tables["account_flags"] if user_ids is None else spark.createDataFrame([(i,) for i in user_ids], "user_id long")
+    found = player_export.export_player_data(tables, players)
+    # Small players' rows are put together for writing, those of large ones are split.
+    parts = found.withColumn("player", F.col("user_id")).hint("rebalance", F.col("player"))
+    path = store_for(spark, data_dir).write("player_exports", parts, new_run_id(), part="player")
+    return spark.read.schema(parts.schema).parquet(path).select(*found.columns)
+
+
 # Incremental upkeep for late-arriving rows.
 
 LATE_CUTOFF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)

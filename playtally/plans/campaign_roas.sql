@@ -1,8 +1,7 @@
 -- Installs, spend, cost per install and 30-day return on ad spend per campaign (lower-cased) and month.
-, sp AS (SELECT DISTINCT spend_date, utm_campaign, network, country, spend_usd, impressions, clicks,
+, sp AS (SELECT DISTINCT spend_date, lower(utm_campaign) AS campaign, network, country, spend_usd, impressions, clicks,
                 timezone('UTC', reported_at) AS reported_at FROM campaign_spend),
-sp2 AS (SELECT *, lower(utm_campaign) AS campaign,
-               max(reported_at) OVER (PARTITION BY spend_date, lower(utm_campaign), country) AS newest FROM sp),
+sp2 AS (SELECT *, max(reported_at) OVER (PARTITION BY spend_date, campaign, country) AS newest FROM sp),
 money AS (SELECT campaign AS utm_campaign, CAST(date_trunc('month', spend_date) AS DATE) AS month_start,
                  CAST(sum(coalesce(spend_usd, 0)) AS DECIMAL(22, 2)) AS spend_usd
           FROM sp2 WHERE reported_at = newest GROUP BY 1, 2),

@@ -175,22 +175,45 @@ def reactivated_users(events: DataFrame, users: DataFrame, scope: Scope = DEFAUL
     )
 
 
-def churned_users(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Players silent for 14 days or more at the end of the reporting window."""
+def player_lifetimes(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each player's last activity, whole days since then at the end of the window, and whole days played."""
     last = in_scope_rows(events, scope).groupBy("user_id").agg(F.max("event_time").alias("last_seen"))
     inactive = F.floor(seconds_between("last_seen", F.lit(scope.end)) / DAY_SECONDS).cast("bigint")
-    return (
-        users.join(last, "user_id")
-        .select(
-            "user_id",
-            "platform",
-            "utm_campaign",
-            "last_seen",
-            inactive.alias("days_inactive"),
-            rolling_day("last_seen", "install_time").alias("lifetime_days"),
-        )
-        .filter(F.col("days_inactive") >= CHURN_SILENCE_DAYS)
+    return users.join(last, "user_id").select(
+        "user_id",
+        "platform",
+        "utm_campaign",
+        "last_seen",
+        inactive.alias("days_inactive"),
+        rolling_day("last_seen", "install_time").alias("lifetime_days"),
+    )
+
+
+def churned_users(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Players silent for 14 days or more at the end of the reporting window."""
+    return player_lifetimes(events, users, scope).filter(F.col("days_inactive") >= CHURN_SILENCE_DAYS)
+
+
+def player_survival(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Share of each campaign's players who still play after each day (Kaplan-Meier).
+
+    Players silent for less than 14 days count as playing for as long as they
+    were seen and then leave the reckoning, as their last day is not known yet.
+    """
+    lives = player_lifetimes(events, users, scope)
+    ended = lives.groupBy("utm_campaign", F.col("lifetime_days").alias("day")).agg(
+        F.count(F.lit(1)).alias("players"), F.count_if(F.col("days_inactive") >= CHURN_SILENCE_DAYS).alias("stopped")
     )
+    every = ended.groupBy("utm_campaign").agg(F.max("day").alias("last_day"))
+    every = every.select("utm_campaign", F.explode(F.sequence(F.lit(0).cast("bigint"), "last_day")).alias("day"))
+    # At most one row per campaign and day of the reporting window.
+    days = every.join(ended, ["utm_campaign", "day"], "left").na.fill(0, ["players", "stopped"])
+    in_order = Window.partitionBy("utm_campaign").orderBy("day")
+    onwards = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    days = days.withColumn("at_risk", F.sum("players").over(onwards))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    survival = F.product(1 - F.col("stopped") / F.col("at_risk")).over(so_far)
+    return days.select("utm_campaign", "day", "at_risk", "stopped", survival.alias("survival"))
 
 
 def event_transitions(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

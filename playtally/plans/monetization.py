@@ -218,8 +218,8 @@ def cohort_ltv(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE
 
 def latest_spend(spend: DataFrame) -> DataFrame:
     """Daily spend rows that hold: the latest report per (date, campaign, country);
-    a file loaded twice counts once."""
-    s = spend.dropDuplicates().withColumn("campaign", F.lower("utm_campaign"))
+    a file loaded twice counts once, also if it spells a campaign in another case."""
+    s = spend.withColumn("campaign", F.lower("utm_campaign")).drop("utm_campaign").dropDuplicates()
     latest = Window.partitionBy("spend_date", "campaign", "country")
     return s.withColumn("newest", F.max("reported_at").over(latest)).filter(
         F.col("reported_at") == F.col("newest")

@@ -1,5 +1,5 @@
 """The hourly refresh: rebuild the user dimension and the fourteen dashboard
-tables from one fixed snapshot of the event log.
+tables from one fixed state of the event log, which is parsed once and kept.
 
 Order follows the data, not a fixed chain: ``user_data`` is committed first
 and read back from storage by every mart; ``sticky_factor_dashboard`` is
@@ -21,7 +21,7 @@ from playtally.functions.payload import with_payload
 from playtally.functions.scope import DEFAULT_SCOPE, Scope
 from playtally.plans import activity, battles, cohorts, incremental, sequences
 from playtally.plans.users import user_data
-from playtally.sources.tables import read_game_events
+from playtally.sources.event_log import land_events
 from playtally.sources.warehouse import TableStore, new_run_id
 
 MartBuilder = Callable[[DataFrame, DataFrame, Scope], DataFrame]
@@ -116,14 +116,33 @@ def refresh_marts(
     run_id: str | None = None,
     parallel_jobs: int = 8,
 ) -> DataFrame:
-    """Rebuild all fifteen tables; returns (table_name, rows) read back from storage.
+    """Rebuild all fifteen tables from any raw rows; returns (table_name, rows) read back from storage.
 
     parallel_jobs: how many mart writes run at the same time.
     """
     run_id = run_id or new_run_id()
     snapshot = snapshot_events(spark, raw_events, store, run_id, scope)
-    events = spark.read.parquet(snapshot)
+    written = build_marts(spark, spark.read.parquet(snapshot), store, run_id, scope, parallel_jobs)
+    store.drop_own(snapshot)
+    store.show_newest(ALL_TABLES)
+    return _row_counts(spark, written)
+
+
+def refresh_from_path(spark: SparkSession, path: str, store: TableStore, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Rebuild all fifteen tables from the event files under ``path``, of which only new ones are parsed.
+
+    Returns (table_name, rows) read back from storage.
+    """
+    parts = land_events(spark, store, path)
+    written = build_marts(spark, spark.read.parquet(*parts), store, new_run_id(), scope)
+    store.show_newest(ALL_TABLES)
+    return _row_counts(spark, written)
+
 
+def build_marts(
+    spark: SparkSession, events: DataFrame, store: TableStore, run_id: str, scope: Scope = DEFAULT_SCOPE, parallel_jobs: int = 8
+) -> dict[str, str]:
+    """Write all fifteen tables from stored typed events; returns each table's folder."""
     written: dict[str, str] = {}
     written["user_data"] = store.write("user_data", sorted_for_storage("user_data", user_data(events, scope)), run_id)
     users = spark.read.parquet(written["user_data"])
@@ -144,15 +163,7 @@ def refresh_marts(
         sorted_for_storage("sticky_factor_dashboard", activity.sticky_factor_dashboard(dau, mau)),
         run_id,
     )
-    store.drop_own(snapshot)
-    store.show_newest(ALL_TABLES)
-    return _row_counts(spark, written)
-
-
-def refresh_from_path(
-    spark: SparkSession, data_dir: str, output_root: str, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
-    return refresh_marts(spark, read_game_events(spark, data_dir), TableStore(spark, output_root), scope)
+    return written
 
 
 def refresh_marts_incremental(

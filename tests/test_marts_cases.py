@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from playtally.functions.payload import amount_value, step_number, with_payload
+from playtally.functions.payload import amount_value, payload_is_object, step_number, with_payload
 from playtally.plans import activity, battles, cohorts, sequences
 from playtally.plans.users import user_data
 
@@ -41,6 +41,14 @@ def test_payload_amounts_and_steps(spark):
     assert [tuple(r) for r in got] == [("1.9999", 7), (None, 2), (None, 0), ("-2.5000", None)]
 
 
+def test_a_payload_is_one_whole_object(spark):
+    good = ["{}", ' {"a": {"b": [1, "}"]}} \n', '{"a": 1, "a": 2}']
+    # Broken on purpose.
+    bad = [None, "", "null", "[1]", '"a"', '{"a": 1', '{"a":1}{"b":2}', '{"a":1} x}', '{"a":1},{"b":2}', '{"a":1},"b":{}', '{"a":1}},{"b":2}', '{"a":1}],[{}']
+    rows = spark.createDataFrame([(p,) for p in good + bad], "parameters string")
+    assert [r[0] for r in rows.select(payload_is_object()).collect()] == [True] * len(good) + [False] * len(bad)
+
+
 def test_user_dimension_rules(spark):
     log = Log()
     log.add(1, t(1, 10), "login", platform="ios", country="")
