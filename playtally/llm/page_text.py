@@ -47,7 +47,7 @@ INLINE = frozenset(
 
 VOID = frozenset("area base br col embed hr img input link meta param source track".split())
 
-LEFT_OUT = frozenset("nav footer aside head button select dialog menu figure object video audio canvas".split())
+LEFT_OUT = frozenset("nav footer aside head button select dialog menu object video audio canvas".split())
 
 NOISE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|widget|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead"

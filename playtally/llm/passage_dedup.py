@@ -154,7 +154,7 @@ def repeated_units(texts: DataFrame) -> DataFrame:
     execution splits where one passage fills a large share of the texts.
     """
     listed = list_units(texts)
-    keeper = listed.groupBy("high", "low").agg(F.count("*").alias("times"), F.min_by("key", "rank").alias("keeper"))
+    keeper = listed.groupBy("high", "low").agg(F.count("*").alias("times"), F.min_by("key", F.struct("rank", "key")).alias("keeper"))
     repeated = keeper.where("times > 1").select("high", "low", "keeper")
     later = listed.join(repeated, ["high", "low"]).where("key != keeper")
     return later.groupBy("key").agg(F.collect_list("number").alias("numbers"))

@@ -33,8 +33,9 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 17) -> Data
         text_crc32(F.col("text")).alias("text_crc32"),
         F.col("source"),
     )
-    shuffled = stored(rows.withColumn("shuffle", F.xxhash64(F.lit(seed), "doc_id", "text_crc32", F.monotonically_increasing_id())))
-    order = [F.col("shuffle"), F.col("doc_id"), F.col("text_crc32")]
+    # Rows that are equal in all of this may change places, so the shards don't depend on how the table is stored.
+    shuffled = stored(rows.withColumn("shuffle", F.xxhash64(F.lit(seed), *rows.columns)))
+    order = [F.col(c) for c in ("shuffle", *rows.columns)]
     ranked = with_running_total(shuffled, ["source"], hash_slot(F.col("shuffle")), order, F.lit(1).cast("long"), "rank")
 
     sizes = shuffled.groupBy("source").agg(F.count("*").alias("source_rows"))
