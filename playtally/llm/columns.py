@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from playtally.session import checkpoint_root
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 """A word: a longest run of characters other than ASCII white space."""
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+"""Where ``stored_table`` put the tables of this process."""
+
 _REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -47,7 +51,16 @@ def stored_table(df: DataFrame, name: str) -> DataFrame:
         df.select("*").write.parquet(path)
     finally:
         spark.conf.set(_REMOVE_SHUFFLES, before)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _folders[table] = path
+    return table
+
+
+def drop_table(table: DataFrame) -> None:
+    """Remove what ``stored_table`` wrote for ``table``, once nothing will read it any more."""
+    context = table.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

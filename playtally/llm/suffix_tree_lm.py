@@ -33,7 +33,7 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.columns import stored_table
+from playtally.llm.columns import drop_table, stored_table
 from playtally.llm.run_filter import RunFilter
 from playtally.llm.textscan import LOWER, SpanHasher, TextSlice, mix, text_slices, translated, words
 
@@ -176,17 +176,26 @@ def learn(texts: DataFrame) -> tuple[DataFrame, int, int]:
     repeated = {1: context.broadcast(RunFilter.of(words.where(often)))}
     level = words.select("run", "n", ((F.col("n") + 1) / total).alias("p"))
     weights = words.select("run", "n", F.lit(0.0).alias("weight"), F.lit(True).alias("word"))
+    levels = [words]
     for length in range(2, DEPTH + 2):
         runs = count_runs(texts, length, repeated).groupBy("run").agg(F.sum("n").alias("n")).where(often)
-        repeated[length] = context.broadcast(RunFilter.of(stored_table(runs.select("run"), "tree_repeated")))
+        marked = stored_table(runs.select("run"), "tree_repeated")
+        repeated[length] = context.broadcast(RunFilter.of(marked))
+        drop_table(marked)
         counted = count_runs(texts, length, repeated).groupBy("run", "context", "shorter").agg(F.sum("n").alias("n")).where(often)
         # Words and runs that occur once are neither a context nor an end of a run that occurs twice.
-        level = stored_table(grow_level(stored_table(counted, "tree_runs"), level.where(often)), "tree_level")
+        counted = stored_table(counted, "tree_runs")
+        level = stored_table(grow_level(counted, level.where(often)), "tree_level")
+        drop_table(counted)
+        levels.append(level)
         states = level.where("left < 1").groupBy("context").agg(F.log10(F.first("left")).alias("weight"))
         weights = weights.union(level.select("run", "n", "gain", F.lit(False)).where("gain <> 0"))
         weights = weights.union(states.select("context", F.lit(None).cast("long"), "weight", F.lit(False)))
     tree = weights.groupBy("run").agg(F.max("n").alias("n"), F.sum("weight").alias("weight"), F.bool_or("word").alias("word"))
-    return stored_table(tree, "tree"), tokens, total
+    tree = stored_table(tree, "tree")
+    for level in levels:
+        drop_table(level)
+    return tree, tokens, total
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -178,6 +178,19 @@ def test_shards_are_equal_and_match_the_mixture(spark, docs, rows, none):
     assert all(abs(r.n - 125) <= 2 for r in shares)
 
 
+def test_shards_do_not_depend_on_how_rows_are_stored(docs):
+    one, other = (Counter(sharding.assign_shards(d).select("doc_id", "text_crc32", "source", "shard", "slot").collect()) for d in (docs, docs.repartition(7, "text")))
+    assert one == other
+
+
+def test_one_copy_of_a_passage_stays_whole_where_ids_repeat(spark, tmp_path):
+    first, second = prose(70, 80), prose(71, 80)
+    made = [(1, f"{first}\n{second}"), (1, f"{first}\n{second}"), (1, f"{second}\n{first}")]
+    spark.createDataFrame(made, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "t"))
+    left = [r.text for r in passage_dedup.remove_repeated_passages(spark.read.parquet(str(tmp_path / "t"))).collect()]
+    assert sum(first in (x or "") and second in (x or "") for x in left) == 1 and sum(bool((x or "").strip()) for x in left) == 1
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "CANDIDATES_PER_BLOCK", 50)
     rng = random.Random(3)

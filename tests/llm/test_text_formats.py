@@ -77,3 +77,9 @@ def test_texts_that_come_back_from_their_ids(spark, model_path, tmp_path):
     spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "restored_ long, text string").write.parquet(str(tmp_path / "t"))
     coded = piece_codec.encode_documents(spark.read.parquet(str(tmp_path / "t")), PieceModel.load(model_path), chunk_chars=23, restored="same")
     assert {r.restored_: r.same for r in coded.collect()} == {0: True, 1: True, 2: True, 3: True, 4: True, 5: False}
+
+
+def test_figures_keep_their_quotes_and_captions():
+    story = "<p>" + "A long story, told in full. " * 5 + "</p>"
+    page = f"<body><article>{story}<figure><blockquote>A quote.</blockquote><figcaption>Who said it.</figcaption></figure>{story}</article></body>"
+    assert "full. A quote. Who said it. A long" in main_text(page)
