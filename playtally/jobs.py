@@ -335,12 +335,9 @@ def heroine_balance_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store weekly player features as known at each date, one part per snapshot."""
+    """Add the snapshots that have become final to the stored ones; return them with those still open."""
     apply_job_settings(spark)
-    features = snapshots.player_feature_snapshots(read_game_events(spark, data_dir))
-    parts = features.withColumn("snapshot", F.date_format("snapshot_time", "yyyy-MM-dd"))
-    path = store_for(spark, data_dir).write("player_feature_snapshots", parts, new_run_id(), part="snapshot")
-    return spark.read.parquet(path).select(*features.columns)
+    return snapshots.add_snapshots(store_for(spark, data_dir), with_payload(read_game_events(spark, data_dir)))
 
 
 def weekly_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +463,7 @@ def incremental_dau_refresh(
 
 # Bumped whenever a live job's sink layout changes, so a new layout never
 # resumes from a checkpoint written for an old one.
-STREAM_LAYOUT = "layout1"
+STREAM_LAYOUT = "layout2"
 
 
 def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -516,8 +513,21 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_checkout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live alerts for checkouts not completed within 15 minutes."""
-    return _run_partials(spark, data_dir, "checkout_alerts", live.start_checkout_alerts, live.checkout_alerts_result)
+    """Live alerts for checkouts not completed within 15 minutes.
+
+    Returns the alerts that stand by now; each goes to the table of sent alerts once.
+    """
+
+    def send(partials: PartialSink) -> DataFrame:
+        live.send_due_alerts(partials, sent_alerts_path(spark, data_dir))
+        return live.checkout_alerts_result(partials)
+
+    return _run_partials(spark, data_dir, "checkout_alerts", live.start_checkout_alerts, send)
+
+
+def sent_alerts_path(spark: SparkSession, data_dir: str) -> str:
+    """The table to which ``stream_checkout_alerts`` appends each alert once, for a notifier to follow."""
+    return _stream_paths(spark, data_dir, "checkout_alerts")[0] + "_sent"
 
 
 def stream_bot_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ class TableStore:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, p
 
+    def holds(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        fs, p = self._fs_path(path)
+        return fs.exists(p)
+
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 

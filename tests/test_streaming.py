@@ -10,6 +10,7 @@ import pytest
 
 from playtally import jobs
 from playtally.plans.reference_sql import reference_sql
+from playtally.streaming.sources import PartialSink
 from tests.rowcompare import diff, duckdb_connection, rows_of_duckdb, rows_of_spark
 
 LIVE = [
@@ -70,7 +71,7 @@ def test_restart_between_waves_matches_batch(spark, arriving, name):
 def test_compacted_partials_match_batch(spark, data_root, monkeypatch, name):
     from playtally.streaming import live
 
-    monkeypatch.setattr(live, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(live, "MERGE_EVERY", 2)
     src = os.path.join(data_root, "sf0.01")
     folder = tempfile.mkdtemp(prefix="landing-compact-")
     table = pq.read_table(os.path.join(src, "game_events.parquet")).sort_by("received_time")
@@ -80,6 +81,38 @@ def test_compacted_partials_match_batch(spark, data_root, monkeypatch, name):
     pq.write_table(pq.read_table(os.path.join(src, "account_flags.parquet")), os.path.join(folder, "account_flags.parquet"))
     got = rows_of_spark(getattr(jobs, name)(spark, folder))
     sink = os.path.join(jobs.output_root(spark, folder), "streams")
-    assert any("base_upto=" in d for _, dirs, _ in os.walk(sink) for d in dirs)
+    merged = {d for _, dirs, _ in os.walk(sink) for d in dirs if d.startswith("batches=")}
+    assert {f"batches={a:012d}-{b:012d}" for a, b in [(0, 1), (2, 3), (0, 3), (4, 4)]} <= merged
     _, expected = rows_of_duckdb(duckdb_connection(src), reference_sql(name))
     assert not diff(got, expected), diff(got, expected)
+
+
+def test_a_merge_writes_only_its_own_batches(spark, tmp_path):
+    sink = PartialSink(spark, str(tmp_path / "partials"))
+    for batch in range(7):
+        for _ in range(2):  # a replayed batch counts once
+            sink.write(spark.createDataFrame([(batch,)], "n long"), batch)
+        sink.merge_finished(batch, lambda df: df, "n long", 3)
+
+    def held(df):
+        return sorted(r.n for r in df.collect())
+
+    assert held(sink.read("n long")) == list(range(7))
+    assert held(sink.read("n long", upto=4)) == list(range(5))
+    assert held(sink.store.read("batches=000000000003-000000000005")) == [3, 4, 5]
+    assert len(sink._cover(0, None)) == 3
+
+
+def test_each_alert_is_sent_once_and_only_when_due(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="landing-alerts-")
+    table = pq.read_table(os.path.join(data_root, "sf0.01", "game_events.parquet")).sort_by("received_time")
+    n = table.num_rows
+    sent = []
+    for i in range(3):
+        pq.write_table(table.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3), os.path.join(folder, f"game_events-{i:03d}.parquet"))
+        for _ in range(2):  # the second run finds nothing new
+            standing = {r.order_id for r in jobs.stream_checkout_alerts(spark, folder).collect()}
+            sent.append([r.order_id for r in spark.read.parquet(jobs.sent_alerts_path(spark, folder)).collect()])
+    assert all(len(s) == len(set(s)) for s in sent)
+    assert sent[0] and sorted(sent[0]) == sorted(sent[1]) and len(sent[1]) < len(sent[3]) < len(sent[5])
+    assert set(sent[5]) <= standing
