@@ -92,9 +92,11 @@ def sequence_over(
     for i, c in enumerate(counts.values()):
         base = base.withColumn(f"_sq_c{i}", c.cast("bigint"))
 
+    # Rows that a join has put together by key alone are spread again.
+    spread = base if bucket_col else base.repartition(key, b)
     local = Window.partitionBy(key, b).orderBy(*order)
     local_run = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = base.withColumn("_sq_rn", F.row_number().over(local))
+    x = spread.withColumn("_sq_rn", F.row_number().over(local))
     for k in range(1, lags + 1):
         x = x.withColumn(f"_sq_l{k}", F.lag("_sq_v", k).over(local))
     for i in range(len(counts)):

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.payload import with_payload
 from playtally.functions.scope import DEFAULT_SCOPE, Scope
+from playtally.functions.timefns import DAY_SECONDS, seconds_between
 
 SEG = ("utm_campaign", "platform", "country", "app_version")
 
@@ -65,6 +66,19 @@ def segments(users: DataFrame) -> DataFrame:
     return users.select("user_id", *SEG)
 
 
+def first_days(rows: DataFrame, users: DataFrame, days: int) -> DataFrame:
+    """The rows of each player's first ``days`` rolling days, with their install_time.
+
+    Rows meet players by player and date, so that a player with a large share of
+    the log is spread over many tasks, and only the dates that matter go on.
+    """
+    start = F.to_date("install_time")
+    dated = users.select("user_id", "install_time", F.explode(F.sequence(start, F.date_add(start, days))).alias("date"))
+    age = seconds_between("install_time", "event_time")
+    met = rows.withColumn("date", F.to_date("event_time")).join(dated, ["user_id", "date"])
+    return met.filter((age >= 0) & (age < days * DAY_SECONDS)).drop("date")
+
+
 def install_date() -> Column:
     return F.to_date("install_time").alias("install_date")
 

@@ -18,7 +18,7 @@ from playtally.functions.payload import paid_amount, revenue_sum, step_number
 from playtally.functions.scope import DEFAULT_SCOPE, Scope
 from playtally.functions.timefns import DAY_SECONDS, hour_start, rolling_day, seconds_between
 from playtally.operators.sequence import sequence_over
-from playtally.plans.common import in_scope_rows, install_date, name_is, windowed_rows
+from playtally.plans.common import first_days, in_scope_rows, install_date, name_is, windowed_rows
 from playtally.plans.sequences import numbered_sessions
 
 TRANSITION_GAP_SECONDS = 1800
@@ -364,11 +364,7 @@ def first_day_engagement(events: DataFrame, users: DataFrame, scope: Scope = DEF
     u = users.select("user_id", "install_time", install_date(), "platform")
     rows = in_scope_rows(events, scope).select("user_id", "event_time", "event_name", "step")
     first_day = (
-        rows.join(u.select("user_id", "install_time"), "user_id")
-        .filter(
-            (F.col("event_time") >= F.col("install_time"))
-            & (seconds_between("install_time", "event_time") < DAY_SECONDS)
-        )
+        first_days(rows, u, 1)
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("events"),

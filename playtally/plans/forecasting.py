@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from playtally.functions.payload import step_number
 from playtally.functions.scope import DEFAULT_SCOPE, Scope
 from playtally.functions.timefns import DAY_SECONDS, rolling_day, seconds_between
-from playtally.plans.common import in_scope_rows, install_date, name_is
+from playtally.plans.common import first_days, in_scope_rows, install_date, name_is
 from playtally.plans.engagement import standing_accounts
 from playtally.plans.receipts import current_receipts
 
@@ -103,8 +103,7 @@ def early_features(events: DataFrame, users: DataFrame, days: int = EARLY_DAYS,
     rows = in_scope_rows(events, scope).select("user_id", "event_time", "event_name", "step", "amount")
     u = users.select("user_id", "install_time", install_date(), "platform")
     early = (
-        rows.join(u.select("user_id", "install_time"), "user_id")
-        .filter(seconds_between("install_time", "event_time") < days * DAY_SECONDS)
+        first_days(rows, u, days)
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("events"),
