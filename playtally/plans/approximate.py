@@ -9,6 +9,8 @@ are estimated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,14 +28,31 @@ QUANTILES = (0.5, 0.9, 0.99)
 TOP_HEROINES = 5
 
 
-def _player_buckets(events: DataFrame, bucket: Column, scope: Scope) -> DataFrame:
-    """One row per (bucket, player): a map-side-combined reduction before any join."""
-    return in_scope_rows(events, scope).groupBy(bucket, "user_id").agg(F.count(F.lit(1)).alias("n")).drop("n")
+def active_dates(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """(user_id, dates): every player with the dates on which they were active.
+
+    A player's dates travel as one bit each, so what is shuffled is one short row
+    for each player of a task, however many days and events they have.
+    """
+    first = scope.start.date()
+    days = (scope.end.date() - first).days + 1
+    day = F.datediff(F.to_date("event_time"), F.lit(first))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day % 64)
+    parts = [F.bit_or(F.when(F.floor(day / 64) == k, bit).otherwise(0)).alias(f"days_{k}") for k in range(-(-days // 64))]
+    players = in_scope_rows(events, scope).groupBy("user_id").agg(*parts)
+    bits = F.array(*[f"days_{k}" for k in range(len(parts))])
+    active = F.filter(F.sequence(F.lit(0), F.lit(days - 1)), lambda d: F.getbit(bits[F.floor(d / 64).cast("int")], d % 64) == 1)
+    return players.select("user_id", F.transform(active, lambda d: F.date_add(F.lit(first), d)).alias("dates"))
+
+
+def _player_buckets(events: DataFrame, name: str, bucket: Callable[[Column], Column], scope: Scope) -> DataFrame:
+    """One row per player and span of time, made of the player's dates without another shuffle."""
+    return active_dates(events, scope).select("user_id", F.explode(F.array_distinct(F.transform("dates", bucket))).alias(name))
 
 
 def approx_dau(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Estimated daily players per platform and country."""
-    rows = _player_buckets(events, F.to_date("event_time").alias("date"), scope)
+    rows = _player_buckets(events, "date", lambda date: date, scope)
     return (
         rows.join(users.select("user_id", "platform", "country"), "user_id", "left")
         .groupBy("date", "platform", "country")
@@ -43,7 +62,7 @@ def approx_dau(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE
 
 def approx_mau(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Estimated monthly players per platform, country and campaign."""
-    rows = _player_buckets(events, month_start("event_time").alias("month_start"), scope)
+    rows = _player_buckets(events, "month_start", month_start, scope)
     return (
         rows.join(users.select("user_id", "platform", "country", "utm_campaign"), "user_id", "left")
         .groupBy("month_start", "platform", "country", "utm_campaign")
@@ -53,7 +72,7 @@ def approx_mau(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE
 
 def approx_cohort_retention(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Estimated players of each install week active in each later week."""
-    rows = _player_buckets(events, week_start("event_time").alias("week"), scope)
+    rows = _player_buckets(events, "week", week_start, scope)
     u = users.select("user_id", week_start("install_time").alias("install_week"))
     return (
         rows.join(u, "user_id")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally import jobs
-from playtally.plans.approximate import QUANTILES
+from playtally.plans.approximate import QUANTILES, active_dates
 from playtally.plans.sequences import session_duration
 from playtally.plans.users import user_data
 from playtally.sources.tables import read_game_events
@@ -116,3 +116,11 @@ def test_sample_users_is_whole_players(spark, data_root):
     whole = events.filter(F.col("user_id").isin(list(picked))).count() if picked else 0
     assert sample.count() == whole
     assert {r.user_id for r in jobs.sample_users(spark, d).select("user_id").distinct().collect()} == picked
+
+
+def test_active_dates_are_exact(spark, data_root):
+    events = read_game_events(spark, os.path.join(data_root, "sf0.001"))
+    expected = {}
+    for r in in_scope_rows(events).select("user_id", F.to_date("event_time").alias("date")).distinct().collect():
+        expected.setdefault(r.user_id, []).append(r.date)
+    assert {r.user_id: r.dates for r in active_dates(events).collect()} == {k: sorted(v) for k, v in expected.items()}
