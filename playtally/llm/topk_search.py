@@ -25,7 +25,8 @@ from playtally.llm.columns import stored
 SCALE = 64
 TOP = 20
 CANDIDATES_PER_BLOCK = 4096
-QUERIES_PER_BLOCK = 1024
+QUERIES_PER_BLOCK = 16384
+"""Every vector is sent once for each block of queries, so these are as large as a task can hold."""
 DENSE_SHARE = 0.25
 """Posting lists longer than this share of the block are kept as full columns."""
 
