@@ -7,15 +7,14 @@ run and word together must occur ``LEAST_COUNT`` times. A state keeps part of
 its probability for words it has not kept and hands it to the next shorter
 state, down to smoothed single-word counts.
 
-All counts are exact. The tree grows with the corpus, so it is a table. Each run
-has one weight in it: what it hands on as a state, plus what it gains as a kept
-continuation over the shorter states. A text's log probability is the sum of the
-weights of all runs in it. Tasks also hold the most frequent runs and a filter of
-all others, which only saves looking them up by a join.
+All counts are exact. Every token is sent once, with the words before it, to the
+task that holds the branch of its preceding word. All states that end in this
+word are in that branch, so the task grows it from the training tokens and reads
+off the probability of every token there. Only sums for each text leave it.
 
-Most runs of a corpus occur once and are in no tree. Runs are therefore counted
-length by length: a first pass sends only hashes and marks those that repeat, a
-second one counts the marked runs together with what they consist of.
+A preceding word may be too frequent for one task. Its branch is then divided by
+the word before that, and so on. What follows such a crowded run is counted and
+judged as a table, of which each task gets the rows that its tokens ask for.
 
 Null and empty texts consist of their end only. Repeated rows count and are
 scored one by one. A corpus without training texts gives every token
@@ -25,17 +24,17 @@ probability 1.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.core.broadcast import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.columns import drop_table, stored_table
-from playtally.llm.run_filter import RunFilter
 from playtally.llm.textscan import LOWER, SpanHasher, TextSlice, mix, text_slices, translated, words
+from playtally.llm.word_codes import DICTIONARY_WORDS, RARE, WordCodes
 
 DEPTH = 3
 LEAST_COUNT = 2
@@ -45,11 +44,8 @@ DIVERGENCE = 2.0
 DISCOUNT = 0.5
 """Occurrences that a kept continuation gives up to shorter states."""
 
-FREQUENT_RUNS = 1 << 22
-"""Runs that make up at least this fraction of all runs are held by every task; there are no more than this."""
-
-STRETCH_TOKENS = 1_000_000
-ROWS_PER_BATCH = 1 << 16
+BRANCH_TOKENS = 1 << 20
+"""Tokens that a task takes at once; a run that precedes more of them is crowded."""
 
 END = np.uint64(0x1F83D9ABFB41BD6B)
 """Stands for the end of a text among the words' hashes."""
@@ -57,6 +53,9 @@ END = np.uint64(0x1F83D9ABFB41BD6B)
 ORDERED = np.uint64(0x9E3779B97F4A7C15)
 """Makes a run's hash depend on the order of its words."""
 
+Tokens = dict[str | int, np.ndarray]
+"""Columns of tokens: 0 the word's code, 1 to ``DEPTH`` those of the words before it, "text" and "learn"."""
+
 
 def token_hashes(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every token (words with A to Z lower-cased, then the end) and the text it is in."""
@@ -66,202 +65,312 @@ def token_hashes(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, ends, END), np.insert(found.text, ends, np.arange(len(texts)))
 
 
-def run_hashes(tokens: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` tokens up to and including each position; 0 where the text has fewer.
+def count_words(texts: DataFrame) -> DataFrame:
+    """(key, n): how often each token occurs in ``texts`` (text)."""
 
-    A single token is its own hash.
-    """
-    if len(tokens) < length:
-        return np.zeros(len(tokens), np.uint64)
-    total = tokens[: len(tokens) - length + 1]
-    for k in range(1, length):
-        total = mix(total * ORDERED + tokens[k : len(tokens) - length + 1 + k])
-    whole = owner[: len(total)] == owner[length - 1 :]
-    return np.concatenate([np.zeros(length - 1, np.uint64), np.where(whole, total, np.uint64(0))])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                key, n = np.unique(token_hashes(part)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
+    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-def _before(runs: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """The run that ends right before each position, 0 at the start of a text."""
-    shifted = np.concatenate([np.zeros(1, np.uint64), runs[:-1]])
-    shifted[1:][owner[1:] != owner[:-1]] = 0
-    return shifted
 
+def with_words_before(codes: np.ndarray, owner: np.ndarray) -> Tokens:
+    """Each token with the words before it in its text, up to the first rare one."""
+    columns = {0: codes}
+    inside = np.append(False, owner[1:] == owner[:-1])
+    for length in range(1, DEPTH + 1):
+        before = np.where(inside, np.roll(columns[length - 1], 1), RARE)
+        columns[length] = before if length == 1 else np.where(columns[length - 1] != RARE, before, RARE)
+    return columns
 
-def _batches(columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """The columns' rows in batches of bounded size, with hashes as signed numbers."""
-    arrays = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns.values()]
-    for at in range(0, len(arrays[0]), ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_arrays([a.slice(at, ROWS_PER_BATCH) for a in arrays], list(columns))
 
+def run_of(tokens: Tokens, first: int, last: int = 0) -> np.ndarray:
+    """Hash of the run from ``first`` words before each token to ``last`` before it; a single word is its own code."""
+    parts = [tokens[k].view(np.uint64) for k in range(first, last - 1, -1)]
+    return reduce(lambda total, word: mix(total * ORDERED + word), parts).view(np.int64)
 
-def count_runs(texts: DataFrame, length: int, repeated: dict[int, Broadcast[RunFilter]]) -> DataFrame:
-    """(run, context, shorter, n) over ``texts`` (text): counts of the runs of one length, to be added up.
 
-    ``context`` is the run without its last word, ``shorter`` without its first.
-    Runs are left out if ``repeated``, the filters of the lengths known so far,
-    shows that they or one of these two occur only once.
-    """
+def _packed(tokens: Tokens) -> bytes:
+    """The columns in few bytes: numbers as short as they can be, texts as steps from one to the next."""
+    columns = tokens | {"text": np.diff(tokens["text"], prepend=0)}
+    short = [c.astype(np.int32) if c.dtype == np.int64 and (c == c.astype(np.int32)).all() else c for c in columns.values()]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in short], [str(name) for name in columns])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
-    def summary(tokens: list[np.ndarray], owners: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        token, owner = np.concatenate(tokens), np.concatenate(owners)
-        runs = run_hashes(token, owner, length)
-        shorter = run_hashes(token, owner, length - 1) if length > 1 else np.zeros(len(token), np.uint64)
-        context = _before(shorter, owner)
-        counted = runs != 0
-        if length - 1 in repeated:
-            known = repeated[length - 1].value
-            counted &= known(shorter) & known(context)
-        if length in repeated:
-            counted &= repeated[length].value(runs)
-        place = np.flatnonzero(counted)
-        run, first, n = np.unique(runs[place], return_index=True, return_counts=True)
-        first = place[first]
-        yield from _batches({"run": run, "context": context[first], "shorter": shorter[first], "n": n})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, owners, texts_seen = [], [], 0
+def _unpacked(packs: list[bytes]) -> Tokens:
+    """The tokens of several packs together."""
+    parts = [pa.ipc.open_stream(pack).read_all() for pack in packs]
+    columns: Tokens = {k: np.concatenate([p.column(str(k)).to_numpy().astype(np.int64) for p in parts]) for k in range(DEPTH + 1)}
+    columns["text"] = np.concatenate([np.cumsum(p.column("text").to_numpy(), dtype=np.int64) for p in parts])
+    columns["learn"] = np.concatenate([p.column("learn").to_numpy() for p in parts])
+    return columns
+
+
+def _each_stretch(work: Callable[[Tokens], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Do ``work`` on stretches of about ``BRANCH_TOKENS`` tokens of a column of packs, whose sizes are the second column."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packs, size = [], 0
         for batch in batches:
-            for part in text_slices(batch.column(0)):
-                token, owner = token_hashes(part)
-                tokens.append(token)
-                owners.append(owner + texts_seen)
-                texts_seen += len(part)
-                if sum(map(len, tokens)) >= STRETCH_TOKENS:
-                    yield from summary(tokens, owners)
-                    tokens, owners = [], []
-        if tokens:
-            yield from summary(tokens, owners)
+            for pack, tokens in zip(batch.column(0), batch.column(1).to_pylist()):
+                packs.append(pack.as_py())
+                size += tokens
+                if size >= BRANCH_TOKENS:
+                    yield from work(_unpacked(packs))
+                    packs, size = [], 0
+        if packs:
+            yield from work(_unpacked(packs))
+
+    return run
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place, found) of each wanted value in the sorted keys."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), dtype=bool)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return place, keys[place] == wanted
+
+
+def find_crowded(packs: DataFrame, limit: int) -> list[np.ndarray]:
+    """For each length from 0, the runs that precede more than ``limit`` tokens: at most one in ``limit`` tokens each."""
+    crowded = [np.zeros(0, np.int64)]
+    for length in range(1, DEPTH + 1):
 
-    return texts.mapInArrow(count, "run long, context long, shorter long, n long")
+        def count(tokens: Tokens, length: int = length) -> Iterator[pa.RecordBatch]:
+            may = tokens[length] != RARE
+            if length > 1:
+                may &= _find(crowded[length - 1], run_of(tokens, length - 1, 1))[1]
+            run, n = np.unique(run_of(tokens, length, 1)[may], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(n)], ["run", "n"])
+
+        found = []
+        if length == 1 or len(crowded[-1]):
+            counted = packs.mapInArrow(_each_stretch(count), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+            found = [r.run for r in counted.where(F.col("n") > limit).collect()]
+        crowded.append(np.array(sorted(found), np.int64))
+    return crowded
 
 
 def grow_level(runs: DataFrame, shorter: DataFrame) -> DataFrame:
     """Judge ``runs`` (run, context, shorter, n) of one length, given all runs one word ``shorter`` (run, n, p).
 
-    Adds p, the last word's probability after the others; gain, the log10 of what
-    a kept continuation adds to the shorter states (0 if not kept); and left, what
-    the context hands on (1 if it is no state). A kept continuation has its own
-    share, less a discount. The rest is left to the next shorter state, scaled so
-    that everything adds up to one.
+    ``context`` is a run without its last word, ``shorter`` without its first.
+    Adds p, the last word's probability after the others, and left, what the
+    context hands on (1 if it is no state). ``grow_branch`` does the same in memory.
     """
     below = shorter.select(F.col("run").alias("shorter"), F.col("p").alias("below"))
     above = shorter.select(F.col("run").alias("context"), F.col("n").alias("times"))
     judged = runs.join(below, "shorter").join(above, "context").withColumn("given", (F.col("n") - DISCOUNT) / F.col("times"))
     judged = judged.withColumn("kept", F.col("given") >= DIVERGENCE * F.col("below"))
-    siblings = Window.partitionBy("context")
-    share, replaced = (F.sum(F.when(F.col("kept"), F.col(c))).over(siblings) for c in ("given", "below"))
-    left = F.least(F.greatest((1 - share) / F.greatest(1 - replaced, F.lit(1e-9)), F.lit(1e-9)), F.lit(1.0))
-    judged = judged.withColumn("left", F.coalesce(F.when(share > 0, left), F.lit(1.0)))
-    handed = F.col("left") * F.col("below")
-    return judged.select(
-        "run",
-        "context",
-        "n",
-        F.when(F.col("kept"), F.col("given")).otherwise(handed).alias("p"),
-        F.when(F.col("kept"), F.log10(F.col("given") / handed)).otherwise(0.0).alias("gain"),
-        "left",
-    )
-
-
-def learn(texts: DataFrame) -> tuple[DataFrame, int, int]:
-    """The tree of ``texts`` (text), its tokens, and what single words' shares are taken of.
-
-    The tree is a table (run, n, weight, word) of all words and of all longer runs that weigh something.
-    """
-    context = texts.sparkSession.sparkContext
-    often = F.col("n") >= LEAST_COUNT
-    words = stored_table(count_runs(texts, 1, {}).groupBy("run").agg(F.sum("n").alias("n")), "tree_words")
-    tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total = tokens + vocabulary + 1
-    repeated = {1: context.broadcast(RunFilter.of(words.where(often)))}
-    level = words.select("run", "n", ((F.col("n") + 1) / total).alias("p"))
-    weights = words.select("run", "n", F.lit(0.0).alias("weight"), F.lit(True).alias("word"))
-    levels = [words]
-    for length in range(2, DEPTH + 2):
-        runs = count_runs(texts, length, repeated).groupBy("run").agg(F.sum("n").alias("n")).where(often)
-        marked = stored_table(runs.select("run"), "tree_repeated")
-        repeated[length] = context.broadcast(RunFilter.of(marked))
-        drop_table(marked)
-        counted = count_runs(texts, length, repeated).groupBy("run", "context", "shorter").agg(F.sum("n").alias("n")).where(often)
-        # Words and runs that occur once are neither a context nor an end of a run that occurs twice.
-        counted = stored_table(counted, "tree_runs")
-        level = stored_table(grow_level(counted, level.where(often)), "tree_level")
-        drop_table(counted)
+    sums = judged.where("kept").groupBy("context").agg(F.sum("given").alias("share"), F.sum("below").alias("replaced"))
+    left = F.least(F.greatest((1 - F.col("share")) / F.greatest(1 - F.col("replaced"), F.lit(1e-9)), F.lit(1e-9)), F.lit(1.0))
+    judged = judged.join(sums.select("context", left.alias("left")), "context", "left").na.fill(1.0, ["left"])
+    return judged.select("run", "context", "n", F.when(F.col("kept"), F.col("given")).otherwise(F.col("left") * F.col("below")).alias("p"), "left")
+
+
+def judge_crowded(packs: DataFrame, crowded: list[np.ndarray], level: DataFrame) -> list[DataFrame]:
+    """What follows the crowded runs, one table (run, context, n, p, left) for each length; ``level`` is that of single words."""
+    levels = []
+    for length in range(1, DEPTH + 1):
+        if not len(crowded[length]):
+            break
+
+        def count(tokens: Tokens, length: int = length) -> Iterator[pa.RecordBatch]:
+            counted = tokens["learn"] & (tokens[0] != RARE) & (tokens[length] != RARE)
+            place = np.flatnonzero(counted & _find(crowded[length], run_of(tokens, length, 1))[1])
+            run, first, n = np.unique(run_of(tokens, length)[place], return_index=True, return_counts=True)
+            first = place[first]
+            columns = [run, run_of(tokens, length, 1)[first], run_of(tokens, length - 1)[first], n]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "context", "shorter", "n"])
+
+        runs = packs.mapInArrow(_each_stretch(count), "run long, context long, shorter long, n long")
+        runs = runs.groupBy("run", "context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+        level = stored_table(grow_level(runs, level), "tree_crowded")
         levels.append(level)
-        states = level.where("left < 1").groupBy("context").agg(F.log10(F.first("left")).alias("weight"))
-        weights = weights.union(level.select("run", "n", "gain", F.lit(False)).where("gain <> 0"))
-        weights = weights.union(states.select("context", F.lit(None).cast("long"), "weight", F.lit(False)))
-    tree = weights.groupBy("run").agg(F.max("n").alias("n"), F.sum("weight").alias("weight"), F.bool_or("word").alias("word"))
-    tree = stored_table(tree, "tree")
-    for level in levels:
-        drop_table(level)
-    return tree, tokens, total
+    return levels
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(place, found) of each wanted value in the sorted keys."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), dtype=bool)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return place, keys[place] == wanted
-
+def grow_branch(tokens: Tokens, alone: np.ndarray, crowded: list[np.ndarray], left_by: dict[int, float], known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Each token's probability after the words before it, given that of its word ``alone``.
 
-def score_texts(docs: DataFrame, training: Column) -> DataFrame:
+    A kept continuation has its own share of what follows the context, less a
+    discount. The rest is left to the next shorter state, scaled so that
+    everything adds up to one. ``known`` (runs, probabilities) and ``left_by``
+    tell the same about crowded contexts.
+    """
+    p = alone.copy()
+    rows = np.arange(len(p))
+    for length in range(1, DEPTH + 1):
+        rows = rows[tokens[length][rows] != RARE]
+        here = {k: tokens[k][rows] for k in range(length + 1)}
+        context, run = run_of(here, length, 1), run_of(here, length)
+        full = _find(crowded[length], context)[1]
+        place, found = _find(known[0], run[full])
+        handed = np.array([left_by.get(c, 1.0) for c in crowded[length].tolist()])
+        if full.any():
+            lower = handed[_find(crowded[length], context[full])[0]] * p[rows[full]]
+            p[rows[full]] = np.where(found, known[1][place] if len(known[1]) else 1.0, lower)
+        crowd, rows, context, run = rows[full], rows[~full], context[~full], run[~full]
+        learn = tokens["learn"][rows]
+        contexts, owner = np.unique(context, return_inverse=True)
+        times = np.bincount(owner, learn, len(contexts))
+        often = times[owner] >= LEAST_COUNT
+        rows, owner, run, learn = rows[often], owner[often], run[often], learn[often]
+        _, first, which = np.unique(run, return_index=True, return_inverse=True)
+        n = np.bincount(which, learn & (tokens[0][rows] != RARE), len(first))
+        below, above = p[rows[first]], owner[first]
+        given = (n - DISCOUNT) / times[above]
+        kept = (n >= LEAST_COUNT) & (given >= DIVERGENCE * below)
+        share, replaced = (np.bincount(above[kept], c[kept], len(contexts)) for c in (given, below))
+        left = np.where(share > 0, np.clip((1 - share) / np.maximum(1 - replaced, 1e-9), 1e-9, 1), 1.0)
+        p[rows] = np.where(kept[which], given[which], left[owner] * p[rows])
+        rows = np.concatenate([crowd, rows])
+    return p
+
+
+def score_texts(docs: DataFrame, training: Column, dictionary_words: int = DICTIONARY_WORDS, branch_tokens: int = BRANCH_TOKENS) -> DataFrame:
     """One row for each of ``docs`` (doc_id, text), learning from the rows that ``training`` picks.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (log10 probability by single words) and score (by the tree).
+    The two sizes bound what a task holds and change no result.
     """
     context = docs.sparkSession.sparkContext
-    tree, tokens, total = learn(docs.where(training).select(F.col("text").cast("string").alias("text")))
-    common = tree.where(F.col("n") >= max(LEAST_COUNT, (DEPTH + 1) * tokens / FREQUENT_RUNS)).select("run", "n", "weight").toArrow().sort_by("run")
-    shared = context.broadcast(tuple(common.column(c).to_numpy() for c in ("run", "n", "weight")))
-    others = context.broadcast(RunFilter.of(tree))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's sums over frequent runs, and the other runs of it that may be in the tree."""
-        frequent, counts, weights = shared.value
+    counted = stored_table(count_words(docs.where(training).select(F.col("text").cast("string").alias("text"))), "tree_words")
+    train_tokens, vocabulary = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total = train_tokens + vocabulary + 1
+    codes = context.broadcast(WordCodes.most_frequent(counted.where(F.col("n") >= LEAST_COUNT), dictionary_words))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's sums over the dictionary's words and its other words; the first text of a slice carries its tokens."""
         for batch in batches:
             for part in text_slices(batch.column(3)):
                 size = len(part)
-                token, owner = token_hashes(part)
-                known, count_sum, gain = np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
-                runs, texts = [], []
-                for length in range(1, DEPTH + 2):
-                    run = run_hashes(token, owner, length)
-                    maybe = (run != 0) & others.value(run)
-                    text, run = owner[maybe], run[maybe].view(np.int64)
-                    place, held = _find(frequent, run)
-                    gain += np.bincount(text[held], weights[place[held]], size)
-                    if length == 1:
-                        known += np.bincount(text[held], minlength=size)
-                        count_sum += np.bincount(text[held], np.log10(counts[place[held]] + 1), size)
-                    runs.append(run[~held])
-                    texts.append(text[~held])
-                text, run = np.concatenate(texts), np.concatenate(runs)
-                ends = np.cumsum(np.bincount(text, minlength=size))
-                rest = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(run[np.argsort(text, kind="stable")]))
+                hashes, owner = token_hashes(part)
+                code = codes.value(hashes)
+                held = code > 0
                 own = [batch.column(k).slice(part.first_row, size) for k in range(3)]
-                sums = [np.bincount(owner, minlength=size), known, count_sum, gain]
-                yield pa.RecordBatch.from_arrays([*own, *map(pa.array, sums), rest], ["key", "doc_id", "held_out", "n_tokens", "known", "counts", "gain", "others"])
+                tokens = with_words_before(code, owner)
+                tokens |= {"text": own[0].to_numpy()[owner], "learn": ~own[2].to_numpy(zero_copy_only=False)[owner]}
+                sent = tokens[1] != RARE
+                logs = np.zeros(size) + np.bincount(owner[held], np.log10(codes.value.counts[code[held] - 1] + 1), size)
+                ends = np.cumsum(np.bincount(owner[~held], minlength=size))
+                others = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(hashes[~held].view(np.int64)))
+                pack = pa.array([_packed({k: c[sent] for k, c in tokens.items()}) if sent.any() else None, *[None] * (size - 1)], pa.binary())
+                columns = [*own, pa.array(np.bincount(owner, minlength=size)), pa.array(np.bincount(owner[held], minlength=size)), pa.array(logs), others, pack]
+                columns.append(pa.array([int(sent.sum()), *[0] * (size - 1)]))
+                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "held_out", "n_tokens", "known", "logs", "others", "pack", "size"])
 
     rows = docs.select(
-        F.monotonically_increasing_id().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), (~training).alias("held_out"), F.col("text").cast("string").alias("text")
-    )
-    schema = "key long, doc_id long, held_out boolean, n_tokens long, known long, counts double, gain double, others array<long>"
-    scored = stored_table(rows.mapInArrow(score, schema), "tree_scores")
-    found = scored.select("key", F.explode("others").alias("run")).join(tree, "run").groupBy("key")
-    rest = found.agg(
-        F.count_if("word").alias("more_known"), F.sum(F.when(F.col("word"), F.log10(F.col("n") + 1)).otherwise(0.0)).alias("more_counts"), F.sum("weight").alias("more_gain")
+        F.monotonically_increasing_id().alias("key"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        (~F.coalesce(training, F.lit(False))).alias("held_out"),
+        F.col("text").cast("string").alias("text"),
     )
-    summed = scored.drop("others").join(rest, "key", "left").na.fill(0)
-    base = F.col("counts") + F.col("more_counts") - F.col("n_tokens") * math.log10(total)
-    return summed.select(
+    schema = "key long, doc_id long, held_out boolean, n_tokens long, known long, logs double, others array<long>, pack binary, size long"
+    texts = stored_table(rows.mapInArrow(encode, schema), "tree_texts")
+    gains, levels = branch_gains(texts.where("pack is not null").select("pack", "size"), counted, codes.value, total, branch_tokens)
+    rest = texts.select("key", F.explode("others").alias("word")).join(counted.withColumnRenamed("key", "word"), "word").groupBy("key")
+    rest = rest.agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
+    summed = texts.drop("others", "pack", "size").join(rest, "key", "left").join(gains, "key", "left").na.fill(0)
+    base = F.col("logs") + F.col("more_logs") - F.col("n_tokens") * math.log10(total)
+    scored = summed.select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("known") + F.col("more_known")).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
+        F.lit(train_tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("gain") + F.col("more_gain")).alias("score"),
+        (base + F.col("gain")).alias("score"),
     )
+    scored = stored_table(scored, "tree_scores")
+    for table in (counted, texts, *levels):
+        drop_table(table)
+    return scored
+
+
+def branch_gains(packs: DataFrame, counted: DataFrame, codes: WordCodes, total: int, branch_tokens: int) -> tuple[DataFrame, list[DataFrame]]:
+    """(key, gain): log10 of what each text's tokens gain by the words before them; and the tables this reads.
+
+    ``packs`` (pack, size) hold the tokens, ``counted`` (key, n) the training words.
+    """
+    context = packs.sparkSession.sparkContext
+    buckets = -(-(packs.agg(F.sum("size")).first()[0] or 0) // branch_tokens) or 1
+    crowded = find_crowded(packs, branch_tokens)
+    shared = context.broadcast(codes)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            code = shared.value(batch.column(0).to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(code), batch.column(1)], ["run", "n"])
+
+    single = counted.where(F.col("n") >= LEAST_COUNT).mapInArrow(encode, "run long, n long").withColumn("p", (F.col("n") + 1) / total)
+    levels = judge_crowded(packs, crowded, single)
+    crowded_lengths = range(1, len(levels) + 1)
+    left_by = {r.context: r.left for level in levels for r in level.where("left < 1").select("context", "left").distinct().collect()}
+
+    def bucket_of(tokens: Tokens) -> np.ndarray:
+        """A token goes where the shortest run before it that isn't crowded is; without one, anywhere."""
+        group = tokens[1].copy()
+        full = _find(crowded[1], group)[1]
+        for length in range(2, DEPTH + 1):
+            if full.any():
+                longer = full & (tokens[length] != RARE)
+                group[longer] = run_of(tokens, length, 1)[longer]
+                full = (full & ~longer) | (longer & _find(crowded[length], group)[1])
+        group[full] = tokens["text"][full]
+        return (mix(group.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+
+    def deal(tokens: Tokens) -> Iterator[pa.RecordBatch]:
+        bucket = bucket_of(tokens)
+        order = np.argsort(bucket, kind="stable")
+        found, starts = np.unique(bucket[order], return_index=True)
+        for at, start, stop in zip(found, starts, np.append(starts[1:], len(order))):
+            pack = _packed({k: c[order[start:stop]] for k, c in tokens.items()})
+            yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([pack], pa.binary())], ["bucket", "pack"])
+
+    def ask(tokens: Tokens) -> Iterator[pa.RecordBatch]:
+        """The words outside the dictionary and the runs after crowded ones that each bucket has to know."""
+        bucket = bucket_of(tokens)
+        wanted = [(tokens[0] < 0, tokens[0])]
+        for length in crowded_lengths:
+            full = (tokens[length] != RARE) & _find(crowded[length], run_of(tokens, length, 1))[1]
+            wanted.append((full, run_of(tokens, length)))
+        pairs = np.concatenate([np.stack([bucket[rows], run[rows]], axis=1) for rows, run in wanted])
+        pairs = np.unique(pairs, axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["bucket", "run"])
+
+    def gain(table: pa.Table) -> pa.Table:
+        packs = table.column("pack").drop_null().to_pylist()
+        if not packs:
+            return pa.table({"key": pa.array([], pa.int64()), "gain": pa.array([], pa.float64())})
+        tokens = _unpacked(packs)
+        told = table.filter(table.column("pack").is_null()).select(["run", "p"]).sort_by("run")
+        known = tuple(c.to_numpy() for c in told.columns)
+        word = tokens[0]
+        alone = np.ones(len(word))
+        alone[word > 0] = (shared.value.counts[word[word > 0] - 1] + 1) / total
+        place, found = _find(known[0], word)
+        other = found & (word < 0)
+        alone[other] = known[1][place[other]]
+        gained = np.log10(grow_branch(tokens, alone, crowded, left_by, known) / alone)
+        key, text = np.unique(tokens["text"], return_inverse=True)
+        return pa.table({"key": key, "gain": np.bincount(text, gained, len(key))})
+
+    dealt = packs.mapInArrow(_each_stretch(deal), "bucket long, pack binary")
+    if levels or not codes.complete:
+        asked = packs.mapInArrow(_each_stretch(ask), "bucket long, run long").distinct()
+        told = reduce(DataFrame.union, [single.where("run < 0").select("run", "p"), *(level.select("run", "p") for level in levels)])
+        dealt = dealt.unionByName(asked.join(told, "run"), allowMissingColumns=True)
+    else:
+        dealt = dealt.selectExpr("bucket", "pack", "cast(null as long) as run", "cast(null as double) as p")
+    gains = dealt.groupBy("bucket").applyInArrow(gain, "key long, gain double")
+    return gains.groupBy("key").agg(F.sum("gain").alias("gain")), levels

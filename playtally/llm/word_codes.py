@@ -25,10 +25,11 @@ RARE = 0
 
 @dataclass
 class WordCodes:
-    """``keys`` are the dictionary's hashes in ascending order, ``codes`` their ranks from 1."""
+    """``keys`` are the dictionary's hashes in ascending order, ``codes`` their ranks from 1, ``counts`` are by rank."""
 
     keys: np.ndarray
     codes: np.ndarray
+    counts: np.ndarray
     complete: bool
 
     @classmethod
@@ -42,7 +43,7 @@ class WordCodes:
         top = counted.where(step >= least).select("key", "n").toPandas().sort_values(["n", "key"], ascending=[False, True])
         keys = top["key"].to_numpy(np.int64)
         order = np.argsort(keys)
-        return cls(keys[order], order + 1, held == len(sizes))
+        return cls(keys[order], order + 1, top["n"].to_numpy(), held == len(sizes))
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         """The code of each word: its rank, or below zero its hash, or ``RARE``."""

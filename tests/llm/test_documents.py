@@ -222,12 +222,13 @@ def test_tree_beats_single_words_on_held_out_texts(spark, docs, none, tmp_path):
     assert suffix_tree_lm.score_texts(none, F.lit(True)).count() == 0
 
 
-def test_scores_equal_a_plain_tree_however_the_texts_are_split(spark, tmp_path):
+@pytest.mark.parametrize("sizes", [{}, {"branch_tokens": 40}, {"branch_tokens": 12, "dictionary_words": 20}])
+def test_scores_equal_a_plain_tree_however_the_texts_are_split(spark, tmp_path, sizes):
     phrases = [prose(k, 6)[:-1] for k in range(40)]
     rng = random.Random(9)
     made = [(i, " ".join(rng.choice(phrases) for _ in range(5))) for i in range(120)]
     spark.createDataFrame(made, "doc_id long, text string").repartition(60).write.parquet(str(tmp_path / "many"))
-    found = suffix_tree_lm.score_texts(spark.read.parquet(str(tmp_path / "many")), F.col("doc_id") % 4 != 0).collect()
+    found = suffix_tree_lm.score_texts(spark.read.parquet(str(tmp_path / "many")), F.col("doc_id") % 4 != 0, **sizes).collect()
     counts = Counter()
     texts = {i: (*text.split(), None) for i, text in made}
     for i, text in texts.items():
