@@ -29,12 +29,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.columns import drop_table, stored_table
 from playtally.llm.textscan import LOWER, SpanHasher, TextSlice, mix, text_slices, translated, words
-from playtally.llm.word_codes import DICTIONARY_WORDS, RARE, WordCodes
+from playtally.llm.word_codes import RARE, WordCodes
 
 DEPTH = 3
 LEAST_COUNT = 2
@@ -47,6 +48,9 @@ DISCOUNT = 0.5
 BRANCH_TOKENS = 1 << 20
 """Tokens that a task takes at once; a run that precedes more of them is crowded."""
 
+DICTIONARY_WORDS = 1 << 19
+"""Words that every task holds by rank; all others go by their hashes."""
+
 END = np.uint64(0x1F83D9ABFB41BD6B)
 """Stands for the end of a text among the words' hashes."""
 
@@ -77,14 +81,17 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def with_words_before(codes: np.ndarray, owner: np.ndarray) -> Tokens:
-    """Each token with the words before it in its text, up to the first rare one."""
-    columns = {0: codes}
-    inside = np.append(False, owner[1:] == owner[:-1])
+def with_words_before(tokens: Tokens) -> Tokens:
+    """Each token of whole texts with the words before it, up to the first rare one; tokens without any are left out."""
+    columns = dict(tokens)
+    inside = np.ones(len(tokens[0]), dtype=bool)
+    inside[:1] = False
+    inside[1:] = tokens["text"][1:] == tokens["text"][:-1]
     for length in range(1, DEPTH + 1):
         before = np.where(inside, np.roll(columns[length - 1], 1), RARE)
         columns[length] = before if length == 1 else np.where(columns[length - 1] != RARE, before, RARE)
-    return columns
+    led = columns[1] != RARE
+    return {name: column[led] for name, column in columns.items()}
 
 
 def run_of(tokens: Tokens, first: int, last: int = 0) -> np.ndarray:
@@ -107,14 +114,15 @@ def _packed(tokens: Tokens) -> bytes:
 def _unpacked(packs: list[bytes]) -> Tokens:
     """The tokens of several packs together."""
     parts = [pa.ipc.open_stream(pack).read_all() for pack in packs]
-    columns: Tokens = {k: np.concatenate([p.column(str(k)).to_numpy().astype(np.int64) for p in parts]) for k in range(DEPTH + 1)}
+    codes = [name for name in parts[0].column_names if name.isdigit()]
+    columns: Tokens = {int(name): np.concatenate([p.column(name).to_numpy().astype(np.int64) for p in parts]) for name in codes}
     columns["text"] = np.concatenate([np.cumsum(p.column("text").to_numpy(), dtype=np.int64) for p in parts])
     columns["learn"] = np.concatenate([p.column("learn").to_numpy() for p in parts])
     return columns
 
 
 def _each_stretch(work: Callable[[Tokens], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Do ``work`` on stretches of about ``BRANCH_TOKENS`` tokens of a column of packs, whose sizes are the second column."""
+    """Do ``work`` on stretches of about ``BRANCH_TOKENS`` tokens; the columns are packs of whole texts and their sizes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packs, size = [], 0
@@ -123,10 +131,10 @@ def _each_stretch(work: Callable[[Tokens], Iterator[pa.RecordBatch]]) -> Callabl
                 packs.append(pack.as_py())
                 size += tokens
                 if size >= BRANCH_TOKENS:
-                    yield from work(_unpacked(packs))
+                    yield from work(with_words_before(_unpacked(packs)))
                     packs, size = [], 0
         if packs:
-            yield from work(_unpacked(packs))
+            yield from work(with_words_before(_unpacked(packs)))
 
     return run
 
@@ -258,15 +266,12 @@ def score_texts(docs: DataFrame, training: Column, dictionary_words: int = DICTI
                 code = codes.value(hashes)
                 held = code > 0
                 own = [batch.column(k).slice(part.first_row, size) for k in range(3)]
-                tokens = with_words_before(code, owner)
-                tokens |= {"text": own[0].to_numpy()[owner], "learn": ~own[2].to_numpy(zero_copy_only=False)[owner]}
-                sent = tokens[1] != RARE
+                pack = _packed({0: code, "text": own[0].to_numpy()[owner], "learn": ~own[2].to_numpy(zero_copy_only=False)[owner]})
                 logs = np.zeros(size) + np.bincount(owner[held], np.log10(codes.value.counts[code[held] - 1] + 1), size)
                 ends = np.cumsum(np.bincount(owner[~held], minlength=size))
                 others = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(hashes[~held].view(np.int64)))
-                pack = pa.array([_packed({k: c[sent] for k, c in tokens.items()}) if sent.any() else None, *[None] * (size - 1)], pa.binary())
-                columns = [*own, pa.array(np.bincount(owner, minlength=size)), pa.array(np.bincount(owner[held], minlength=size)), pa.array(logs), others, pack]
-                columns.append(pa.array([int(sent.sum()), *[0] * (size - 1)]))
+                columns = [*own, pa.array(np.bincount(owner, minlength=size)), pa.array(np.bincount(owner[held], minlength=size)), pa.array(logs), others]
+                columns += [pa.array([pack, *[None] * (size - 1)], pa.binary()), pa.array([len(code), *[0] * (size - 1)])]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "held_out", "n_tokens", "known", "logs", "others", "pack", "size"])
 
     rows = docs.select(
@@ -277,7 +282,7 @@ def score_texts(docs: DataFrame, training: Column, dictionary_words: int = DICTI
     )
     schema = "key long, doc_id long, held_out boolean, n_tokens long, known long, logs double, others array<long>, pack binary, size long"
     texts = stored_table(rows.mapInArrow(encode, schema), "tree_texts")
-    gains, levels = branch_gains(texts.where("pack is not null").select("pack", "size"), counted, codes.value, total, branch_tokens)
+    gains, levels = branch_gains(texts.where("pack is not null").select("pack", "size"), counted, codes, total, branch_tokens)
     rest = texts.select("key", F.explode("others").alias("word")).join(counted.withColumnRenamed("key", "word"), "word").groupBy("key")
     rest = rest.agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     summed = texts.drop("others", "pack", "size").join(rest, "key", "left").join(gains, "key", "left").na.fill(0)
@@ -297,19 +302,17 @@ def score_texts(docs: DataFrame, training: Column, dictionary_words: int = DICTI
     return scored
 
 
-def branch_gains(packs: DataFrame, counted: DataFrame, codes: WordCodes, total: int, branch_tokens: int) -> tuple[DataFrame, list[DataFrame]]:
+def branch_gains(packs: DataFrame, counted: DataFrame, codes: Broadcast[WordCodes], total: int, branch_tokens: int) -> tuple[DataFrame, list[DataFrame]]:
     """(key, gain): log10 of what each text's tokens gain by the words before them; and the tables this reads.
 
     ``packs`` (pack, size) hold the tokens, ``counted`` (key, n) the training words.
     """
-    context = packs.sparkSession.sparkContext
     buckets = -(-(packs.agg(F.sum("size")).first()[0] or 0) // branch_tokens) or 1
     crowded = find_crowded(packs, branch_tokens)
-    shared = context.broadcast(codes)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            code = shared.value(batch.column(0).to_numpy())
+            code = codes.value(batch.column(0).to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(code), batch.column(1)], ["run", "n"])
 
     single = counted.where(F.col("n") >= LEAST_COUNT).mapInArrow(encode, "run long, n long").withColumn("p", (F.col("n") + 1) / total)
@@ -344,9 +347,9 @@ def branch_gains(packs: DataFrame, counted: DataFrame, codes: WordCodes, total:
         for length in crowded_lengths:
             full = (tokens[length] != RARE) & _find(crowded[length], run_of(tokens, length, 1))[1]
             wanted.append((full, run_of(tokens, length)))
-        pairs = np.concatenate([np.stack([bucket[rows], run[rows]], axis=1) for rows, run in wanted])
-        pairs = np.unique(pairs, axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["bucket", "run"])
+        at, run = (np.concatenate(parts) for parts in zip(*((bucket[rows], run[rows]) for rows, run in wanted)))
+        first = np.unique(mix(at.view(np.uint64) * ORDERED + run.view(np.uint64)), return_index=True)[1]
+        yield pa.RecordBatch.from_arrays([pa.array(at[first]), pa.array(run[first])], ["bucket", "run"])
 
     def gain(table: pa.Table) -> pa.Table:
         packs = table.column("pack").drop_null().to_pylist()
@@ -357,7 +360,7 @@ def branch_gains(packs: DataFrame, counted: DataFrame, codes: WordCodes, total:
         known = tuple(c.to_numpy() for c in told.columns)
         word = tokens[0]
         alone = np.ones(len(word))
-        alone[word > 0] = (shared.value.counts[word[word > 0] - 1] + 1) / total
+        alone[word > 0] = (codes.value.counts[word[word > 0] - 1] + 1) / total
         place, found = _find(known[0], word)
         other = found & (word < 0)
         alone[other] = known[1][place[other]]
@@ -366,7 +369,7 @@ def branch_gains(packs: DataFrame, counted: DataFrame, codes: WordCodes, total:
         return pa.table({"key": key, "gain": np.bincount(text, gained, len(key))})
 
     dealt = packs.mapInArrow(_each_stretch(deal), "bucket long, pack binary")
-    if levels or not codes.complete:
+    if levels or not codes.value.complete:
         asked = packs.mapInArrow(_each_stretch(ask), "bucket long, run long").distinct()
         told = reduce(DataFrame.union, [single.where("run < 0").select("run", "p"), *(level.select("run", "p") for level in levels)])
         dealt = dealt.unionByName(asked.join(told, "run"), allowMissingColumns=True)

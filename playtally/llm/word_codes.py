@@ -40,10 +40,12 @@ class WordCodes:
         sizes = sorted(counted.groupBy(step.alias("step")).count().collect(), reverse=True)
         held = sum(total <= words for total in itertools.accumulate(size for _, size in sizes))
         least = sizes[held - 1][0] if held else math.inf
-        top = counted.where(step >= least).select("key", "n").toPandas().sort_values(["n", "key"], ascending=[False, True])
-        keys = top["key"].to_numpy(np.int64)
+        top = counted.where(step >= least).select("key", "n").toArrow()
+        keys, counts = (column.to_numpy().astype(np.int64) for column in top.columns)
+        by_rank = np.lexsort([keys, -counts])
+        keys, counts = keys[by_rank], counts[by_rank]
         order = np.argsort(keys)
-        return cls(keys[order], order + 1, top["n"].to_numpy(), held == len(sizes))
+        return cls(keys[order], order + 1, counts, held == len(sizes))
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         """The code of each word: its rank, or below zero its hash, or ``RARE``."""
