@@ -24,6 +24,7 @@ probability 1.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -101,24 +102,24 @@ def run_of(tokens: Tokens, first: int, last: int = 0) -> np.ndarray:
 
 
 def _packed(tokens: Tokens) -> bytes:
-    """The columns in few bytes: numbers as short as they can be, texts as steps from one to the next."""
+    """The columns in few bytes: texts as steps from one to the next, and the bytes of like weight side by side."""
     columns = tokens | {"text": np.diff(tokens["text"], prepend=0)}
-    short = [c.astype(np.int32) if c.dtype == np.int64 and (c == c.astype(np.int32)).all() else c for c in columns.values()]
-    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in short], [str(name) for name in columns])
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+    short = {name: c.astype(np.int32) if c.dtype == np.int64 and (c == c.astype(np.int32)).all() else c for name, c in columns.items()}
+    raw = pickle.dumps({name: (c.dtype.str, c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes()) for name, c in short.items()})
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
 def _unpacked(packs: list[bytes]) -> Tokens:
     """The tokens of several packs together."""
-    parts = [pa.ipc.open_stream(pack).read_all() for pack in packs]
-    codes = [name for name in parts[0].column_names if name.isdigit()]
-    columns: Tokens = {int(name): np.concatenate([p.column(name).to_numpy().astype(np.int64) for p in parts]) for name in codes}
-    columns["text"] = np.concatenate([np.cumsum(p.column("text").to_numpy(), dtype=np.int64) for p in parts])
-    columns["learn"] = np.concatenate([p.column("learn").to_numpy() for p in parts])
-    return columns
+    parts = []
+    for pack in packs:
+        columns = pickle.loads(pa.decompress(pack[8:], int.from_bytes(pack[:8], "little"), "zstd", asbytes=True))
+        part = {}
+        for name, (kind, raw) in columns.items():
+            column = np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+            part[name] = column if name == "learn" else column.astype(np.int64)
+        parts.append(part | {"text": np.cumsum(part["text"])})
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
 def _each_stretch(work: Callable[[Tokens], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -282,7 +283,7 @@ def score_texts(docs: DataFrame, training: Column, dictionary_words: int = DICTI
     )
     schema = "key long, doc_id long, held_out boolean, n_tokens long, known long, logs double, others array<long>, pack binary, size long"
     texts = stored_table(rows.mapInArrow(encode, schema), "tree_texts")
-    gains, levels = branch_gains(texts.where("pack is not null").select("pack", "size"), counted, codes, total, branch_tokens)
+    gains, used = branch_gains(texts.where("pack is not null").select("pack", "size"), counted, codes, total, branch_tokens)
     rest = texts.select("key", F.explode("others").alias("word")).join(counted.withColumnRenamed("key", "word"), "word").groupBy("key")
     rest = rest.agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     summed = texts.drop("others", "pack", "size").join(rest, "key", "left").join(gains, "key", "left").na.fill(0)
@@ -297,7 +298,7 @@ def score_texts(docs: DataFrame, training: Column, dictionary_words: int = DICTI
         (base + F.col("gain")).alias("score"),
     )
     scored = stored_table(scored, "tree_scores")
-    for table in (counted, texts, *levels):
+    for table in (counted, texts, *used):
         drop_table(table)
     return scored
 
@@ -334,7 +335,7 @@ def branch_gains(packs: DataFrame, counted: DataFrame, codes: Broadcast[WordCode
 
     def deal(tokens: Tokens) -> Iterator[pa.RecordBatch]:
         bucket = bucket_of(tokens)
-        order = np.argsort(bucket, kind="stable")
+        order = np.lexsort([tokens[1], bucket])
         found, starts = np.unique(bucket[order], return_index=True)
         for at, start, stop in zip(found, starts, np.append(starts[1:], len(order))):
             pack = _packed({k: c[order[start:stop]] for k, c in tokens.items()})
@@ -372,7 +373,9 @@ def branch_gains(packs: DataFrame, counted: DataFrame, codes: Broadcast[WordCode
     if levels or not codes.value.complete:
         asked = packs.mapInArrow(_each_stretch(ask), "bucket long, run long").distinct()
         told = reduce(DataFrame.union, [single.where("run < 0").select("run", "p"), *(level.select("run", "p") for level in levels)])
-        dealt = dealt.unionByName(asked.join(told, "run"), allowMissingColumns=True)
+        answers = stored_table(asked.join(told, "run"), "tree_answers")
+        levels.append(answers)
+        dealt = dealt.unionByName(answers, allowMissingColumns=True)
     else:
         dealt = dealt.selectExpr("bucket", "pack", "cast(null as long) as run", "cast(null as double) as p")
     gains = dealt.groupBy("bucket").applyInArrow(gain, "key long, gain double")
