@@ -10,7 +10,8 @@ import pytest
 
 from playtally import jobs
 from playtally.plans.reference_sql import reference_sql
-from playtally.streaming.sources import PartialSink
+from playtally.streaming import live
+from playtally.streaming.sources import PartialSink, event_stream, run_until_caught_up
 from tests.rowcompare import diff, duckdb_connection, rows_of_duckdb, rows_of_spark
 
 LIVE = [
@@ -116,3 +117,21 @@ def test_each_alert_is_sent_once_and_only_when_due(spark, data_root):
     assert all(len(s) == len(set(s)) for s in sent)
     assert sent[0] and sorted(sent[0]) == sorted(sent[1]) and len(sent[1]) < len(sent[3]) < len(sent[5])
     assert set(sent[5]) <= standing
+
+
+def write_waves(folder, waves):
+    """One file per wave of made-up events, told apart by their ids; an id's rows are all alike."""
+    schema = pa.schema([("event_id", "int64"), ("user_id", "int64"), *((c, "string") for c in ("event_name", "app_version", "parameters"))])
+    for i, ids in enumerate(waves):
+        rows = [{"event_id": n, "user_id": 7, "event_name": "login", "app_version": "0.4.0", "parameters": None if n % 2 else "{}"} for n in ids]
+        pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(folder, f"game_events-{i:03d}.parquet"))
+
+
+def test_a_batch_looks_up_only_its_own_rows_for_repeats(spark, tmp_path):
+    write_waves(tmp_path, [[1, 2, 2], [2, 3], [1, 3, 4, 5]])
+    sink = str(tmp_path / "sink")
+    query = live.start_dedupe(event_stream(spark, str(tmp_path), 1), sink, str(tmp_path / "checkpoint"))
+    run_until_caught_up(query)
+    added = [p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"]]
+    assert added == [2, 1, 2]
+    assert sorted(r.event_id for r in spark.read.parquet(sink).collect()) == [1, 2, 3, 4, 5]
