@@ -11,7 +11,7 @@ import pytest
 from playtally import jobs
 from playtally.plans.reference_sql import reference_sql
 from playtally.streaming import live
-from playtally.streaming.sources import PartialSink, event_stream, run_until_caught_up
+from playtally.streaming.sources import CATCH_UP_BATCHES, PartialSink, event_stream, run_until_caught_up
 from tests.rowcompare import diff, duckdb_connection, rows_of_duckdb, rows_of_spark
 
 LIVE = [
@@ -135,3 +135,13 @@ def test_a_batch_looks_up_only_its_own_rows_for_repeats(spark, tmp_path):
     added = [p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"]]
     assert added == [2, 1, 2]
     assert sorted(r.event_id for r in spark.read.parquet(sink).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_many_waiting_files_take_few_batches(spark, tmp_path):
+    write_waves(tmp_path, [[n] for n in range(2 * CATCH_UP_BATCHES + 1)])
+    sink = str(tmp_path / "sink")
+    query = live.start_ingest(event_stream(spark, str(tmp_path)), sink, str(tmp_path / "checkpoint"))
+    run_until_caught_up(query)
+    assert 1 < sum(p["numInputRows"] > 0 for p in query.recentProgress) <= CATCH_UP_BATCHES
+    assert spark.read.parquet(sink).count() == 2 * CATCH_UP_BATCHES + 1
+    assert event_stream(spark, str(tmp_path / "none")).isStreaming
