@@ -72,3 +72,22 @@ def test_incremental_refresh_equals_full_refresh(spark, data_root):
     for name in refresh.ALL_TABLES:
         want = full.read(name)
         assert not diff(rows_of_spark(inc.read(name).select(*want.columns)), rows_of_spark(want)), name
+
+
+def test_incremental_refresh_reads_stored_rows_of_affected_players(spark, data_root, tmp_path, monkeypatch):
+    from playtally.plans import refresh
+    from playtally.sources.warehouse import TableStore
+
+    raw = read_game_events(spark, os.path.join(data_root, "sf0.001"))
+    store = TableStore(spark, str(tmp_path))
+    refresh.refresh_marts(spark, raw.filter(F.col("received_time") < F.lit(CUTOFF)), store)
+    build, read = refresh.EVENT_MARTS["battle_stat"], []
+
+    def noting(events, users, scope):
+        read.extend(events.inputFiles())
+        return build(events, users, scope)
+
+    monkeypatch.setitem(refresh.EVENT_MARTS, "battle_stat", noting)
+    refresh.refresh_marts_incremental(spark, raw, store, CUTOFF)
+    assert read and all("/_affected_" in path for path in read)
+    assert not any(store.versions(name) for name in ("_affected_events", "_affected_players", refresh.SNAPSHOT))
