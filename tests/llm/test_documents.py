@@ -259,6 +259,18 @@ def test_scores_equal_a_plain_tree_however_the_texts_are_split(spark, tmp_path,
         assert r.train_tokens == sum(n for run, n in counts.items() if len(run) == 1)
 
 
+@pytest.mark.parametrize("sizes", [{"branch_tokens": 12}, {"dictionary_words": 20}])
+def test_branches_look_up_neither_words_nor_frequent_runs(spark, tmp_path, monkeypatch, sizes):
+    names, store = [], suffix_tree_lm.stored_table
+    monkeypatch.setattr(suffix_tree_lm, "stored_table", lambda df, name: names.append(name) or store(df, name))
+    phrases = [prose(k, 6) for k in range(20)]
+    rng = random.Random(4)
+    made = [(i, " ".join(rng.choice(phrases) for _ in range(5))) for i in range(40)]
+    spark.createDataFrame(made, "doc_id long, text string").write.parquet(str(tmp_path / "t"))
+    assert suffix_tree_lm.score_texts(spark.read.parquet(str(tmp_path / "t")), F.lit(True), **sizes).count() == 40
+    assert ("tree_crowded" in names) == ("branch_tokens" in sizes) and "tree_answers" not in names
+
+
 def test_restored_words_equal_the_best_of_all_readings():
     rng = np.random.default_rng(6)
     restorer = toxicity.Restorer(rng.integers(0, 50, 27**3).astype(float))
